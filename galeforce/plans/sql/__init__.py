@@ -28,4 +28,4 @@ def available() -> list[str]:
 
 
 # Files that only open a CTE list for others.
-PREFIXES = {"kept_region_rows", "call_rows"}
+PREFIXES = {"kept_region_rows", "clean_rows", "call_rows", "weather_series", "weather_day_rows"}

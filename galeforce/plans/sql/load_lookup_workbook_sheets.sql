@@ -1,0 +1,3 @@
+SELECT 'Stanox Codes' AS sheet, stanox_no AS code, full_name AS name, CAST(NULL AS BOOLEAN) AS is_weather_related FROM station_codes
+UNION ALL
+SELECT 'Incident Reason', incident_reason, incident_reason_description, is_weather_related FROM incident_reasons

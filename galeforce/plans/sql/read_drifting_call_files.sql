@@ -1,0 +1 @@
+SELECT date AS "DATE", item_number AS ITEM_NUMBER, contract_name AS CONTRACT_NAME, day AS "DAY", value AS "VALUE" FROM call_counts

@@ -1,0 +1 @@
+SELECT date, contract_name, measure_5_3 FROM call_counts_legacy
