@@ -25,14 +25,20 @@ STATION_ROLES = [
 ]
 
 
+_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it holds at most ``max_rows`` rows, else unchanged.
 
     The count reads at most ``max_rows + 1`` rows, so the check stays cheap even when the table
-    turns out to be large.
+    turns out to be large. Its answer is remembered per logical plan (``semanticHash``) for the
+    life of the process, so a lookup read by many jobs is checked once.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SIZE_CHECKS[key] else df
 
 
 def station_lookup(stations: DataFrame) -> DataFrame:
