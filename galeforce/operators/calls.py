@@ -41,28 +41,32 @@ def _parsed(date: Column, value: Column, date_parser) -> tuple[Column, Column, C
 def current_area_rows(
     calls: DataFrame, item: str = CALLS_RECEIVED_ITEM, contracts: list[str] = AREA_CONTRACTS
 ) -> DataFrame:
-    """Current-publication rows of the area's calls received, with ``DATE``, ``VALUE`` and ``problem``."""
+    """Current-publication rows of the area's calls received, with parsed ``_date``, ``_value`` and ``problem``."""
+    calls = calls.toDF(*[c.lower() for c in calls.columns])
     kept = calls.where((F.col("item_number") == item) & F.col("contract_name").isin(contracts))
     d, v, p = _parsed(F.col("date"), F.col("value"), parse_call_date)
-    return kept.withColumns({"DATE": d, "VALUE": v, "problem": p})
+    return kept.withColumns({"_date": d, "_value": v, "problem": p})
 
 
 def legacy_area_rows(legacy: DataFrame, contract: str = LEGACY_CONTRACT, measure: str = LEGACY_MEASURE) -> DataFrame:
-    """Legacy rows of the area with ``DATE``, ``VALUE`` and ``problem``."""
+    """Legacy rows of the area with parsed ``_date``, ``_value`` and ``problem``."""
+    legacy = legacy.toDF(*[c.lower() for c in legacy.columns])
+    measure = measure.lower()
     kept = legacy.where(F.col("contract_name") == contract)
     d, v, p = _parsed(F.col("date"), F.col(measure), parse_day_month_year)
     # A null legacy date is not a parse failure of a non-null date; it has no place in the series.
     p = F.when(F.col("date").isNull(), F.lit("date")).otherwise(p)
-    return kept.withColumns({"DATE": d, "VALUE": v, "problem": p})
+    return kept.withColumns({"_date": d, "_value": v, "problem": p})
 
 
 def series(rows: DataFrame) -> DataFrame:
     """(DATE, VALUE) of rows that parsed."""
-    return rows.where(F.col("problem").isNull()).select("DATE", "VALUE")
+    return rows.where(F.col("problem").isNull()).select(F.col("_date").alias("DATE"), F.col("_value").alias("VALUE"))
 
 
 def quarantined(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("problem").isNotNull())
+    """Kept rows that did not parse, raw columns unchanged, with the failed ``problem``."""
+    return rows.where(F.col("problem").isNotNull()).drop("_date", "_value")
 
 
 def daily_calls(series_rows: DataFrame, keep_all_null: bool = False) -> DataFrame:
