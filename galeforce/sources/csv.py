@@ -18,6 +18,14 @@ files.
 
 from __future__ import annotations
 
+import csv
+import io
+import re
+from collections.abc import Iterator
+from functools import reduce
+
+import pandas as pd
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -49,18 +57,69 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# Widest header a drifting file may have; wider files fail loudly rather than lose columns.
-MAX_COLUMNS = 64
+def _first_record(chunk: bytes) -> list[str]:
+    text = chunk.decode("utf-8", errors="replace").lstrip("\ufeff")
+    for record in csv.reader(io.StringIO(text)):
+        return record
+    return []
 
 
-def read_text_folder(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:
+def _open_first_bytes(path: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file on any file system pyarrow can reach."""
+    if path.startswith("file:"):
+        local = re.sub(r"^file:(//)?", "", path)
+        with open(local, "rb") as fh:
+            return fh.read(size)
+    filesystem, inner = pafs.FileSystem.from_uri(path)
+    with filesystem.open_input_stream(inner) as fh:
+        return fh.read(size)
+
+
+def file_headers(spark: SparkSession, folder: str, glob: str = "*.csv", probe_bytes: int = 65536) -> DataFrame:
+    """(path, names) for every matching file directly in ``folder``: the header record of each file.
+
+    Files are listed by the ``binaryFile`` source with its content column pruned, so listing
+    reads no data; each task then reads only the first bytes of its files. The result is one
+    small row per file.
+    """
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path")
+
+    def heads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            names = [_first_record(_open_first_bytes(p, probe_bytes)) for p in batch["path"]]
+            yield pd.DataFrame({"path": batch["path"], "names": names})
+
+    return listing.mapInPandas(heads, "path string, names array<string>")
+
+
+def _layouts(spark: SparkSession, folder: str, glob: str) -> dict[tuple[str, ...], list[str]]:
+    """Files grouped by header layout (names as written). One small row per file is collected."""
+    grouped: dict[tuple[str, ...], list[str]] = {}
+    for row in file_headers(spark, folder, glob).collect():
+        grouped.setdefault(tuple(row["names"]), []).append(row["path"])
+    if not grouped:
+        raise FileNotFoundError(f"no {glob} files directly in {folder}")
+    return grouped
+
+
+def read_text_folder(spark: SparkSession, folder: str, multi_line: bool = True, glob: str = "*.csv") -> DataFrame:
     """Every ``*.csv`` directly in ``folder``, all columns as text, names in upper case.
 
-    All files must carry the same column names (case aside); a file whose header differs makes the
-    read fail, and Spark's error names the file.
+    All files must carry the same column names, in any case and in the same order. Headers are read
+    first; files whose names differ from the most common layout make the read fail, naming them.
+    Spark re-checks every file's header against the schema while scanning.
     """
+    layouts = _layouts(spark, folder, glob)
+    by_names: dict[tuple[str, ...], list[str]] = {}
+    for names, paths in layouts.items():
+        by_names.setdefault(tuple(n.upper() for n in names), []).extend(paths)
+    if len(by_names) > 1:
+        common = max(by_names, key=lambda k: len(by_names[k]))
+        odd = sorted(p for k, ps in by_names.items() if k != common for p in ps)
+        raise ValueError(f"CSV files whose columns differ from {list(common)}: {odd}")
     df = (
         spark.read.options(**READ_OPTIONS)
+        .option("pathGlobFilter", glob)
         .option("multiLine", str(multi_line).lower())
         .option("enforceSchema", "false")
         .option("inferSchema", "false")
@@ -74,49 +133,37 @@ def read_by_header(
     folder: str,
     required: list[str],
     output_names: list[str] | None = None,
-    max_columns: int = MAX_COLUMNS,
+    glob: str = "*.csv",
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read files whose headers differ in case, order and extra columns, binding ``required`` by name.
 
-    One scan reads every file without a header and tags rows with their file. Since a file is never
-    split (``multiLine``) and rows of a task keep file order, each file's first row is its header.
-    The per-file headers (one small row per file) are collected into a broadcast table, checked for
-    the required names, and every data row then picks each required column from the position its
-    own file's header gives it. No data row is shuffled.
+    Files are grouped by header layout (read from each file's first line); each layout is scanned
+    once by Spark's CSV reader with its own header, the required columns are picked by name in any
+    case, and the layouts are stacked by name. A file lacking a required column makes the read
+    fail before any data is scanned, naming the file.
     """
     out_names = output_names or required
-    wide = StructType([StructField(f"_c{i}", StringType()) for i in range(max_columns + 1)])
-    opts = dict(READ_OPTIONS)
-    opts["header"] = "false"
-    rows = (
-        spark.read.options(**opts)
-        .option("mode", "PERMISSIVE")
-        .schema(wide)
-        .csv(folder)
-        .withColumn("_file", F.input_file_name())
-        .withColumn("_row", F.monotonically_increasing_id())
+    layouts = _layouts(spark, folder, glob)
+    missing = sorted(
+        p for names, paths in layouts.items() for p in paths if not {r.upper() for r in required} <= {n.strip().upper() for n in names}
     )
-    cells = [F.col(f"_c{i}") for i in range(max_columns + 1)]
-    first = F.struct(F.col("_row").alias("r"), F.array(*cells).alias("a"))
-    headers = rows.groupBy("_file").agg(F.min_by(first, F.col("_row")).alias("h"))
-    headers = headers.select(
-        F.col("_file").alias("_hfile"),
-        F.col("h.r").alias("_hrow"),
-        F.transform(F.col("h.a"), lambda x: F.upper(F.trim(x))).alias("_names"),
-    ).cache()
-    has_all = F.lit(True)
-    for r in required:
-        has_all = has_all & F.array_contains(F.col("_names"), r.upper())
-    bad = headers.where(~has_all | F.col("_names")[max_columns].isNotNull())
-    problems = [r["_hfile"] for r in bad.select("_hfile").limit(20).collect()]
-    if problems:
-        raise ValueError(f"CSV files lack a required column of {required} or are too wide: {problems}")
-    joined = rows.join(F.broadcast(headers), rows["_file"] == headers["_hfile"]).where(F.col("_row") != F.col("_hrow"))
-    picked = []
-    for req, name in zip(required, out_names):
-        pos = F.array_position(F.col("_names"), req.upper()).cast("int")
-        picked.append(F.coalesce(*[F.when(pos == i + 1, cells[i]) for i in range(max_columns)]).alias(name))
-    return joined.select(*picked)
+    if missing:
+        raise ValueError(f"CSV files lacking a required column of {required}: {missing}")
+    parts = []
+    for names, paths in layouts.items():
+        position = {n.strip().upper(): i for i, n in enumerate(names)}
+        schema = StructType([StructField(f"_c{i}", StringType()) for i in range(len(names))])
+        df = (
+            spark.read.options(**READ_OPTIONS)
+            .option("pathGlobFilter", glob)
+            .option("multiLine", str(multi_line).lower())
+            .option("enforceSchema", "true")
+            .schema(schema)
+            .csv(paths)
+        )
+        parts.append(df.select(*[F.col(f"_c{position[r.upper()]}").alias(o) for r, o in zip(required, out_names)]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
