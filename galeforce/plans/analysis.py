@@ -201,10 +201,16 @@ def year_over_year_weather_change(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def approx_distinct_trains_per_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct train runs per departure date from a HyperLogLog++ sketch per day."""
+def approx_distinct_trains_per_day(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct train runs per departure date from an HLL sketch per day.
+
+    The DataSketches HLL sketch keeps small sets exactly and switches to 2**lg_config_k registers
+    (relative standard error about 0.8% at 14) as a day grows, so memory per day stays bounded and
+    partial sketches merge across tasks.
+    """
+    sketch = F.hll_sketch_agg("trust_train_id_affected", lg_config_k)
     return region_rows(spark, data_dir).groupBy(F.col("departure_date").alias("day")).agg(
-        F.approx_count_distinct("trust_train_id_affected", rsd).alias("est_trains")
+        F.hll_sketch_estimate(sketch).alias("est_trains")
     )
 
 
