@@ -54,16 +54,11 @@ def parse_rail_date(c: Column | str, pivot: int = 70) -> Column:
 
 
 def parse_rail_datetime(c: Column | str) -> Column:
-    """Parse ``dd-MON-yyyy HH:MM`` to a timestamp without time zone, else null."""
+    """Parse ``dd-MON-yyyy HH:MM`` (month in any case) to a timestamp without time zone, else null."""
     c = col_of(c)
-    ok = c.rlike(RAIL_DATETIME)
-    day = F.regexp_extract(c, RAIL_DATETIME, 1).try_cast("int")
-    month = month_number(F.regexp_extract(c, RAIL_DATETIME, 2))
-    year = F.regexp_extract(c, RAIL_DATETIME, 3).try_cast("int")
-    hour = F.regexp_extract(c, RAIL_DATETIME, 4)
-    minute = F.regexp_extract(c, RAIL_DATETIME, 5)
-    text = F.format_string("%04d-%02d-%02d %s:%s", year, month, day, hour, minute)
-    return F.when(ok, F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm")).cast("timestamp_ntz"))
+    month_fixed = F.concat(F.substring(c, 1, 3), F.initcap(F.substring(c, 4, 3)), F.substring(c, 7, 11))
+    parsed = F.try_to_timestamp(month_fixed, F.lit("dd-MMM-yyyy HH:mm")).cast("timestamp_ntz")
+    return F.when(c.rlike(RAIL_DATETIME), parsed)
 
 
 def parse_day_month_year(c: Column | str) -> Column:
