@@ -240,3 +240,28 @@ def approx_top_delay_start_stations(spark: SparkSession, data_dir: str, k: int =
 def sampled_delay_audit(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
     """A reproducible Bernoulli sample of the region's raw delay rows."""
     return cleaning.region_filter(tables.delay_records(spark, data_dir)).sample(False, fraction, seed)
+
+
+def station_weather_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per start station code (exact text): minutes, weather minutes, their share and a name.
+
+    The name is the smallest listed name of the code, so a code listed twice in the lookup does not
+    double its rows; the per-code names are aggregated from the fixed-size lookup before the join.
+    """
+    per = region_rows(spark, data_dir).where(F.col("start_stanox").isNotNull()).groupBy("start_stanox").agg(
+        _rows(), _sum_minutes(), _sum_weather()
+    )
+    names = tables.station_codes(spark, data_dir).groupBy(F.col("stanox_no").alias("start_stanox")).agg(
+        F.min("full_name").alias("station_name")
+    )
+    share = F.when(F.col("minutes") != 0, F.col("weather_minutes") / F.col("minutes"))
+    return per.join(names, "start_stanox", "left").select(
+        "start_stanox", "station_name", "rows", "minutes", "weather_minutes", share.alias("weather_share")
+    )
+
+
+def cancellations_by_financial_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled services per four-weekly financial period of departure and weather flag."""
+    rows = region_rows(spark, data_dir).withColumn("period", financial_period_label(F.col("departure_date")))
+    per = rows.groupBy("period", "is_weather_related").agg(_rows(), _count_cancelled())
+    return per.withColumn("cancel_share", F.col("cancelled_rows") / F.col("rows"))

@@ -84,3 +84,26 @@ def delay_call_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(enough & (F.col("vw") > 0) & (F.col("vc") > 0), F.col("cw")).alias("corr_weather"),
         F.when(enough & (F.col("vt") > 0) & (F.col("vc") > 0), F.col("ct")).alias("corr_total"),
     )
+
+
+MAX_LAG_DAYS = 7
+
+
+def call_delay_lag_correlation(spark: SparkSession, data_dir: str, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
+    """Correlation of daily calls with weather delay minutes ``lag`` days earlier, for each lag.
+
+    Each rail day is copied once per lag (a fixed, small fan-out) and joined to the calls of the
+    later day; both sides hold one row per date.
+    """
+    rail = region_rows(spark, data_dir).groupBy(F.col("departure_date").alias("rail_day")).agg(
+        F.coalesce(F.sum(F.when(F.col("is_weather_related"), F.coalesce("minutes", F.lit(0.0)))), F.lit(0.0)).alias("w")
+    )
+    shifted = rail.select(
+        F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag"), "rail_day", "w"
+    ).withColumn("day", F.date_add("rail_day", F.col("lag")))
+    both = shifted.join(daily_area_calls(spark, data_dir), "day").withColumn("c", F.col("calls").cast("double"))
+    stats = both.groupBy("lag").agg(
+        F.count(F.lit(1)).alias("days"), F.corr("w", "c").alias("r"), F.var_pop("w").alias("vw"), F.var_pop("c").alias("vc")
+    )
+    ok = (F.col("days") >= MIN_CORRELATION_DAYS) & (F.col("vw") > 0) & (F.col("vc") > 0)
+    return stats.select(F.col("lag").cast("int").alias("lag"), "days", F.when(ok, F.col("r")).alias("corr_weather"))
