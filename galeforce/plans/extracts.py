@@ -27,6 +27,7 @@ from galeforce.operators import cleaning
 from galeforce.sources.csv import path_exists
 
 PERIOD = "FINANCIAL_YEAR_PERIOD"
+MAX_BROADCAST_PERIODS = 1_000_000
 LOADED = "LOADED_AT"
 
 
@@ -65,8 +66,10 @@ def apply_extracts(spark: SparkSession, table_dir: str, landed: DataFrame, stati
     if periods == 0:
         newest.unpersist()
         return 0
+    # ``periods`` was just counted, so the broadcast below is of a table of known size.
+    target = F.broadcast(newest) if periods <= MAX_BROADCAST_PERIODS else newest
     chosen = raw.join(
-        F.broadcast(newest),
+        target,
         (raw["financial_year_period"] == newest[PERIOD]) & (raw["loaded_at"] == newest[LOADED]),
         "left_semi",
     )
@@ -89,5 +92,6 @@ def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
     log = spark.read.parquet(_log_path(table_dir)).withColumnRenamed(LOADED, "_current")
     # Only rows of each period's applied issue; a period whose rebuild stopped before its log entry
     # was written is rebuilt on the next run.
+    # The log holds one row per four-weekly period label (13 a year).
     current = rows.join(F.broadcast(log), (rows[PERIOD] == log[PERIOD]) & (rows[LOADED] == log["_current"]), "left_semi")
     return current.select(PERIOD, LOADED, *cleaning.CLEAN_COLUMNS)

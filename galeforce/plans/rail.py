@@ -17,7 +17,8 @@ from galeforce.functions.calendar import financial_period_ordinal, label_ordinal
 from galeforce.functions.dates import parse_rail_date, parse_rail_datetime
 from galeforce.functions.text import decimal_or_null, is_blank
 from galeforce.operators import cleaning
-from galeforce.operators.lookups import decode_reasons, decode_stations, duplicated_keys, station_lookup
+from galeforce.operators.repeats import repeated_rows
+from galeforce.operators.lookups import bounded_broadcast, decode_reasons, decode_stations, duplicated_keys, station_lookup
 from galeforce.session import work_path
 from galeforce.sources.csv import read_typed_csv, reuse_or_rebuild, write_csv
 
@@ -147,7 +148,7 @@ def unknown_station_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     # Aggregate before the anti-join: the distinct (code, role) pairs are far fewer than rows.
     counted = uses.groupBy("code", "role").agg(F.count(F.lit(1)).alias("rows"), F.sum("m").alias("minutes"))
     known = station_lookup(tables.station_codes(spark, data_dir)).select(F.col("stanox_no").alias("code")).distinct()
-    return counted.join(F.broadcast(known), "code", "left_anti").select("code", "role", "rows", "minutes")
+    return counted.join(bounded_broadcast(known), "code", "left_anti").select("code", "role", "rows", "minutes")
 
 
 def unmatched_reason_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +158,7 @@ def unmatched_reason_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.sum(F.coalesce(F.col("PFPI_MINUTES"), F.lit(0.0))).alias("minutes")
     )
     listed = tables.incident_reasons(spark, data_dir).select(F.col("incident_reason").alias("__listed")).distinct()
-    joined = per_reason.join(F.broadcast(listed), per_reason["incident_reason"] == listed["__listed"], "left")
+    joined = per_reason.join(bounded_broadcast(listed), per_reason["incident_reason"] == listed["__listed"], "left")
     return joined.select(
         "incident_reason", "rows", "minutes", F.col("__listed").isNotNull().alias("in_lookup")
     )
@@ -166,8 +167,8 @@ def unmatched_reason_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_extract_issue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of each financial period's latest issue only.
 
-    The latest issue per period is a tiny aggregate (one row per period), broadcast back to the
-    records, so resolving re-issues costs one scan and no shuffle of the records.
+    The latest issue per period is a tiny aggregate, one row per four-weekly period label (13 a
+    year), broadcast back to the records, so resolving re-issues shuffles none of the records.
     """
     records = raw(spark, data_dir)
     latest = records.groupBy("financial_year_period").agg(F.max("loaded_at").alias("__latest"))
@@ -182,12 +183,7 @@ def latest_extract_issue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_delay_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct records occurring at least twice, identical in all 18 columns, with their copies."""
-    records = raw(spark, data_dir).select(*cleaning.RAW_COLUMNS)
-    return (
-        records.groupBy(*cleaning.RAW_COLUMNS)
-        .agg(F.count(F.lit(1)).cast("int").alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+    return repeated_rows(raw(spark, data_dir), cleaning.RAW_COLUMNS)
 
 
 def extract_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
