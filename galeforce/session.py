@@ -10,9 +10,36 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "galeforce") -> SparkSession:
-    """A session configured the way the jobs expect: UTC, adaptive execution, no UI."""
-    return (
+# Settings for a large cluster reading extracts of tens of terabytes. Every heavy job here is a
+# scan plus partial aggregation or broadcast joins, so the shuffles carry pre-aggregated rows:
+# start with many shuffle partitions and let adaptive execution coalesce them to ~256 MB, split
+# skewed partitions (one reason code or station may hold a large share of rows), and read Parquet
+# in 512 MB splits so a 100 TB scan runs as ~200k tasks.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "galeforce",
+    conf: dict[str, str] | None = None,
+) -> SparkSession:
+    """A session configured the way the jobs expect: UTC, adaptive execution, no UI.
+
+    ``conf`` adds or overrides settings, e.g. :data:`LARGE_CLUSTER_CONF` on a cluster.
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -23,8 +50,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
 
 
 def shared_work_dir(spark: SparkSession) -> str:
