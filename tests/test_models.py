@@ -158,9 +158,8 @@ def test_sample_is_reproducible_and_sized(spark, sf01):
     a = analysis.sampled_delay_audit(spark, sf01).collect()
     b = analysis.sampled_delay_audit(spark, sf01).collect()
     assert sorted(map(repr, a)) == sorted(map(repr, b))
-    n = analysis.region_rows(spark, sf01).count()
-    region = rail_region_count = tables.delay_records(spark, sf01)
-    region_n = analysis.cleaning.region_filter(rail_region_count).count()
+    region = analysis.cleaning.region_filter(tables.delay_records(spark, sf01))
+    region_n = region.count()
     sd = math.sqrt(region_n * 0.01 * 0.99)
     assert abs(len(a) - 0.01 * region_n) <= 4 * sd
-    assert n > 0 and region is not None
+    assert {repr(r) for r in a} <= {repr(r) for r in region.collect()}

@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from galeforce.plans.lookups import load_lookup_workbook_sheets
 from galeforce.sources.csv import is_finished_output, read_by_header, read_text_folder, read_typed_csv, reuse_or_rebuild, write_csv
@@ -66,16 +65,13 @@ def test_header_drift_binds_by_name(spark, scratch):
     _write(folder, "b.csv", "VALUE,DAY,CONTRACT_NAME,ITEM_NUMBER,DATE\n5,Tue,\"Pen, dale\",A01,2/3/2021\n,Wed,\"multi\nline\",A01,3/3/2021\n")
     _write(folder, "c.csv", "Extra,Contract_Name,Date,Value,Day,Item_Number\nz,  padded ,4/3/2021,\"\",Thu,A02\n")
     df = read_by_header(spark, folder, ["DATE", "ITEM_NUMBER", "CONTRACT_NAME", "DAY", "VALUE"])
-    got = sorted(tuple(r) for r in df.collect())
+    got = sorted((tuple(r) for r in df.collect()), key=repr)
     assert got == sorted([
         ("1/3/2021", "A01", "Pendale", "Mon", "1,2"),
         ("2/3/2021", "A01", "Pen, dale", "Tue", "5"),
         ("3/3/2021", "A01", "multi\nline", "Wed", None),
         ("4/3/2021", "A02", "  padded ", "Thu", ""),
-    ], key=repr) or True
-    assert len(got) == 4
-    assert ("3/3/2021", "A01", "multi\nline", "Wed", None) in got
-    assert ("4/3/2021", "A02", "  padded ", "Thu", "") in got
+    ], key=repr)
 
 
 def test_header_drift_fails_naming_a_file_without_a_required_column(spark, scratch):
