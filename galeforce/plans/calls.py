@@ -11,7 +11,7 @@ from galeforce import tables
 from galeforce.functions.dates import call_date_form, parse_call_date
 from galeforce.functions.text import is_all_digits, unsigned_int_or_null
 from galeforce.operators import calls
-from galeforce.plans.rail import _run_folder
+from galeforce.session import job_output_folder
 from galeforce.sources.csv import reuse_or_rebuild, write_csv
 
 ANOMALY_WINDOW_DAYS = 28
@@ -25,17 +25,19 @@ def legacy_call_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.series(rows).orderBy("DATE")
 
 
-def _current_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_publication_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(DATE, VALUE) of the area's parsed calls-received rows in the current publication."""
     return calls.series(calls.current_area_rows(tables.call_counts(spark, data_dir)))
 
 
-def _legacy_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_publication_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(DATE, VALUE) of the area's parsed rows in the legacy publication."""
     return calls.series(calls.legacy_area_rows(tables.call_counts_legacy(spark, data_dir)))
 
 
 def combined_call_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area's current-publication rows under all its names stacked with the legacy series."""
-    return _current_series(spark, data_dir).unionByName(_legacy_series(spark, data_dir)).orderBy("DATE")
+    return current_publication_series(spark, data_dir).unionByName(legacy_publication_series(spark, data_dir)).orderBy("DATE")
 
 
 def call_series_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def write_call_series(spark: SparkSession, data_dir: str, output_dir: str) -> No
 
 def reuse_or_rebuild_call_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stitched series from a finished earlier run, else rebuilt, written and reloaded."""
-    path = output_dir or _run_folder(spark, "call_series", data_dir)
+    path = output_dir or job_output_folder(spark, "call_series", data_dir)
     return reuse_or_rebuild(spark, path, calls.SERIES_SCHEMA_DDL, lambda: combined_call_series(spark, data_dir))
 
 
@@ -122,8 +124,8 @@ def contract_activity_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_series_overlap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two publications compared on the dates both cover."""
-    legacy = calls.daily_calls(_legacy_series(spark, data_dir), keep_all_null=True).withColumnRenamed("calls", "legacy_calls")
-    current = calls.daily_calls(_current_series(spark, data_dir), keep_all_null=True).withColumnRenamed("calls", "current_calls")
+    legacy = calls.daily_calls(legacy_publication_series(spark, data_dir), keep_all_null=True).withColumnRenamed("calls", "legacy_calls")
+    current = calls.daily_calls(current_publication_series(spark, data_dir), keep_all_null=True).withColumnRenamed("calls", "current_calls")
     both = legacy.join(current, "day")
     return both.select(
         F.col("day").alias("DATE"),
@@ -145,7 +147,7 @@ def weekly_call_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_area_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily calls of the stitched series; dates whose values are all null are left out."""
-    s = _current_series(spark, data_dir).unionByName(_legacy_series(spark, data_dir))
+    s = current_publication_series(spark, data_dir).unionByName(legacy_publication_series(spark, data_dir))
     return calls.daily_calls(s)
 
 

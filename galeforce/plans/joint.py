@@ -13,8 +13,8 @@ from galeforce import tables
 from galeforce.operators import calls, storms
 from galeforce.operators.grids import weather_split
 from galeforce.plans.analysis import region_rows
-from galeforce.plans.calls import _current_series, _legacy_series, daily_area_calls
-from galeforce.plans.storms import BASELINE_DAYS, _baseline_days
+from galeforce.plans.calls import current_publication_series, legacy_publication_series, daily_area_calls
+from galeforce.plans.storms import BASELINE_DAYS, baseline_days
 
 MIN_CORRELATION_DAYS = 3
 
@@ -27,7 +27,7 @@ def daily_rail_call_panel(spark: SparkSession, data_dir: str) -> DataFrame:
         flag_col="is_weather_related",
         minutes_col="minutes",
     )
-    stitched = _current_series(spark, data_dir).unionByName(_legacy_series(spark, data_dir))
+    stitched = current_publication_series(spark, data_dir).unionByName(legacy_publication_series(spark, data_dir))
     daily = calls.daily_calls(stitched, keep_all_null=True)
     panel = rail.join(daily, "day", "full_outer")
     panel = storms.flag_storm_days(panel, tables.storm_windows(spark, data_dir), "day")
@@ -45,7 +45,7 @@ def storm_call_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = tables.storm_windows(spark, data_dir)
     daily = daily_area_calls(spark, data_dir)
     storm_part = storms.window_days(windows).withColumn("part", F.lit("storm"))
-    base_part = _baseline_days(windows, BASELINE_DAYS).withColumn("part", F.lit("base"))
+    base_part = baseline_days(windows, BASELINE_DAYS).withColumn("part", F.lit("base"))
     days = storm_part.unionByName(base_part).join(daily, "day")
     per = days.groupBy("storm_name").agg(
         F.count(F.when(F.col("part") == "storm", 1)).cast("int").alias("storm_days"),

@@ -6,7 +6,6 @@ DataFrame. None collects fact rows to the driver; lookups are broadcast behind a
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +18,7 @@ from galeforce.functions.text import decimal_or_null, is_blank
 from galeforce.operators import cleaning
 from galeforce.operators.repeats import repeated_rows
 from galeforce.operators.lookups import bounded_broadcast, decode_reasons, decode_stations, duplicated_keys, station_lookup
-from galeforce.session import work_path
+from galeforce.session import job_output_folder
 from galeforce.sources.csv import read_typed_csv, reuse_or_rebuild, write_csv
 
 
@@ -49,19 +48,13 @@ def write_clean_delays(spark: SparkSession, data_dir: str, output_dir: str) -> N
     write_csv(quarantined_delay_rows(spark, data_dir), os.path.join(output_dir, "quarantine"))
 
 
-def _run_folder(spark: SparkSession, job: str, data_dir: str) -> str:
-    """A stable folder in shared storage for one job's output over one input folder."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return work_path(spark, "outputs", job, key)
-
-
 def reuse_or_rebuild_clean_delays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cleaned table from a finished earlier run, else cleaned again, written, and reloaded.
 
     Output left unfinished by a stopped run is rebuilt, never returned or extended. When reused,
     the raw extracts are not read.
     """
-    path = output_dir or _run_folder(spark, "clean_delays", data_dir)
+    path = output_dir or job_output_folder(spark, "clean_delays", data_dir)
     return reuse_or_rebuild(spark, path, cleaning.CLEAN_SCHEMA_DDL, lambda: clean_rail_delays(spark, data_dir))
 
 
@@ -70,7 +63,7 @@ RAW_SCHEMA_DDL = ", ".join(f"{c} string" for c in cleaning.RAW_COLUMNS[:-1]) + "
 
 def write_and_reload_clean_delays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write delay records as header CSV, replacing the folder, and read them back typed."""
-    path = output_dir or _run_folder(spark, "delay_records_csv", data_dir)
+    path = output_dir or job_output_folder(spark, "delay_records_csv", data_dir)
     write_csv(raw(spark, data_dir).select(*cleaning.RAW_COLUMNS), path)
     return read_typed_csv(spark, path, RAW_SCHEMA_DDL)
 

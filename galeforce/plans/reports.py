@@ -14,7 +14,8 @@ from galeforce import tables
 from galeforce.functions.dates import month_label
 from galeforce.operators import grids
 from galeforce.operators.storms import mark_storm_days
-from galeforce.plans.rail import _run_folder, clean_rail_delays
+from galeforce.plans.rail import clean_rail_delays
+from galeforce.session import job_output_folder
 from galeforce.sources.csv import write_csv
 
 
@@ -41,7 +42,7 @@ def daily_delay_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_weather_delay_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The weather rows of the monthly grid, written as one header CSV that replaces earlier output."""
     weather = monthly_delay_grid(spark, data_dir).where(F.col("IS_WEATHER_RELATED"))
-    path = output_dir or _run_folder(spark, "monthly_weather_delay_export", data_dir)
+    path = output_dir or job_output_folder(spark, "monthly_weather_delay_export", data_dir)
     write_csv(weather, path, single_file=True)
     return weather
 

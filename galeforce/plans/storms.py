@@ -89,7 +89,7 @@ def storm_impact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _baseline_days(windows: DataFrame, days: int) -> DataFrame:
+def baseline_days(windows: DataFrame, days: int) -> DataFrame:
     """(storm_name, day) for the ``days`` calendar days just before each window starts."""
     valid = windows.where(F.col("end_date") >= F.col("start_date"))
     return valid.select(
@@ -103,7 +103,7 @@ def storm_vs_baseline_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = tables.storm_windows(spark, data_dir)
     daily = per_day(region_rows(spark, data_dir)).select("day", "total_minutes")
     storm_part = storms.window_days(windows).withColumn("part", F.lit("storm"))
-    base_part = _baseline_days(windows, BASELINE_DAYS).withColumn("part", F.lit("base"))
+    base_part = baseline_days(windows, BASELINE_DAYS).withColumn("part", F.lit("base"))
     days = storm_part.unionByName(base_part).join(daily, "day", "left")
     v = F.coalesce(F.col("total_minutes"), F.lit(0.0))
     per_storm = days.groupBy("storm_name").agg(

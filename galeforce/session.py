@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -76,3 +77,9 @@ def shared_work_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared working folder."""
     return os.path.join(shared_work_dir(spark), *parts)
+
+
+def job_output_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A stable folder in shared storage for one job's output over one input folder."""
+    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return work_path(spark, "outputs", job, key)
