@@ -126,15 +126,15 @@ def test_call_series_from_drifting_files(spark, scratch):
     os.makedirs(current)
     os.makedirs(legacy)
     _write(current, "a.csv", "Date,Item_Number,Contract_Name,Day,Value,Region\n"
-           "29/10/2022,A01,Cornwall,Sat,700,SW\n44864,A01,Cornwall (HUC),Sun,650,SW\n44865,A01,Cornwall (HUC),Mon,,SW\n"
-           "29/10/2022,A03,Cornwall,Sat,999,SW\njunk,A01,Elsewhere,Sat,999,SW\n")
-    _write(current, "b.csv", "VALUE,DAY,CONTRACT_NAME,ITEM_NUMBER,DATE\n410,Wed,Cornwall 111AF1,A01,31/03/2021\n999,Wed,cornwall,A01,31/03/2021\n")
-    _write(legacy, "l.csv", "Date,Contract_name,5_3,5_7\n30/03/2021,Cornwall 111AF1,390,1\n31/03/2021,Cornwall 111AF1,400,1\n31/03/2021,Cornwall,999,1\n")
+           "29/10/2022,A01,Tremorra,Sat,700,SW\n44864,A01,Tremorra (HUC),Sun,650,SW\n44865,A01,Tremorra (HUC),Mon,,SW\n"
+           "29/10/2022,A03,Tremorra,Sat,999,SW\njunk,A01,Elsewhere,Sat,999,SW\n")
+    _write(current, "b.csv", "VALUE,DAY,CONTRACT_NAME,ITEM_NUMBER,DATE\n410,Wed,Tremorra 111AF1,A01,31/03/2021\n999,Wed,tremorra,A01,31/03/2021\n")
+    _write(legacy, "l.csv", "Date,Contract_name,5_3,5_7\n30/03/2021,Tremorra 111AF1,390,1\n31/03/2021,Tremorra 111AF1,400,1\n31/03/2021,Tremorra,999,1\n")
     cur = read_by_header(spark, current, ["DATE", "ITEM_NUMBER", "CONTRACT_NAME", "DAY", "VALUE"])
     leg = read_by_header(spark, legacy, ["Date", "Contract_name", "5_3"], ["date", "contract_name", "measure"])
-    names = ["Cornwall (HUC)", "Cornwall", "Cornwall 111AF1"]
+    names = ["Tremorra (HUC)", "Tremorra", "Tremorra 111AF1"]
     series = calls.series(calls.current_area_rows(cur, contracts=names)).unionByName(
-        calls.series(calls.legacy_area_rows(leg, contract="Cornwall 111AF1", measure="measure"))
+        calls.series(calls.legacy_area_rows(leg, contract="Tremorra 111AF1", measure="measure"))
     )
     got = sorted((r.DATE, r.VALUE) for r in series.collect())
     assert got == [
