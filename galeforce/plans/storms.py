@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from galeforce import tables
 from galeforce.operators import storms
 from galeforce.operators.lookups import bounded_broadcast
+from galeforce.operators.series import first_day_at_or_below
 from galeforce.plans.analysis import region_rows
 
 WEATHER_DAY_FACTOR = 3.0
@@ -164,3 +165,31 @@ def unlisted_storm_day_candidates(spark: SparkSession, data_dir: str, factor: fl
     return flagged.where(~F.col("storm_day")).select(
         "day", "weather_minutes", (F.col("weather_minutes") / F.col("mean")).alias("ratio_to_mean")
     )
+
+
+def storm_recovery_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each storm, the first day after it ends whose delay minutes are back at its baseline.
+
+    A day's minutes sum its rows' minutes, all flags, a calendar day without rows counting 0, as in
+    ``storm_vs_baseline_delays``; the baseline is the mean over the 28 days before the storm. The
+    recovery day is the first day after ``end_date``, up to the last departure date, whose minutes
+    are at or below the baseline; it is null when the data ends first.
+    """
+    windows = tables.storm_windows(spark, data_dir)
+    daily = per_day(region_rows(spark, data_dir)).select("day", "total_minutes")
+    base = baseline_days(windows, BASELINE_DAYS).join(daily, "day", "left")
+    baselines = base.groupBy("storm_name").agg(
+        F.avg(F.coalesce(F.col("total_minutes"), F.lit(0.0))).alias("baseline_daily_mean")
+    )
+    valid = windows.where(F.col("end_date") >= F.col("start_date")).join(baselines, "storm_name")
+    series = calendar_filled(daily, ["total_minutes"]).withColumnRenamed("total_minutes", "value")
+    probes = valid.select(F.col("storm_name").alias("probe"), F.col("end_date").alias("after_day"), F.col("baseline_daily_mean").alias("threshold"))
+    found = first_day_at_or_below(series, probes).withColumnRenamed("probe", "storm_name")
+    out = valid.join(found, "storm_name")
+    return out.select(
+        "storm_name",
+        "end_date",
+        "baseline_daily_mean",
+        F.col("found_day").alias("recovery_day"),
+        F.datediff("found_day", "end_date").alias("days_to_recover"),
+    )

@@ -163,3 +163,37 @@ def test_sample_is_reproducible_and_sized(spark, sf01):
     sd = math.sqrt(region_n * 0.01 * 0.99)
     assert abs(len(a) - 0.01 * region_n) <= 4 * sd
     assert {repr(r) for r in a} <= {repr(r) for r in region.collect()}
+
+
+def test_storm_recovery_matches_a_day_by_day_search(spark, sf01):
+    got = {r.storm_name: r for r in storms.storm_recovery_days(spark, sf01).collect()}
+    rows = storms.per_day(storms.region_rows(spark, sf01)).select("day", "total_minutes")
+    daily = {r.day: r.total_minutes for r in rows.collect()}
+    last = max(daily)
+    for w in tables.storm_windows(spark, sf01).collect():
+        if w.end_date < w.start_date:
+            assert w.storm_name not in got
+            continue
+        baseline = sum(daily.get(w.start_date - dt.timedelta(days=i), 0.0) for i in range(1, 29)) / 28
+        day, expected = w.end_date + dt.timedelta(days=1), None
+        while day <= last:
+            if daily.get(day, 0.0) <= baseline:
+                expected = day
+                break
+            day += dt.timedelta(days=1)
+        assert got[w.storm_name].baseline_daily_mean == pytest.approx(baseline)
+        assert got[w.storm_name].recovery_day == expected
+
+
+def test_first_day_at_or_below_on_a_small_series(spark):
+    from galeforce.operators.series import first_day_at_or_below
+
+    values = [5, 4, 9, 9, 9, 1, 9, 0]
+    start = dt.date(2026, 1, 1)
+    series = spark.createDataFrame([(start + dt.timedelta(days=i), float(v)) for i, v in enumerate(values)], "day date, value double")
+    probes = spark.createDataFrame(
+        [("a", start, 4.0), ("b", start + dt.timedelta(days=1), 1.0), ("c", start + dt.timedelta(days=6), -1.0), ("d", start - dt.timedelta(days=3), 100.0)],
+        "probe string, after_day date, threshold double",
+    )
+    got = {r.probe: r.found_day for r in first_day_at_or_below(series, probes).collect()}
+    assert got == {"a": start + dt.timedelta(days=1), "b": start + dt.timedelta(days=5), "c": None, "d": start}
