@@ -80,6 +80,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 
 def job_output_folder(spark: SparkSession, job: str, data_dir: str) -> str:
-    """A stable folder in shared storage for one job's output over one input folder."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    """A stable folder in shared storage for one job's output over one input folder.
+
+    The library version is part of the key, so output written by another version of the jobs is
+    never mistaken for a finished table of this one.
+    """
+    from galeforce import __version__
+
+    key = hashlib.sha1(f"{__version__}:{os.path.abspath(data_dir)}".encode()).hexdigest()[:12]
     return work_path(spark, "outputs", job, key)
