@@ -22,11 +22,28 @@ from galeforce.operators import cleaning
 M = "minutes"
 
 
-def region_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The region's kept delay rows, each once, with typed fields."""
+def region_rows(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
+    """The region's kept delay rows, each once, with typed fields.
+
+    ``rows`` passes rows already materialized (see :func:`materialize_region_rows`) so that many
+    reports share one scan of the raw extracts; otherwise they are derived from ``data_dir``.
+    """
+    if rows is not None:
+        return rows
     return cleaning.kept_region_rows(tables.delay_records(spark, data_dir), tables.incident_reasons(spark, data_dir))
 
 
+def materialize_region_rows(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write the kept region rows once, partitioned by departure month, and return them read back.
+
+    Reports then read this table instead of the raw extracts: one cleaning scan feeds them all, and
+    a report on one month reads only that month's partition.
+    """
+    rows = region_rows(spark, data_dir).withColumn("departure_month", F.trunc("departure_date", "month"))
+    rows.write.mode("overwrite").partitionBy("departure_month").parquet(output_dir)
+    return spark.read.parquet(output_dir)
+
+
 def _m() -> Column:
     return F.coalesce(F.col(M), F.lit(0.0))
 
@@ -52,10 +69,10 @@ def _year_month() -> list[Column]:
     return [F.year(d).alias("year"), F.month(d).alias("month")]
 
 
-def weather_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_share_by_month(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Share of minutes due to weather per month, with unflagged minutes shown apart."""
     flag = F.col("is_weather_related")
-    per_month = region_rows(spark, data_dir).groupBy(*_year_month()).agg(
+    per_month = region_rows(spark, data_dir, rows).groupBy(*_year_month()).agg(
         F.coalesce(F.sum(F.when(flag, _m())), F.lit(0.0)).alias("weather_minutes"),
         F.coalesce(F.sum(F.when(~flag, _m())), F.lit(0.0)).alias("non_weather_minutes"),
         F.coalesce(F.sum(F.when(flag.isNull(), _m())), F.lit(0.0)).alias("unflagged_minutes"),
@@ -64,9 +81,9 @@ def weather_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_month.withColumn("weather_share", F.when(flagged != 0, F.col("weather_minutes") / flagged))
 
 
-def delay_minutes_by_start_station(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_minutes_by_start_station(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Rows, minutes, weather minutes and cancellations by start station code as an integer."""
-    rows = region_rows(spark, data_dir)
+    rows = region_rows(spark, data_dir, rows)
     return rows.groupBy(trimmed_code_number(F.col("start_stanox")).alias("stanox")).agg(
         _rows(), _sum_minutes(), _sum_weather(), _count_cancelled()
     )
@@ -78,32 +95,32 @@ def _top_per_month(per_key: DataFrame, key: str, limit: int) -> DataFrame:
     return per_key.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
 
 
-def top_reasons_by_month(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+def top_reasons_by_month(spark: SparkSession, data_dir: str, limit: int = 5, rows: DataFrame | None = None) -> DataFrame:
     """The reason codes causing the most minutes each month."""
-    rows = region_rows(spark, data_dir).where(F.col("incident_reason").isNotNull())
+    rows = region_rows(spark, data_dir, rows).where(F.col("incident_reason").isNotNull())
     per_reason = rows.groupBy(*_year_month(), "incident_reason").agg(_sum_minutes(), _rows())
     ranked = _top_per_month(per_reason, "incident_reason", limit)
     return ranked.select("year", "month", "rank", "incident_reason", "minutes", "rows")
 
 
-def worst_incidents_per_month(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def worst_incidents_per_month(spark: SparkSession, data_dir: str, limit: int = 10, rows: DataFrame | None = None) -> DataFrame:
     """The incidents causing the most minutes each month."""
-    rows = region_rows(spark, data_dir).where(F.col("incident_number").isNotNull())
+    rows = region_rows(spark, data_dir, rows).where(F.col("incident_number").isNotNull())
     per_incident = rows.groupBy(*_year_month(), "incident_number").agg(_sum_minutes())
     ranked = _top_per_month(per_incident, "incident_number", limit)
     return ranked.select("year", "month", "rank", "incident_number", "minutes")
 
 
-def cancellations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancellations_by_month(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Cancelled rows per month and weather flag, with their share of rows."""
-    per = region_rows(spark, data_dir).groupBy(*_year_month(), "is_weather_related").agg(_rows(), _count_cancelled())
+    per = region_rows(spark, data_dir, rows).groupBy(*_year_month(), "is_weather_related").agg(_rows(), _count_cancelled())
     return per.withColumn("cancel_share", F.col("cancelled_rows") / F.col("rows"))
 
 
-def delays_by_financial_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def delays_by_financial_period(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Minutes per four-weekly financial period of departure."""
     d = F.col("departure_date")
-    rows = region_rows(spark, data_dir).withColumns(
+    rows = region_rows(spark, data_dir, rows).withColumns(
         {"period": financial_period_label(d), "period_start": financial_period_start(d), "period_end": financial_period_end(d)}
     )
     return rows.groupBy("period").agg(
@@ -115,9 +132,9 @@ def delays_by_financial_period(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_impact(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Per incident: rows, distinct trains, minutes, cancellations and the span of departures."""
-    return region_rows(spark, data_dir).groupBy("incident_number").agg(
+    return region_rows(spark, data_dir, rows).groupBy("incident_number").agg(
         _rows(),
         F.count_distinct("trust_train_id_affected").alias("trains"),
         _sum_minutes(),
@@ -127,40 +144,40 @@ def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def route_delay_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_delay_pairs(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Minutes by planned origin and destination code pair."""
-    return region_rows(spark, data_dir).groupBy("planned_origin_location_code", "planned_dest_location_code").agg(
+    return region_rows(spark, data_dir, rows).groupBy("planned_origin_location_code", "planned_dest_location_code").agg(
         _rows(), _sum_minutes(), _sum_weather(), F.count_distinct("train_service_code").alias("services")
     )
 
 
-def service_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_delay_profile(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Per train service code: delayed runs, rows, minutes, weather minutes, cancellations."""
-    return region_rows(spark, data_dir).groupBy("train_service_code").agg(
+    return region_rows(spark, data_dir, rows).groupBy("train_service_code").agg(
         F.count_distinct("trust_train_id_affected").alias("runs"), _rows(), _sum_minutes(), _sum_weather(), _count_cancelled()
     )
 
 
-def hourly_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_delay_profile(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Minutes by hour of the delay event and weather flag."""
     hour = F.hour(parse_rail_datetime(F.col("event_datetime")))
-    return region_rows(spark, data_dir).groupBy(hour.alias("hour"), "is_weather_related").agg(_rows(), _sum_minutes())
+    return region_rows(spark, data_dir, rows).groupBy(hour.alias("hour"), "is_weather_related").agg(_rows(), _sum_minutes())
 
 
-def section_delay_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def section_delay_hotspots(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Track sections by rows, incidents, minutes and weather share."""
-    per = region_rows(spark, data_dir).groupBy("section_code").agg(
+    per = region_rows(spark, data_dir, rows).groupBy("section_code").agg(
         _rows(), F.count_distinct("incident_number").alias("incidents"), _sum_minutes(), _sum_weather()
     )
     return per.withColumn("weather_share", F.when(F.col("minutes") != 0, F.col("weather_minutes") / F.col("minutes")))
 
 
-def responsible_manager_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def responsible_manager_minutes(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Minutes by responsible manager code with each code's share of all minutes.
 
     The total comes from a window over the aggregated table, which holds one row per manager code.
     """
-    per = region_rows(spark, data_dir).groupBy("responsible_manager").agg(_rows(), _sum_minutes())
+    per = region_rows(spark, data_dir, rows).groupBy("responsible_manager").agg(_rows(), _sum_minutes())
     total = F.sum("minutes").over(Window.partitionBy())
     return per.withColumn("share", F.when(total != 0, F.col("minutes") / total))
 
@@ -170,9 +187,9 @@ def _monthly(rows: DataFrame, value: Column, name: str) -> DataFrame:
     return per.withColumn("_idx", F.col("year") * 12 + F.col("month") - 1)
 
 
-def month_over_month_delay_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_over_month_delay_change(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Each month's minutes against the calendar month just before."""
-    cur = _monthly(region_rows(spark, data_dir), F.coalesce(F.sum(_m()), F.lit(0.0)), "total_minutes")
+    cur = _monthly(region_rows(spark, data_dir, rows), F.coalesce(F.sum(_m()), F.lit(0.0)), "total_minutes")
     prev = cur.select((F.col("_idx") + 1).alias("_idx"), F.col("total_minutes").alias("prev_minutes"))
     joined = cur.join(prev, "_idx", "left")
     change = F.col("total_minutes") - F.col("prev_minutes")
@@ -186,10 +203,10 @@ def month_over_month_delay_change(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def year_over_year_weather_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_over_year_weather_change(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Each month's weather minutes against the same month a year earlier."""
     weather = F.coalesce(F.sum(F.when(F.col("is_weather_related"), _m())), F.lit(0.0))
-    cur = _monthly(region_rows(spark, data_dir), weather, "weather_minutes")
+    cur = _monthly(region_rows(spark, data_dir, rows), weather, "weather_minutes")
     last = cur.select((F.col("_idx") + 12).alias("_idx"), F.col("weather_minutes").alias("last_year_minutes"))
     joined = cur.join(last, "_idx", "left")
     return joined.select(
@@ -201,7 +218,7 @@ def year_over_year_weather_change(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def approx_distinct_trains_per_day(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+def approx_distinct_trains_per_day(spark: SparkSession, data_dir: str, lg_config_k: int = 14, rows: DataFrame | None = None) -> DataFrame:
     """Estimated distinct train runs per departure date from an HLL sketch per day.
 
     The DataSketches HLL sketch keeps small sets exactly and switches to 2**lg_config_k registers
@@ -209,20 +226,20 @@ def approx_distinct_trains_per_day(spark: SparkSession, data_dir: str, lg_config
     partial sketches merge across tasks.
     """
     sketch = F.hll_sketch_agg("trust_train_id_affected", lg_config_k)
-    return region_rows(spark, data_dir).groupBy(F.col("departure_date").alias("day")).agg(
+    return region_rows(spark, data_dir, rows).groupBy(F.col("departure_date").alias("day")).agg(
         F.hll_sketch_estimate(sketch).alias("est_trains")
     )
 
 
-def approx_delay_minute_quantiles_by_month(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+def approx_delay_minute_quantiles_by_month(spark: SparkSession, data_dir: str, accuracy: int = 10_000, rows: DataFrame | None = None) -> DataFrame:
     """Approximate median, 90th and 99th percentile of row minutes per month (rank error 1/accuracy)."""
-    rows = region_rows(spark, data_dir).where(F.col(M).isNotNull())
+    rows = region_rows(spark, data_dir, rows).where(F.col(M).isNotNull())
     q = F.percentile_approx(M, [0.5, 0.9, 0.99], accuracy)
     per = rows.groupBy(*_year_month()).agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return per.select("year", "month", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def approx_top_delay_start_stations(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def approx_top_delay_start_stations(spark: SparkSession, data_dir: str, k: int = 20, rows: DataFrame | None = None) -> DataFrame:
     """The ``k`` start codes with the most rows.
 
     Counts come from a partial-then-final hash aggregation (bounded memory per task, spilling if
@@ -230,7 +247,7 @@ def approx_top_delay_start_stations(spark: SparkSession, data_dir: str, k: int =
     holds more than ``k`` candidates from another task. The counts are exact, well within the
     allowed estimate error.
     """
-    rows = region_rows(spark, data_dir).where(F.col("start_stanox").isNotNull())
+    rows = region_rows(spark, data_dir, rows).where(F.col("start_stanox").isNotNull())
     counts = rows.groupBy("start_stanox").agg(F.count(F.lit(1)).alias("est_rows"))
     top = counts.orderBy(F.desc("est_rows"), F.asc("start_stanox")).limit(k)
     w = Window.orderBy(F.desc("est_rows"), F.asc("start_stanox"))
@@ -242,13 +259,13 @@ def sampled_delay_audit(spark: SparkSession, data_dir: str, fraction: float = 0.
     return cleaning.region_filter(tables.delay_records(spark, data_dir)).sample(False, fraction, seed)
 
 
-def station_weather_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_weather_exposure(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Per start station code (exact text): minutes, weather minutes, their share and a name.
 
     The name is the smallest listed name of the code, so a code listed twice in the lookup does not
     double its rows; the per-code names are aggregated from the fixed-size lookup before the join.
     """
-    per = region_rows(spark, data_dir).where(F.col("start_stanox").isNotNull()).groupBy("start_stanox").agg(
+    per = region_rows(spark, data_dir, rows).where(F.col("start_stanox").isNotNull()).groupBy("start_stanox").agg(
         _rows(), _sum_minutes(), _sum_weather()
     )
     names = tables.station_codes(spark, data_dir).groupBy(F.col("stanox_no").alias("start_stanox")).agg(
@@ -260,8 +277,8 @@ def station_weather_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cancellations_by_financial_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancellations_by_financial_period(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Cancelled services per four-weekly financial period of departure and weather flag."""
-    rows = region_rows(spark, data_dir).withColumn("period", financial_period_label(F.col("departure_date")))
+    rows = region_rows(spark, data_dir, rows).withColumn("period", financial_period_label(F.col("departure_date")))
     per = rows.groupBy("period", "is_weather_related").agg(_rows(), _count_cancelled())
     return per.withColumn("cancel_share", F.col("cancelled_rows") / F.col("rows"))

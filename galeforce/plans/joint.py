@@ -19,10 +19,10 @@ from galeforce.plans.storms import BASELINE_DAYS, baseline_days
 MIN_CORRELATION_DAYS = 3
 
 
-def daily_rail_call_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_rail_call_panel(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """One row per date with weather and other delay minutes, calls received and a storm flag."""
     rail = weather_split(
-        region_rows(spark, data_dir),
+        region_rows(spark, data_dir, rows),
         [F.col("departure_date").alias("day")],
         flag_col="is_weather_related",
         minutes_col="minutes",
@@ -63,9 +63,9 @@ def storm_call_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def delay_call_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_call_correlation(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Pearson correlation of daily delay minutes with daily calls over days both are known."""
-    rail = region_rows(spark, data_dir).groupBy(F.col("departure_date").alias("day")).agg(
+    rail = region_rows(spark, data_dir, rows).groupBy(F.col("departure_date").alias("day")).agg(
         F.coalesce(F.sum(F.when(F.col("is_weather_related"), F.coalesce("minutes", F.lit(0.0)))), F.lit(0.0)).alias("w"),
         F.coalesce(F.sum(F.when(F.col("is_weather_related").isNotNull(), F.coalesce("minutes", F.lit(0.0)))), F.lit(0.0)).alias("t"),
     )
@@ -89,13 +89,13 @@ def delay_call_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 MAX_LAG_DAYS = 7
 
 
-def call_delay_lag_correlation(spark: SparkSession, data_dir: str, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
+def call_delay_lag_correlation(spark: SparkSession, data_dir: str, max_lag: int = MAX_LAG_DAYS, rows: DataFrame | None = None) -> DataFrame:
     """Correlation of daily calls with weather delay minutes ``lag`` days earlier, for each lag.
 
     Each rail day is copied once per lag (a fixed, small fan-out) and joined to the calls of the
     later day; both sides hold one row per date.
     """
-    rail = region_rows(spark, data_dir).groupBy(F.col("departure_date").alias("rail_day")).agg(
+    rail = region_rows(spark, data_dir, rows).groupBy(F.col("departure_date").alias("rail_day")).agg(
         F.coalesce(F.sum(F.when(F.col("is_weather_related"), F.coalesce("minutes", F.lit(0.0)))), F.lit(0.0)).alias("w")
     )
     shifted = rail.select(

@@ -43,14 +43,14 @@ def calendar_filled(daily: DataFrame, value_cols: list[str]) -> DataFrame:
     return filled.select("day", *[F.coalesce(F.col(c), F.lit(0.0)).cast("double").alias(c) for c in value_cols])
 
 
-def daily_weather_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_weather_series(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Weather minutes for every calendar day from the earliest to the latest departure date."""
-    return calendar_filled(per_day(region_rows(spark, data_dir)), ["weather_minutes"])
+    return calendar_filled(per_day(region_rows(spark, data_dir, rows)), ["weather_minutes"])
 
 
-def rolling_7day_weather_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_7day_weather_minutes(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Daily weather minutes with a trailing seven-day total; days before the series count 0."""
-    series = daily_weather_series(spark, data_dir)
+    series = daily_weather_series(spark, data_dir, rows)
     w = Window.orderBy("day").rowsBetween(-6, 0)
     return series.withColumn("rolling_7day", F.sum("weather_minutes").over(w))
 
@@ -65,10 +65,10 @@ def merged_storm_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return storms.merged_storm_periods(tables.storm_windows(spark, data_dir))
 
 
-def storm_impact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def storm_impact_summary(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Per storm window: its days, and the rows, minutes and cancellations on those days."""
     windows = tables.storm_windows(spark, data_dir)
-    daily = per_day(region_rows(spark, data_dir))
+    daily = per_day(region_rows(spark, data_dir, rows))
     covered = storms.window_days(windows).join(daily, "day")
     per_storm = covered.groupBy("storm_name").agg(
         F.sum("rows").alias("rows"),
@@ -99,10 +99,10 @@ def baseline_days(windows: DataFrame, days: int) -> DataFrame:
     )
 
 
-def storm_vs_baseline_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def storm_vs_baseline_delays(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Each storm's mean daily minutes against the four weeks before it (days without rows are 0)."""
     windows = tables.storm_windows(spark, data_dir)
-    daily = per_day(region_rows(spark, data_dir)).select("day", "total_minutes")
+    daily = per_day(region_rows(spark, data_dir, rows)).select("day", "total_minutes")
     storm_part = storms.window_days(windows).withColumn("part", F.lit("storm"))
     base_part = baseline_days(windows, BASELINE_DAYS).withColumn("part", F.lit("base"))
     days = storm_part.unionByName(base_part).join(daily, "day", "left")
@@ -116,9 +116,9 @@ def storm_vs_baseline_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def storm_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def storm_cancellation_rate(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Cancellation rate on storm days against all other days."""
-    daily = per_day(region_rows(spark, data_dir))
+    daily = per_day(region_rows(spark, data_dir, rows))
     flagged = storms.flag_storm_days(daily, tables.storm_windows(spark, data_dir), "day")
     per = flagged.groupBy("storm_day").agg(
         F.sum("rows").alias("rows"),
@@ -128,20 +128,24 @@ def storm_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.select("storm_day", "rows", "cancelled_rows", (F.col("cancelled_rows") / F.col("rows")).alias("rate"), "days")
 
 
-def weather_days(spark: SparkSession, data_dir: str, factor: float = WEATHER_DAY_FACTOR) -> DataFrame:
+def weather_days(
+    spark: SparkSession, data_dir: str, factor: float = WEATHER_DAY_FACTOR, rows: DataFrame | None = None
+) -> DataFrame:
     """Days whose weather minutes exceed ``factor`` times the mean over every calendar day."""
-    series = daily_weather_series(spark, data_dir)
+    series = daily_weather_series(spark, data_dir, rows)
     mean = F.avg("weather_minutes").over(Window.partitionBy())
     with_mean = series.withColumn("mean", mean)
     return with_mean.where(F.col("weather_minutes") > factor * F.col("mean"))
 
 
-def weather_episodes(spark: SparkSession, data_dir: str, factor: float = WEATHER_DAY_FACTOR) -> DataFrame:
+def weather_episodes(
+    spark: SparkSession, data_dir: str, factor: float = WEATHER_DAY_FACTOR, rows: DataFrame | None = None
+) -> DataFrame:
     """Runs of consecutive unusually bad weather days, with the storms they overlap.
 
     Consecutive days share ``day - row_number`` (the gaps-and-islands rule), which numbers runs.
     """
-    days = weather_days(spark, data_dir, factor)
+    days = weather_days(spark, data_dir, factor, rows)
     island = F.date_sub(F.col("day"), F.row_number().over(Window.orderBy("day")))
     days = days.withColumn("island", island)
     named = days.join(storms.window_days(tables.storm_windows(spark, data_dir)), "day", "left")
@@ -158,16 +162,18 @@ def weather_episodes(spark: SparkSession, data_dir: str, factor: float = WEATHER
     )
 
 
-def unlisted_storm_day_candidates(spark: SparkSession, data_dir: str, factor: float = WEATHER_DAY_FACTOR) -> DataFrame:
+def unlisted_storm_day_candidates(
+    spark: SparkSession, data_dir: str, factor: float = WEATHER_DAY_FACTOR, rows: DataFrame | None = None
+) -> DataFrame:
     """Unusually bad weather days that no storm window covers."""
-    days = weather_days(spark, data_dir, factor)
+    days = weather_days(spark, data_dir, factor, rows)
     flagged = storms.flag_storm_days(days, tables.storm_windows(spark, data_dir), "day")
     return flagged.where(~F.col("storm_day")).select(
         "day", "weather_minutes", (F.col("weather_minutes") / F.col("mean")).alias("ratio_to_mean")
     )
 
 
-def storm_recovery_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def storm_recovery_days(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """For each storm, the first day after it ends whose delay minutes are back at its baseline.
 
     A day's minutes sum its rows' minutes, all flags, a calendar day without rows counting 0, as in
@@ -176,7 +182,7 @@ def storm_recovery_days(spark: SparkSession, data_dir: str) -> DataFrame:
     are at or below the baseline; it is null when the data ends first.
     """
     windows = tables.storm_windows(spark, data_dir)
-    daily = per_day(region_rows(spark, data_dir)).select("day", "total_minutes")
+    daily = per_day(region_rows(spark, data_dir, rows)).select("day", "total_minutes")
     base = baseline_days(windows, BASELINE_DAYS).join(daily, "day", "left")
     baselines = base.groupBy("storm_name").agg(
         F.avg(F.coalesce(F.col("total_minutes"), F.lit(0.0))).alias("baseline_daily_mean")

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
 
 from galeforce import tables
 from galeforce.operators import cleaning, grids
-from galeforce.plans import calls, rail, reports
+from galeforce.plans import analysis, calls, rail, reports, storms
 from tests.helpers import rows_of
 
 
+def _plan(df) -> str:
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
 @pytest.fixture(scope="module")
 def clean(spark, sf01):
     return rail.clean_rail_delays(spark, sf01).cache()
@@ -91,3 +100,19 @@ def test_reports_are_ordered(spark, sf01):
     assert [(r.year, r.month) for r in report] == sorted((r.year, r.month) for r in report)
     days = [r.day for r in reports.storm_month_daily_report(spark, sf01, 2024, 11).collect()]
     assert days == sorted(days) and days
+
+
+def test_reports_from_materialized_rows_equal_direct_ones(spark, sf01, scratch):
+    rows = analysis.materialize_region_rows(spark, sf01, f"{scratch}/region_rows")
+    for job in (analysis.weather_share_by_month, analysis.incident_impact, storms.storm_impact_summary, storms.weather_episodes):
+        assert rows_of(job(spark, sf01, rows=rows).collect()) == rows_of(job(spark, sf01).collect())
+    month = rows.where(F.col("departure_month") == "2024-11-01")
+    assert "PartitionFilters: [isnotnull(departure_month" in _plan(month)
+    assert month.count() == analysis.region_rows(spark, sf01).where(
+        (F.year("departure_date") == 2024) & (F.month("departure_date") == 11)
+    ).count()
+
+
+def test_reports_from_reloaded_clean_rows_equal_direct_ones(spark, sf01, clean):
+    for job in (reports.monthly_delay_grid, reports.monthly_delay_report, reports.peak_daily_delay_in_month):
+        assert rows_of(job(spark, sf01, clean=clean).collect()) == rows_of(job(spark, sf01).collect())
