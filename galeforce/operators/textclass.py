@@ -17,8 +17,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NUM_FEATURES = 1 << 18
-SMOOTHING = 1.0
+NUM_FEATURES = 1 << 16
+# Light additive smoothing: with tens of thousands of hashed features, add-one smoothing would
+# outweigh the word counts of a small training set and leave only the class prior.
+SMOOTHING = 0.01
 
 
 def weather_text_pipeline(text_col: str = "text", label_col: str = "label") -> Pipeline:
