@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from galeforce.functions.text import col_of
 
-# English three-letter month abbreviations, January first.
-MONTH_ABBREVIATIONS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
-
 # Spreadsheet day serials count days from this date (serial 44864 is 2022-10-30).
 SERIAL_EPOCH = "1899-12-30"
 
@@ -28,12 +25,6 @@ DAY_MONTH_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 DAY_SERIAL = r"^[0-9]{1,6}$"
 
 
-def month_number(abbrev: Column) -> Column:
-    """Month number 1-12 of an English three-letter month abbreviation in any case, else null."""
-    months = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS) for x in (F.lit(m), F.lit(i + 1))])
-    return F.try_element_at(months, F.upper(abbrev))
-
-
 def _iso_date(year: Column, month: Column, day: Column) -> Column:
     """A real calendar date from numeric parts, else null."""
     text = F.format_string("%04d-%02d-%02d", year, month, day)
@@ -43,6 +34,7 @@ def _iso_date(year: Column, month: Column, day: Column) -> Column:
 def parse_rail_date(c: Column | str, pivot: int = 70) -> Column:
     """Parse ``dd-MON-yy``; years ``pivot``-99 mean 19xx and 00-(pivot-1) mean 20xx.
 
+    The month abbreviation is brought to the ``Jan`` form Spark's English ``MMM`` pattern reads.
     Spark reads ``yy`` as 2000-2099, so dates whose two-digit year is at or above the pivot are
     moved back a century. Leap years agree between the two centuries for every year in range.
     """

@@ -111,11 +111,6 @@ def _region_of_valid_codes(start: Column, end: Column, lo: int, hi: int) -> Colu
     return within(F.trim(start).try_cast("long"), lo, hi) | within(F.trim(end).try_cast("long"), lo, hi)
 
 
-def bad_code(c: Column) -> Column:
-    """A non-blank code that is not all digits after trimming."""
-    return ~code_ok(c)
-
-
 def cancelled_flag(event_type: Column) -> Column:
     """True for the cancellation event types (exact text), null for blank, else false."""
     et = blank_to_null(event_type)
