@@ -59,3 +59,20 @@ def test_upsert_replaces_periods_and_ignores_old_issues(spark, tables_root, scra
     assert extracts.apply_extracts(spark, table, waves[0], stations, reasons) == 0
     expected = cleaning.clean_delays(rail.latest_extract_issue(spark, data_dir), stations, reasons, keep_extract=True)
     assert rows_of(extracts.read_table(spark, table).collect()) == rows_of(expected.collect())
+
+
+def test_clean_stream_replaces_output_left_by_a_crashed_batch(spark, tables_root, scratch):
+    data_dir = f"{tables_root}/sf0.001"
+    stations, reasons = tables.station_codes(spark, data_dir), tables.incident_reasons(spark, data_dir)
+    schema = tables.delay_records(spark, data_dir).schema
+    landing, out, quarantine, cp = (os.path.join(scratch, p) for p in ("landing", "out", "q", "cp"))
+    first, second = _waves(spark, data_dir, 2)
+    first.write.mode("append").parquet(landing)
+    jobs.clean_delays_stream(spark, landing, schema, stations, reasons, out, quarantine, cp).awaitTermination()
+    # A run killed while writing the next micro-batch leaves part of its output behind, uncommitted.
+    partial = rail.clean_rail_delays(spark, data_dir).limit(3)
+    partial.write.mode("overwrite").parquet(os.path.join(out, "batch=1"))
+    second.write.mode("append").parquet(landing)
+    jobs.clean_delays_stream(spark, landing, schema, stations, reasons, out, quarantine, cp).awaitTermination()
+    got = jobs.read_appended(spark, out, cleaning.CLEAN_COLUMNS).collect()
+    assert rows_of(got) == rows_of(rail.clean_rail_delays(spark, data_dir).collect())
