@@ -282,3 +282,24 @@ def cancellations_by_financial_period(spark: SparkSession, data_dir: str, rows:
     rows = region_rows(spark, data_dir, rows).withColumn("period", financial_period_label(F.col("departure_date")))
     per = rows.groupBy("period", "is_weather_related").agg(_rows(), _count_cancelled())
     return per.withColumn("cancel_share", F.col("cancelled_rows") / F.col("rows"))
+
+
+def weather_reason_breakdown(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
+    """Weather-flagged delay minutes per reason code, with each code's share of all weather minutes.
+
+    Shows which weather causes (wind, flooding, heat, ...) drive the region's weather delays. The
+    total comes from a window over the aggregated table, one row per reason code.
+    """
+    weather = region_rows(spark, data_dir, rows).where(F.col("is_weather_related"))
+    per = weather.groupBy("incident_reason").agg(_rows(), _sum_minutes())
+    descriptions = tables.incident_reasons(spark, data_dir).groupBy("incident_reason").agg(
+        F.min("incident_reason_description").alias("incident_reason_description")
+    )
+    total = F.sum("minutes").over(Window.partitionBy())
+    return per.join(descriptions, "incident_reason", "left").select(
+        "incident_reason",
+        "incident_reason_description",
+        "rows",
+        "minutes",
+        F.when(total != 0, F.col("minutes") / total).alias("share_of_weather_minutes"),
+    )

@@ -199,3 +199,19 @@ def storm_recovery_days(spark: SparkSession, data_dir: str, rows: DataFrame | No
         F.col("found_day").alias("recovery_day"),
         F.datediff("found_day", "end_date").alias("days_to_recover"),
     )
+
+
+def storm_station_impact(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
+    """Per storm and start station code (exact text), the rows and minutes on the storm's days.
+
+    Rows are matched to storms through the expanded storm days (a small broadcast table), so a
+    row belongs to every window covering its departure date.
+    """
+    kept = region_rows(spark, data_dir, rows).where(F.col("start_stanox").isNotNull())
+    days = bounded_broadcast(storms.window_days(tables.storm_windows(spark, data_dir)))
+    covered = kept.join(days, kept["departure_date"] == days["day"])
+    return covered.groupBy("storm_name", "start_stanox").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(_m()), F.lit(0.0)).alias("minutes"),
+        F.coalesce(F.sum(F.when(F.col("is_weather_related"), _m())), F.lit(0.0)).alias("weather_minutes"),
+    )
