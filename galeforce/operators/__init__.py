@@ -1,0 +1 @@
+"""Reusable DataFrame steps the jobs are built from."""

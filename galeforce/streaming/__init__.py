@@ -1,0 +1 @@
+"""Structured Streaming versions of the cleaning, daily-totals and call-series jobs."""
