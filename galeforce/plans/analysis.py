@@ -303,3 +303,22 @@ def weather_reason_breakdown(spark: SparkSession, data_dir: str, rows: DataFrame
         "minutes",
         F.when(total != 0, F.col("minutes") / total).alias("share_of_weather_minutes"),
     )
+
+
+def incident_duration_profile(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
+    """Per incident in the region: how long it went on delaying trains against the minutes it caused.
+
+    ``incident_start`` is the earliest readable incident start time of the incident's rows and
+    ``last_event`` the latest readable delay event time; ``hours`` is the time between them (null if
+    either is unknown).
+    """
+    kept = region_rows(spark, data_dir, rows).where(F.col("incident_number").isNotNull())
+    per = kept.groupBy("incident_number").agg(
+        F.min(parse_rail_datetime(F.col("incident_start_datetime"))).alias("incident_start"),
+        F.max(parse_rail_datetime(F.col("event_datetime"))).alias("last_event"),
+        _rows(),
+        _sum_minutes(),
+    )
+    # Times carry no zone, so their difference does not depend on the session time zone.
+    seconds = F.timestamp_diff("SECOND", F.col("incident_start"), F.col("last_event"))
+    return per.select("incident_number", "incident_start", "last_event", (seconds / 3600.0).alias("hours"), "rows", "minutes")
