@@ -132,29 +132,69 @@ def delays_by_financial_period(spark: SparkSession, data_dir: str, rows: DataFra
     )
 
 
+def _per_distinct(rows: DataFrame, keys: list[str], distinct_col: str, *partials: Column) -> DataFrame:
+    """First level of a distinct count: one row per (keys, distinct value) with partial sums.
+
+    Counting ``distinct_col`` then is a plain count at the second level. Two ordinary aggregations
+    replace the row expansion Spark plans for a distinct count mixed with other aggregates, and a
+    hot key is spread over its distinct values before it meets the second shuffle.
+    """
+    return rows.groupBy(*keys, distinct_col).agg(*partials)
+
+
 def incident_impact(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Per incident: rows, distinct trains, minutes, cancellations and the span of departures."""
-    return region_rows(spark, data_dir, rows).groupBy("incident_number").agg(
+    per_train = _per_distinct(
+        region_rows(spark, data_dir, rows),
+        ["incident_number"],
+        "trust_train_id_affected",
         _rows(),
-        F.count_distinct("trust_train_id_affected").alias("trains"),
-        _sum_minutes(),
+        F.sum(_m()).alias("minutes"),
         _count_cancelled(),
         F.min("departure_date").alias("first_departure"),
         F.max("departure_date").alias("last_departure"),
     )
+    return per_train.groupBy("incident_number").agg(
+        F.sum("rows").alias("rows"),
+        F.count("trust_train_id_affected").alias("trains"),
+        F.coalesce(F.sum("minutes"), F.lit(0.0)).alias("minutes"),
+        F.sum("cancelled_rows").alias("cancelled_rows"),
+        F.min("first_departure").alias("first_departure"),
+        F.max("last_departure").alias("last_departure"),
+    )
 
 
 def route_delay_pairs(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Minutes by planned origin and destination code pair."""
-    return region_rows(spark, data_dir, rows).groupBy("planned_origin_location_code", "planned_dest_location_code").agg(
-        _rows(), _sum_minutes(), _sum_weather(), F.count_distinct("train_service_code").alias("services")
+    pair = ["planned_origin_location_code", "planned_dest_location_code"]
+    per_service = _per_distinct(
+        region_rows(spark, data_dir, rows), pair, "train_service_code", _rows(), F.sum(_m()).alias("minutes"), _sum_weather()
+    )
+    return per_service.groupBy(*pair).agg(
+        F.sum("rows").alias("rows"),
+        F.coalesce(F.sum("minutes"), F.lit(0.0)).alias("minutes"),
+        F.coalesce(F.sum("weather_minutes"), F.lit(0.0)).alias("weather_minutes"),
+        F.count("train_service_code").alias("services"),
     )
 
 
 def service_delay_profile(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Per train service code: delayed runs, rows, minutes, weather minutes, cancellations."""
-    return region_rows(spark, data_dir, rows).groupBy("train_service_code").agg(
-        F.count_distinct("trust_train_id_affected").alias("runs"), _rows(), _sum_minutes(), _sum_weather(), _count_cancelled()
+    per_run = _per_distinct(
+        region_rows(spark, data_dir, rows),
+        ["train_service_code"],
+        "trust_train_id_affected",
+        _rows(),
+        F.sum(_m()).alias("minutes"),
+        _sum_weather(),
+        _count_cancelled(),
+    )
+    return per_run.groupBy("train_service_code").agg(
+        F.count("trust_train_id_affected").alias("runs"),
+        F.sum("rows").alias("rows"),
+        F.coalesce(F.sum("minutes"), F.lit(0.0)).alias("minutes"),
+        F.coalesce(F.sum("weather_minutes"), F.lit(0.0)).alias("weather_minutes"),
+        F.sum("cancelled_rows").alias("cancelled_rows"),
     )
 
 
@@ -166,8 +206,14 @@ def hourly_delay_profile(spark: SparkSession, data_dir: str, rows: DataFrame | N
 
 def section_delay_hotspots(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Track sections by rows, incidents, minutes and weather share."""
-    per = region_rows(spark, data_dir, rows).groupBy("section_code").agg(
-        _rows(), F.count_distinct("incident_number").alias("incidents"), _sum_minutes(), _sum_weather()
+    per_incident = _per_distinct(
+        region_rows(spark, data_dir, rows), ["section_code"], "incident_number", _rows(), F.sum(_m()).alias("minutes"), _sum_weather()
+    )
+    per = per_incident.groupBy("section_code").agg(
+        F.sum("rows").alias("rows"),
+        F.count("incident_number").alias("incidents"),
+        F.coalesce(F.sum("minutes"), F.lit(0.0)).alias("minutes"),
+        F.coalesce(F.sum("weather_minutes"), F.lit(0.0)).alias("weather_minutes"),
     )
     return per.withColumn("weather_share", F.when(F.col("minutes") != 0, F.col("weather_minutes") / F.col("minutes")))
 
