@@ -90,7 +90,12 @@ def delay_minutes_by_start_station(spark: SparkSession, data_dir: str, rows: Dat
 
 
 def _top_per_month(per_key: DataFrame, key: str, limit: int) -> DataFrame:
-    """Rank keys within each month by minutes descending, ties by key in code-point order."""
+    """Rank keys within each month by minutes descending, ties by key in code-point order.
+
+    The ``row_number() <= limit`` filter lets Spark keep only the top ``limit`` keys per month in
+    every task before the shuffle by month (a partial window group limit), so a month with millions
+    of incidents sends at most ``limit`` rows per task to the final ranking.
+    """
     w = Window.partitionBy("year", "month").orderBy(F.desc("minutes"), F.asc(key))
     return per_key.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
 

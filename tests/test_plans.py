@@ -40,3 +40,9 @@ def test_region_analyses_push_no_python_and_broadcast_reasons(spark, sf01):
     for job in (analysis.weather_share_by_month, analysis.incident_impact, analysis.top_reasons_by_month):
         text = plan_text(job(spark, sf01))
         assert "BroadcastHashJoin" in text and "EvalPython" not in text
+
+
+def test_top_k_per_month_is_limited_before_its_shuffle(spark, sf01):
+    for job in (analysis.worst_incidents_per_month, analysis.top_reasons_by_month):
+        text = plan_text(job(spark, sf01))
+        assert "WindowGroupLimit" in text and "Partial" in text
