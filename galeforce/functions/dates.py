@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from galeforce.functions.text import col_of
 
+# English three-letter month abbreviations, January first.
+MONTH_ABBREVIATIONS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
+
 # Spreadsheet day serials count days from this date (serial 44864 is 2022-10-30).
 SERIAL_EPOCH = "1899-12-30"
 
@@ -25,42 +28,46 @@ DAY_MONTH_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 DAY_SERIAL = r"^[0-9]{1,6}$"
 
 
-def _iso_date(year: Column, month: Column, day: Column) -> Column:
-    """A real calendar date from numeric parts, else null."""
-    text = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.try_to_date(text, "yyyy-MM-dd")
+def month_number(abbrev: Column) -> Column:
+    """Month 1-12 of an English three-letter month abbreviation in any case, else null."""
+    months = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS) for x in (F.lit(m), F.lit(i + 1))])
+    return F.try_element_at(months, F.upper(abbrev))
 
 
 def parse_rail_date(c: Column | str, pivot: int = 70) -> Column:
     """Parse ``dd-MON-yy``; years ``pivot``-99 mean 19xx and 00-(pivot-1) mean 20xx.
 
-    The month abbreviation is brought to the ``Jan`` form Spark's English ``MMM`` pattern reads.
-    Spark reads ``yy`` as 2000-2099, so dates whose two-digit year is at or above the pivot are
-    moved back a century. Leap years agree between the two centuries for every year in range.
+    The fixed-width parts are cut out and assembled into a date; a day that does not exist in its
+    month (``31-FEB-25``, ``00-JAN-00``) gives null. No time zone is involved.
     """
     c = col_of(c)
-    month_fixed = F.concat(F.substring(c, 1, 3), F.initcap(F.substring(c, 4, 3)), F.substring(c, 7, 3))
-    parsed = F.try_to_date(month_fixed, "dd-MMM-yy")
-    back = F.when(F.substring(c, 8, 2) >= F.lit(f"{pivot:02d}"), F.lit(-1200)).otherwise(F.lit(0))
-    return F.when(c.rlike(RAIL_DATE), F.add_months(parsed, back))
+    yy = F.substring(c, 8, 2).try_cast("int")
+    year = F.when(yy >= pivot, yy + 1900).otherwise(yy + 2000)
+    day = F.substring(c, 1, 2).try_cast("int")
+    midnight = F.try_make_timestamp_ntz(year, month_number(F.substring(c, 4, 3)), day, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(c.rlike(RAIL_DATE), midnight.cast("date"))
 
 
 def parse_rail_datetime(c: Column | str) -> Column:
     """Parse ``dd-MON-yyyy HH:MM`` (month in any case) to a timestamp without time zone, else null."""
     c = col_of(c)
-    month_fixed = F.concat(F.substring(c, 1, 3), F.initcap(F.substring(c, 4, 3)), F.substring(c, 7, 11))
-    parsed = F.try_to_timestamp(month_fixed, F.lit("dd-MMM-yyyy HH:mm")).cast("timestamp_ntz")
-    return F.when(c.rlike(RAIL_DATETIME), parsed)
+
+    def part(pos: int, length: int) -> Column:
+        return F.substring(c, pos, length).try_cast("int")
+
+    month = month_number(F.substring(c, 4, 3))
+    stamp = F.try_make_timestamp_ntz(part(8, 4), month, part(1, 2), part(13, 2), part(16, 2), F.lit(0))
+    return F.when(c.rlike(RAIL_DATETIME), stamp)
 
 
 def parse_day_month_year(c: Column | str) -> Column:
     """Parse ``d/m/yyyy`` with one- or two-digit day and month, else null."""
     c = col_of(c)
-    ok = c.rlike(DAY_MONTH_YEAR)
-    day = F.regexp_extract(c, DAY_MONTH_YEAR, 1).try_cast("int")
-    month = F.regexp_extract(c, DAY_MONTH_YEAR, 2).try_cast("int")
-    year = F.regexp_extract(c, DAY_MONTH_YEAR, 3).try_cast("int")
-    return F.when(ok, _iso_date(year, month, day))
+    parts = F.split(c, "/")
+    stamp = F.try_make_timestamp_ntz(
+        parts[2].try_cast("int"), parts[1].try_cast("int"), parts[0].try_cast("int"), F.lit(0), F.lit(0), F.lit(0)
+    )
+    return F.when(c.rlike(DAY_MONTH_YEAR), stamp.cast("date"))
 
 
 def parse_day_serial(c: Column | str) -> Column:
