@@ -108,30 +108,51 @@ def _layouts(spark: SparkSession, folder: str, glob: str) -> dict[tuple[str, ...
     return grouped
 
 
+def _read_layouts(
+    spark: SparkSession,
+    layouts: dict[tuple[str, ...], list[str]],
+    required: list[str],
+    out_names: list[str],
+    multi_line: bool,
+) -> DataFrame:
+    """One scan per header layout, each picking ``required`` by name; stacked by name."""
+    parts = []
+    for names, paths in layouts.items():
+        position = {n.strip().upper(): i for i, n in enumerate(names)}
+        schema = StructType([StructField(f"_c{i}", StringType()) for i in range(len(names))])
+        df = (
+            spark.read.options(**READ_OPTIONS)
+            .option("pathGlobFilter", "*")
+            .option("multiLine", str(multi_line).lower())
+            .option("enforceSchema", "true")
+            .schema(schema)
+            .csv(paths)
+        )
+        parts.append(df.select(*[F.col(f"_c{position[r.upper()]}").alias(o) for r, o in zip(required, out_names)]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_text_folder(spark: SparkSession, folder: str, multi_line: bool = True, glob: str = "*.csv") -> DataFrame:
     """Every ``*.csv`` directly in ``folder``, all columns as text, names in upper case.
 
-    All files must carry the same column names, in any case and in the same order. Headers are read
-    first; files whose names differ from the most common layout make the read fail, naming them.
-    Spark re-checks every file's header against the schema while scanning.
+    All files must carry the same column names, in any case and any order. Headers are read first;
+    files whose names differ from the most common set make the read fail, naming them. Columns
+    bind by name, in the order of the most common layout.
     """
     layouts = _layouts(spark, folder, glob)
-    by_names: dict[tuple[str, ...], list[str]] = {}
-    for names, paths in layouts.items():
-        by_names.setdefault(tuple(n.upper() for n in names), []).extend(paths)
-    if len(by_names) > 1:
-        common = max(by_names, key=lambda k: len(by_names[k]))
-        odd = sorted(p for k, ps in by_names.items() if k != common for p in ps)
-        raise ValueError(f"CSV files whose columns differ from {list(common)}: {odd}")
-    df = (
-        spark.read.options(**READ_OPTIONS)
-        .option("pathGlobFilter", glob)
-        .option("multiLine", str(multi_line).lower())
-        .option("enforceSchema", "false")
-        .option("inferSchema", "false")
-        .csv(folder)
-    )
-    return df.toDF(*[c.upper() for c in df.columns])
+    by_set: dict[frozenset[str], list[tuple[str, ...]]] = {}
+    for names in layouts:
+        by_set.setdefault(frozenset(n.strip().upper() for n in names), []).append(names)
+    def files(key: frozenset[str]) -> list[str]:
+        return [p for names in by_set[key] for p in layouts[names]]
+
+    common = max(by_set, key=lambda k: len(files(k)))
+    odd = sorted(p for key in by_set if key != common for p in files(key))
+    if odd:
+        raise ValueError(f"CSV files whose columns differ from {sorted(common)}: {odd}")
+    first_layout = max(by_set[common], key=lambda names: len(layouts[names]))
+    order = [n.strip().upper() for n in first_layout]
+    return _read_layouts(spark, layouts, order, order, multi_line)
 
 
 def read_by_header(
@@ -145,31 +166,17 @@ def read_by_header(
     """Read files whose headers differ in case, order and extra columns, binding ``required`` by name.
 
     Files are grouped by header layout (read from each file's first line); each layout is scanned
-    once by Spark's CSV reader with its own header, the required columns are picked by name in any
-    case, and the layouts are stacked by name. A file lacking a required column makes the read
-    fail before any data is scanned, naming the file.
+    once by Spark's CSV reader with its own column positions, the required columns are picked by
+    name in any case, and the layouts are stacked by name. A file lacking a required column makes
+    the read fail before any data is scanned, naming the file.
     """
     out_names = output_names or required
     layouts = _layouts(spark, folder, glob)
-    missing = sorted(
-        p for names, paths in layouts.items() for p in paths if not {r.upper() for r in required} <= {n.strip().upper() for n in names}
-    )
+    wanted = {r.upper() for r in required}
+    missing = sorted(p for names, paths in layouts.items() for p in paths if not wanted <= {n.strip().upper() for n in names})
     if missing:
         raise ValueError(f"CSV files lacking a required column of {required}: {missing}")
-    parts = []
-    for names, paths in layouts.items():
-        position = {n.strip().upper(): i for i, n in enumerate(names)}
-        schema = StructType([StructField(f"_c{i}", StringType()) for i in range(len(names))])
-        df = (
-            spark.read.options(**READ_OPTIONS)
-            .option("pathGlobFilter", glob)
-            .option("multiLine", str(multi_line).lower())
-            .option("enforceSchema", "true")
-            .schema(schema)
-            .csv(paths)
-        )
-        parts.append(df.select(*[F.col(f"_c{position[r.upper()]}").alias(o) for r, o in zip(required, out_names)]))
-    return reduce(DataFrame.unionByName, parts)
+    return _read_layouts(spark, layouts, required, out_names, multi_line)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

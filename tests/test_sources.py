@@ -54,9 +54,22 @@ def test_extract_folder_reads_only_csv_files_and_upper_cases_names(spark, scratc
 def test_extract_folder_fails_on_a_file_with_other_columns(spark, scratch):
     folder = os.path.join(scratch, "mixed")
     _write(folder, "a.csv", "financial_year_period,pfpi_minutes\nP,4\n")
+    _write(folder, "b.csv", "PFPI_MINUTES,FINANCIAL_YEAR_PERIOD\n5,Q\n")
     _write(folder, "odd_one.csv", "financial_year_period,minutes\nP,4\n")
-    with pytest.raises(Exception, match="odd_one.csv"):
-        read_text_folder(spark, folder).collect()
+    with pytest.raises(ValueError, match="odd_one.csv"):
+        read_text_folder(spark, folder)
+
+
+def test_extract_folder_binds_by_name_in_a_case_sensitive_session(spark, scratch):
+    folder = os.path.join(scratch, "cased")
+    _write(folder, "a.csv", "financial_year_period,pfpi_minutes\nP,4\n")
+    _write(folder, "b.csv", "PFPI_MINUTES,Financial_Year_Period\n5,Q\n")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        got = sorted(tuple(r) for r in read_text_folder(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", "false")
+    assert got == [("P", "4"), ("Q", "5")]
 
 
 def test_header_drift_binds_by_name(spark, scratch):
