@@ -46,3 +46,9 @@ def test_top_k_per_month_is_limited_before_its_shuffle(spark, sf01):
     for job in (analysis.worst_incidents_per_month, analysis.top_reasons_by_month):
         text = plan_text(job(spark, sf01))
         assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_repeated_rows_group_only_candidate_rows(spark, sf01):
+    text = plan_text(rail.repeated_delay_rows(spark, sf01))
+    assert re.search(r"BroadcastHashJoin LeftSemi", text)
+    assert "xxhash64" in text
