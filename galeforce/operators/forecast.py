@@ -46,11 +46,20 @@ def recent_median(series: DataFrame, value_col: str, horizon: int = HORIZON_DAYS
 
 
 def weekday_median(series: DataFrame, value_col: str, horizon: int = HORIZON_DAYS, weeks: int = HISTORY_WEEKS) -> DataFrame:
-    """(day, forecast) for ``horizon`` days after the series ends, by weekday medians."""
-    recent = _recent(series, weeks)
-    per_weekday = recent.groupBy(_iso_weekday(F.col("day")).alias("wd")).agg(F.median(value_col).alias("wd_level"))
-    overall = recent.agg(F.max("last_day").alias("last_day"), F.median(value_col).alias("level"))
-    future = overall.select(_future(horizon), "level").withColumn("wd", _iso_weekday(F.col("day")))
-    joined = future.join(per_weekday, "wd", "left")
+    """(day, forecast) for ``horizon`` days after the series ends, by weekday medians.
+
+    The recent window is read once: the overall median comes from a window over it, each weekday
+    row proposes the future days, and every future day takes its own weekday's median, or the
+    overall one when that weekday has no recent values.
+    """
+    recent = _recent(series, weeks).withColumn("level", F.median(value_col).over(Window.partitionBy()))
+    per_weekday = recent.groupBy(_iso_weekday(F.col("day")).alias("wd")).agg(
+        F.median(value_col).alias("wd_level"), F.first("level").alias("level"), F.max("last_day").alias("last_day")
+    )
+    proposals = per_weekday.select("wd", "wd_level", "level", _future(horizon))
+    own = _iso_weekday(F.col("day")) == F.col("wd")
+    per_day = proposals.groupBy("day").agg(
+        F.max(F.when(own, F.col("wd_level"))).alias("wd_level"), F.first("level").alias("level")
+    )
     value = F.coalesce(F.col("wd_level"), F.col("level"), F.lit(0.0)).cast("double")
-    return joined.select("day", F.greatest(value, F.lit(0.0)).alias("forecast")).orderBy("day")
+    return per_day.select("day", F.greatest(value, F.lit(0.0)).alias("forecast")).orderBy("day")

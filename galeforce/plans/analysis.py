@@ -238,13 +238,21 @@ def _monthly(rows: DataFrame, value: Column, name: str) -> DataFrame:
     return per.withColumn("_idx", F.col("year") * 12 + F.col("month") - 1)
 
 
+def _months_back(value: str, months: int) -> Column:
+    """``value`` of the month exactly ``months`` before, null if that month has no row.
+
+    A range frame of exactly one offset over the month index finds it without a self-join; the
+    monthly table is calendar-bounded, so its single ordered partition is small.
+    """
+    return F.max(value).over(Window.orderBy("_idx").rangeBetween(-months, -months))
+
+
 def month_over_month_delay_change(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Each month's minutes against the calendar month just before."""
     cur = _monthly(region_rows(spark, data_dir, rows), F.coalesce(F.sum(_m()), F.lit(0.0)), "total_minutes")
-    prev = cur.select((F.col("_idx") + 1).alias("_idx"), F.col("total_minutes").alias("prev_minutes"))
-    joined = cur.join(prev, "_idx", "left")
+    with_prev = cur.withColumn("prev_minutes", _months_back("total_minutes", 1))
     change = F.col("total_minutes") - F.col("prev_minutes")
-    return joined.select(
+    return with_prev.select(
         "year",
         "month",
         "total_minutes",
@@ -258,9 +266,8 @@ def year_over_year_weather_change(spark: SparkSession, data_dir: str, rows: Data
     """Each month's weather minutes against the same month a year earlier."""
     weather = F.coalesce(F.sum(F.when(F.col("is_weather_related"), _m())), F.lit(0.0))
     cur = _monthly(region_rows(spark, data_dir, rows), weather, "weather_minutes")
-    last = cur.select((F.col("_idx") + 12).alias("_idx"), F.col("weather_minutes").alias("last_year_minutes"))
-    joined = cur.join(last, "_idx", "left")
-    return joined.select(
+    with_last = cur.withColumn("last_year_minutes", _months_back("weather_minutes", 12))
+    return with_last.select(
         "year",
         "month",
         "weather_minutes",

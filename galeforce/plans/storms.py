@@ -36,11 +36,21 @@ def per_day(rows: DataFrame) -> DataFrame:
 
 
 def calendar_filled(daily: DataFrame, value_cols: list[str]) -> DataFrame:
-    """Every calendar day from the first to the last day of ``daily``, missing values as 0."""
-    span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    days = span.select(F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias("day"))
-    filled = days.join(daily.select("day", *value_cols), "day", "left")
-    return filled.select("day", *[F.coalesce(F.col(c), F.lit(0.0)).cast("double").alias(c) for c in value_cols])
+    """Every calendar day from the first to the last day of ``daily``, missing values as 0.
+
+    Each present day expands to itself and the missing days up to the next present day (found with
+    ``lead``), so the gaps are filled in one pass over the per-day table, which is read once.
+    """
+    following = F.lead("day").over(Window.orderBy("day"))
+    spans = daily.select("day", *value_cols, F.coalesce(F.date_sub(following, 1), F.col("day")).alias("__until"))
+    expanded = spans.select(
+        "day", *value_cols, F.explode(F.sequence(F.col("day"), F.col("__until"))).alias("__d")
+    )
+    own = F.col("__d") == F.col("day")
+    return expanded.select(
+        F.col("__d").alias("day"),
+        *[F.when(own, F.coalesce(F.col(c), F.lit(0.0))).otherwise(F.lit(0.0)).cast("double").alias(c) for c in value_cols],
+    )
 
 
 def daily_weather_series(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
@@ -148,18 +158,16 @@ def weather_episodes(
     days = weather_days(spark, data_dir, factor, rows)
     island = F.date_sub(F.col("day"), F.row_number().over(Window.orderBy("day")))
     days = days.withColumn("island", island)
-    named = days.join(storms.window_days(tables.storm_windows(spark, data_dir)), "day", "left")
-    return (
-        named.groupBy("island")
-        .agg(
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            F.count_distinct("day").cast("int").alias("days"),
-            F.collect_set("storm_name").alias("storms"),
-        )
-        .join(days.groupBy("island").agg(F.sum("weather_minutes").alias("weather_minutes")), "island")
-        .select("first_day", "last_day", "days", "weather_minutes", F.array_sort("storms").alias("storms"))
-    )
+    # One row per storm day with all its storms, so the join keeps one row per weather day.
+    marks = storms.storm_day_marks(tables.storm_windows(spark, data_dir)).withColumnRenamed("storms", "day_storms")
+    named = days.join(bounded_broadcast(marks), "day", "left")
+    return named.groupBy("island").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).cast("int").alias("days"),
+        F.sum("weather_minutes").alias("weather_minutes"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.coalesce("day_storms", F.array().cast("array<string>")))))).alias("storms"),
+    ).drop("island")
 
 
 def unlisted_storm_day_candidates(

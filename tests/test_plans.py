@@ -52,3 +52,27 @@ def test_repeated_rows_group_only_candidate_rows(spark, sf01):
     text = plan_text(rail.repeated_delay_rows(spark, sf01))
     assert re.search(r"BroadcastHashJoin LeftSemi", text)
     assert "xxhash64" in text
+
+
+# Jobs that run Spark actions while they are built (writes, model fitting, iterative rounds).
+ACTING = {
+    "reuse_or_rebuild_clean_delays", "reuse_or_rebuild_call_series", "write_and_reload_clean_delays",
+    "monthly_weather_delay_export", "station_network_components", "weather_cause_text_classifier",
+    "storm_recovery_days",
+}
+# Jobs that read the records twice on purpose: an aggregate broadcast back instead of a shuffle.
+TWO_PASS = {"latest_extract_issue", "repeated_delay_rows"}
+
+
+def test_jobs_read_each_input_table_once(spark, tables_root):
+    from galeforce.cli import available_jobs
+
+    data_dir = f"{tables_root}/sf0.001"
+    for name, job in sorted(available_jobs().items()):
+        if name in ACTING:
+            continue
+        text = plan_text(job(spark, data_dir))
+        for table in ("delay_records", "call_counts", "call_counts_legacy"):
+            reads = len(re.findall(rf"Location: InMemoryFileIndex \[[^\]]*/{table}\.parquet\]", text))
+            limit = 2 if name in TWO_PASS and table == "delay_records" else 1
+            assert reads <= limit, f"{name} reads {table} {reads} times"
