@@ -42,9 +42,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         jumped = smallest.join(parent, smallest["label"] == parent["p_node"]).select(
             "node", F.least(F.col("label"), F.col("p_label")).alias("label")
         )
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
-        labels = jumped
+        # Flag changed labels in the same pass that is checkpointed, so the convergence test only
+        # counts flags in the written round.
+        previous = labels.withColumnRenamed("label", "old")
+        flagged = jumped.join(previous, "node").withColumn("changed", F.col("label") != F.col("old")).drop("old")
+        flagged = flagged.checkpoint()
+        changed = flagged.where(F.col("changed")).count()
+        labels = flagged.drop("changed")
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
