@@ -45,7 +45,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         # Flag changed labels in the same pass that is checkpointed, so the convergence test only
         # counts flags in the written round.
         previous = labels.withColumnRenamed("label", "old")
-        flagged = jumped.join(previous, "node").withColumn("changed", F.col("label") != F.col("old")).drop("old")
+        changed_label = F.col("old").isNull() | (F.col("label") != F.col("old"))
+        flagged = jumped.join(previous, "node", "left").withColumn("changed", changed_label).drop("old")
         flagged = flagged.checkpoint()
         changed = flagged.where(F.col("changed")).count()
         labels = flagged.drop("changed")

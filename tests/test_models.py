@@ -197,3 +197,10 @@ def test_first_day_at_or_below_on_a_small_series(spark):
     )
     got = {r.probe: r.found_day for r in first_day_at_or_below(series, probes).collect()}
     assert got == {"a": start + dt.timedelta(days=1), "b": start + dt.timedelta(days=5), "c": None, "d": start}
+
+
+def test_components_include_nodes_seen_only_on_edges(spark):
+    nodes = spark.createDataFrame([("00003",)], "node string")
+    edges = spark.createDataFrame([("00002", "00001"), ("00004", "00005")], "src string, dst string")
+    got = {r.node: r.component for r in graph.connected_components(nodes, edges).collect()}
+    assert got == {"00001": "00001", "00002": "00001", "00003": "00003", "00004": "00004", "00005": "00004"}
