@@ -25,7 +25,8 @@ MAX_ROUNDS = 100
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, component) where component is the smallest node id of the node's component.
 
-    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (direction ignored).
+    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (direction ignored). Edge
+    endpoints missing from ``nodes`` are nodes too.
     """
     both = (
         edges.select("src", "dst")
@@ -34,7 +35,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         .distinct()
         .checkpoint()
     )
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    # Every node starts as its own label: the given nodes and every edge endpoint.
+    everyone = nodes.select("node").unionByName(both.select(F.col("src").alias("node"))).distinct()
+    labels = everyone.withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
         offers = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
         smallest = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
