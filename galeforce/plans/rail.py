@@ -269,23 +269,33 @@ def reissue_restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     extract, broadcast), so only rows of re-issued periods reach the record-level grouping.
     """
     records = raw(spark, data_dir)
-    extracts = records.groupBy("financial_year_period", "loaded_at").agg(F.count(F.lit(1)).alias("_rows"))
-    newest_first = Window.partitionBy("financial_year_period").orderBy(F.desc("loaded_at"))
-    issues = extracts.withColumn("_issue", F.row_number().over(newest_first)).where(F.col("_issue") <= 2)
-    issues = issues.withColumn("_issues", F.count(F.lit(1)).over(Window.partitionBy("financial_year_period")))
-    pairs = issues.where(F.col("_issues") == 2).select("financial_year_period", "loaded_at", "_issue")
+    extracts = records.select("financial_year_period", "loaded_at").distinct()
+    period = Window.partitionBy("financial_year_period")
+    issues = extracts.withColumn("_issue", F.row_number().over(period.orderBy(F.desc("loaded_at")))).where(F.col("_issue") <= 2)
+    pairs = (
+        issues.withColumns(
+            {
+                "_issues": F.count(F.lit(1)).over(period),
+                "previous_loaded_at": F.min("loaded_at").over(period),
+                "latest_loaded_at": F.max("loaded_at").over(period),
+            }
+        )
+        .where(F.col("_issues") == 2)
+        .drop("_issues")
+    )
     tagged = records.join(F.broadcast(pairs), ["financial_year_period", "loaded_at"])
     key = [c for c in cleaning.RAW_COLUMNS if c not in ("pfpi_minutes", "loaded_at")]
+    stamps = ["previous_loaded_at", "latest_loaded_at"]
     m = decimal_or_null(F.col("pfpi_minutes"))
     latest, previous = F.col("_issue") == 1, F.col("_issue") == 2
-    per_record = tagged.groupBy(*key).agg(
+    per_record = tagged.groupBy(*key, *stamps).agg(
         F.count(F.when(latest, 1)).alias("n_latest"),
         F.count(F.when(previous, 1)).alias("n_previous"),
         F.coalesce(F.sum(F.when(latest, m)), F.lit(0.0)).alias("m_latest"),
         F.coalesce(F.sum(F.when(previous, m)), F.lit(0.0)).alias("m_previous"),
     )
     same_count = F.col("n_latest") == F.col("n_previous")
-    per_period = per_record.groupBy("financial_year_period").agg(
+    return per_record.groupBy("financial_year_period", *stamps).agg(
         F.sum("n_previous").alias("rows_previous"),
         F.sum("n_latest").alias("rows_latest"),
         F.sum(F.greatest(F.col("n_previous") - F.col("n_latest"), F.lit(0))).alias("rows_dropped"),
@@ -293,18 +303,3 @@ def reissue_restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(same_count & (F.col("m_latest") != F.col("m_previous")), 1)).alias("rows_restated"),
         (F.sum("m_latest") - F.sum("m_previous")).alias("minutes_change"),
     )
-    stamps = pairs.groupBy("financial_year_period").agg(
-        F.max(F.when(F.col("_issue") == 2, F.col("loaded_at"))).alias("previous_loaded_at"),
-        F.max(F.when(F.col("_issue") == 1, F.col("loaded_at"))).alias("latest_loaded_at"),
-    )
-    return stamps.join(per_period, "financial_year_period").select(
-        "financial_year_period",
-        "previous_loaded_at",
-        "latest_loaded_at",
-        "rows_previous",
-        "rows_latest",
-        "rows_dropped",
-        "rows_added",
-        "rows_restated",
-        "minutes_change",
-    )
