@@ -138,3 +138,12 @@ def test_workbook_cells_and_lookup_sheets(spark, scratch):
     ], key=repr)
     sheets = {r.sheet for r in read_sheet_cells(spark, folder).select("sheet").distinct().collect()}
     assert sheets == {"Cover", "Stanox Codes", "Incident Reason"}
+
+
+def test_an_empty_folder_is_an_error(spark, scratch):
+    folder = os.path.join(scratch, "empty")
+    _write(folder, "notes.txt", "no csv here\n")
+    with pytest.raises(FileNotFoundError):
+        read_text_folder(spark, folder)
+    with pytest.raises(FileNotFoundError):
+        read_by_header(spark, folder, ["DATE"])
