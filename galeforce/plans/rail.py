@@ -235,25 +235,25 @@ def _format_ok(column: str, rule: str):
 def delay_field_format_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract period and column: values breaking the published format, and the smallest one.
 
-    Each period aggregates, per column, the number of violating values and the smallest of them in
-    one pass with partial aggregation; the per-period result (one row, two cells per column) is then
-    unpivoted, so the shuffle carries a handful of values per task, not the records.
+    Every record is checked once; only records with at least one violation (few) are unpivoted
+    into (column, value) cells and grouped, so the string minimum, which Spark aggregates by
+    sorting, only ever sees violating values.
     """
     records = raw(spark, data_dir)
-    aggs = []
-    for c, rule in FORMAT_CHECKS.items():
-        bad = ~is_blank(F.col(c)) & ~F.coalesce(_format_ok(c, rule), F.lit(False))
-        aggs += [F.count(F.when(bad, 1)).alias(f"n_{c}"), F.min(F.when(bad, F.col(c))).alias(f"x_{c}")]
-    per_period = records.groupBy("financial_year_period").agg(*aggs)
+    bad = {
+        c: ~is_blank(F.col(c)) & ~F.coalesce(_format_ok(c, rule), F.lit(False)) for c, rule in FORMAT_CHECKS.items()
+    }
+    any_bad = F.lit(False)
+    for flag in bad.values():
+        any_bad = any_bad | flag
     cells = F.array(
-        *[
-            F.struct(F.lit(c).alias("column"), F.col(f"n_{c}").alias("violations"), F.col(f"x_{c}").alias("example"))
-            for c in FORMAT_CHECKS
-        ]
+        *[F.when(flag, F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))) for c, flag in bad.items()]
     )
-    long = per_period.select("financial_year_period", F.explode(cells).alias("v"))
-    return long.where(F.col("v.violations") > 0).select(
-        "financial_year_period", "v.column", "v.violations", "v.example"
+    violations = records.where(any_bad).select(
+        "financial_year_period", F.explode(F.filter(cells, lambda x: x.isNotNull())).alias("v")
+    )
+    return violations.groupBy("financial_year_period", F.col("v.column").alias("column")).agg(
+        F.count(F.lit(1)).alias("violations"), F.min("v.value").alias("example")
     )
 
 
