@@ -152,3 +152,12 @@ def test_kept_call_rows_that_do_not_parse_are_quarantined(spark):
     parsed = calls.current_area_rows(rows)
     assert sorted((r.date, r.problem) for r in calls.quarantined(parsed).collect()) == [("1/3/2021", "value"), ("31/02/2022", "date")]
     assert [(r.DATE, r.VALUE) for r in calls.series(parsed).collect()] == [(D(2022, 11, 1), 7)]
+
+
+def test_a_station_listed_twice_in_all_four_roles_multiplies_a_row_by_16(spark):
+    raw = spark.createDataFrame([("1", "08-JAN-26", "84208", "84208", "84208", "84208", "5", "M", "XW", "all roles")], RAW_HEADER)
+    stations = spark.createDataFrame([("84208", "LOW EDGE"), ("84208", "Low Edge (old)")], "stanox_no string, full_name string")
+    reasons = spark.createDataFrame(REASONS, "incident_reason string, incident_reason_description string, is_weather_related boolean")
+    rows = cleaning.clean_delays(raw, stations, reasons).collect()
+    assert len(rows) == 16
+    assert len({(r.PLANNED_ORIGIN_LOCATION_NAME, r.PLANNED_DEST_LOCATION_NAME, r.DELAY_START_STATION, r.DELAY_END_STATION) for r in rows}) == 16
