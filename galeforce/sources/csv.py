@@ -115,11 +115,19 @@ def _read_layouts(
     out_names: list[str],
     multi_line: bool,
 ) -> DataFrame:
-    """One scan per header layout, each picking ``required`` by name; stacked by name."""
-    parts = []
+    """Scan the files picking ``required`` by name; stack the scans by name.
+
+    Layouts that hold the same number of columns and the wanted columns at the same positions
+    (headers that differ only in case or in other columns) share one scan.
+    """
+    scans: dict[tuple[int, tuple[int, ...]], list[str]] = {}
     for names, paths in layouts.items():
         position = {n.strip().upper(): i for i, n in enumerate(names)}
-        schema = StructType([StructField(f"_c{i}", StringType()) for i in range(len(names))])
+        shape = (len(names), tuple(position[r.upper()] for r in required))
+        scans.setdefault(shape, []).extend(paths)
+    parts = []
+    for (width, positions), paths in scans.items():
+        schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
         df = (
             spark.read.options(**READ_OPTIONS)
             .option("pathGlobFilter", "*")
@@ -128,7 +136,7 @@ def _read_layouts(
             .schema(schema)
             .csv(paths)
         )
-        parts.append(df.select(*[F.col(f"_c{position[r.upper()]}").alias(o) for r, o in zip(required, out_names)]))
+        parts.append(df.select(*[F.col(f"_c{i}").alias(o) for i, o in zip(positions, out_names)]))
     return reduce(DataFrame.unionByName, parts)
 
 
