@@ -21,32 +21,40 @@ CALL_COUNTS_LEGACY = "call_counts_legacy"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lives in a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of a data folder, read lazily."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def delay_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw delay records, every field as extract text, plus the extract's ``loaded_at``."""
     return load(spark, data_dir, DELAY_RECORDS)
 
 
 def station_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station lookup: ``stanox_no`` and ``full_name``."""
     return load(spark, data_dir, STATION_CODES)
 
 
 def incident_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reason lookup: code, description and weather flag."""
     return load(spark, data_dir, INCIDENT_REASONS)
 
 
 def storm_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named storm windows with inclusive start and end dates."""
     return load(spark, data_dir, STORM_WINDOWS)
 
 
 def call_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current call publication, one row per contract, item and day, as text."""
     return load(spark, data_dir, CALL_COUNTS)
 
 
 def call_counts_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy call publication, one row per contract and day with measures as columns."""
     return load(spark, data_dir, CALL_COUNTS_LEGACY)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
+from contextlib import redirect_stdout
 
 import pytest
 
@@ -147,3 +149,17 @@ def test_an_empty_folder_is_an_error(spark, scratch):
         read_text_folder(spark, folder)
     with pytest.raises(FileNotFoundError):
         read_by_header(spark, folder, ["DATE"])
+
+
+def test_layouts_with_the_same_positions_share_a_scan(spark, scratch):
+    folder = os.path.join(scratch, "shapes")
+    _write(folder, "a.csv", "date,value\n1/3/2021,1\n")
+    _write(folder, "b.csv", "DATE,VALUE\n2/3/2021,2\n")
+    _write(folder, "c.csv", "Value,Date\n3,3/3/2021\n")
+    df = read_by_header(spark, folder, ["DATE", "VALUE"])
+    assert sorted(tuple(r) for r in df.collect()) == [("1/3/2021", "1"), ("2/3/2021", "2"), ("3/3/2021", "3")]
+    assert len(df.inputFiles()) == 3
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        df.explain()
+    assert buf.getvalue().count("FileScan csv") == 2
