@@ -51,3 +51,18 @@ def test_storm_marks_overlaps_and_backwards_windows(spark):
 def test_century_pivot_is_a_parameter(spark):
     df = spark.createDataFrame([("01-JAN-49",), ("01-JAN-50",)], "v string")
     assert [r[0] for r in df.select(parse_rail_date("v", pivot=50)).collect()] == [D(2049, 1, 1), D(1950, 1, 1)]
+
+
+def test_search_over_an_empty_series_finds_nothing(spark):
+    from galeforce.operators.series import first_day_at_or_below
+
+    series = spark.createDataFrame([], "day date, value double")
+    probes = spark.createDataFrame([("a", D(2026, 1, 1), 1.0)], "probe string, after_day date, threshold double")
+    assert [(r.probe, r.found_day) for r in first_day_at_or_below(series, probes).collect()] == [("a", None)]
+
+
+def test_serial_zero_is_the_serial_epoch(spark):
+    from galeforce.functions import parse_call_date
+
+    df = spark.createDataFrame([("0",), ("1",), ("0044864",)], "v string")
+    assert [r[0] for r in df.select(parse_call_date("v")).collect()] == [D(1899, 12, 30), D(1899, 12, 31), None]
