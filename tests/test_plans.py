@@ -76,3 +76,22 @@ def test_jobs_read_each_input_table_once(spark, tables_root):
             reads = len(re.findall(rf"Location: InMemoryFileIndex \[[^\]]*/{table}\.parquet\]", text))
             limit = 2 if name in TWO_PASS and table == "delay_records" else 1
             assert reads <= limit, f"{name} reads {table} {reads} times"
+
+
+def test_large_cluster_settings_apply_and_leave_results_unchanged(spark, tables_root):
+    from galeforce.session import LARGE_CLUSTER_CONF
+    from tests.helpers import rows_of
+
+    data_dir = f"{tables_root}/sf0.001"
+    expected = rows_of(reports.monthly_delay_grid(spark, data_dir).collect())
+    before = {key: spark.conf.get(key, None) for key in LARGE_CLUSTER_CONF}
+    try:
+        for key, value in LARGE_CLUSTER_CONF.items():
+            spark.conf.set(key, value)
+        assert rows_of(reports.monthly_delay_grid(spark, data_dir).collect()) == expected
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
