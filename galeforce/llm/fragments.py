@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
 
 WHITE_SPACE = " \t\n\r"
+UNCOMMON_SPACE = "\u0085\u00a0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 # Pieces kept per Python worker, and the longest piece worth keeping: together they bound the memory.
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 1_500_000
 CACHED_LENGTH = 64
 
 
@@ -40,35 +42,75 @@ def inner_pairs(tokenizer: Tokenizer) -> np.ndarray:
     return pairs
 
 
-def piece_pattern(pairs: np.ndarray) -> re.Pattern[str]:
-    """Pieces of a text that begin at certain cuts: white space up to the next white space."""
+def cuts(tokenizer: Tokenizer) -> tuple[str, str]:
+    """The white space before which a text may be cut, and the characters after which it may not.
+
+    A vocabulary can hold a few tokens such as one of no-break and plain spaces by turns.
+    """
+    pairs = inner_pairs(tokenizer)
     spaces = [ord(c) for c in WHITE_SPACE]
     others = np.setdiff1d(np.arange(256), spaces)
-    cuts = "".join(re.escape(chr(s)) for s in spaces if not pairs[others, s].any())
-    return re.compile(f"[{cuts}]*[^{cuts}]+|[{cuts}]+") if cuts else re.compile(r"[\s\S]+")
+    # A byte beyond ASCII ends many characters; only white space among them stands next to a space.
+    last = {byte: {c for c in UNCOMMON_SPACE if c.encode()[-1] == byte} for byte in others.tolist()}
+    joined = {s: [b for b in others.tolist() if pairs[b, s]] for s in spaces}
+    certain = [s for s in spaces if all(last[b] for b in joined[s])]
+    return "".join(map(chr, certain)), "".join(sorted({c for s in certain for b in joined[s] for c in last[b]}))
 
 
-class PieceEncoder(dict):
-    """Maps a piece of text to its ids, as little-endian 32-bit integers; learns pieces as they come."""
+class Learned(dict):
+    """Ids by piece of text, as 32-bit integers; ``before`` is what the keys leave out in front."""
 
-    def __init__(self, tokenizer_json: str) -> None:
+    def __init__(self, tokenizer: Tokenizer, before: str = "") -> None:
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.pieces = piece_pattern(inner_pairs(self.tokenizer)).findall
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<i4").tobytes()
-        if len(piece) <= CACHED_LENGTH:
+        self.tokenizer, self.before = tokenizer, before
+
+    def __missing__(self, key: str) -> bytes:
+        piece = key if key.startswith("\n") else self.before + key
+        ids = array("i", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        if len(key) <= CACHED_LENGTH:
             if len(self) >= CACHED_PIECES:
                 self.clear()
-            self[piece] = ids
+            self[key] = ids
         return ids
 
+
+class PieceEncoder:
+    """Encodes whole texts by their pieces."""
+
+    def __init__(self, tokenizer_json: str) -> None:
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.words, self.any = Learned(tokenizer, " "), Learned(tokenizer)
+        spaces, self.sticky = cuts(tokenizer)
+        self.plain = {" ", "\n"} <= set(spaces)
+        self.runs = ("  ", "\n ", "\t", "\r", *self.sticky)
+        spaces = re.escape(spaces)
+        self.split = re.compile(f"[{spaces}]*[^{spaces}]+|[{spaces}]+" if spaces else r"[\s\S]+").findall
+
+    def pieces(self, text: str) -> list[str]:
+        """The text cut before white space, except after a character that may be joined to it."""
+        found = self.split(text)
+        if not any(c in text for c in self.sticky):
+            return found
+        glued = [found[0]]
+        for piece in found[1:]:
+            if glued[-1][-1] in self.sticky:
+                glued[-1] += piece
+            else:
+                glued.append(piece)
+        return glued
+
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text; a missing text counts as empty."""
-        return b"".join(map(self.__getitem__, self.pieces(text))) if text else b""
+        if not text:
+            return b""
+        # Most texts have single spaces and line ends only; splitting those is several times faster.
+        spaced = text.replace("\n", " \n")
+        if not self.plain or spaced[0] == " " or spaced[-1] == " " or any(x in spaced for x in self.runs):
+            return b"".join(map(self.any.__getitem__, self.pieces(text)))
+        first, *words = spaced.split(" ")
+        return self.any[first] + b"".join(map(self.words.__getitem__, words))
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}
