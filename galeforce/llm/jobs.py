@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galeforce.llm import bpe, decontaminate, secrets, tokenstore
+from galeforce.llm import bpe, decontaminate, neardup, secrets, tokenstore
 from galeforce.session import work_path
 
 
@@ -75,3 +75,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         decontaminate.contaminated().alias("contaminated"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are near copies of each other, and the one of each group to keep."""
+    found = neardup.near_duplicates(table(spark, data_dir, "documents"), size=2, percent=80)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
