@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galeforce.llm import bpe, decontaminate, neardup, secrets, tokenstore
+from galeforce.llm import bpe, decontaminate, langid, licenses, linededup, neardup, secrets, tokenstore, topk, toxicity
 from galeforce.session import work_path
 
 
@@ -81,3 +81,41 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near copies of each other, and the one of each group to keep."""
     found = neardup.near_duplicates(table(spark, data_dir, "documents"), size=2, percent=80)
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings most similar to every fiftieth one, by inner product of whole numbers."""
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    vectors = table(spark, data_dir, "embeddings").where(sound).select("vec_id", whole.alias("vector"))
+    return topk.top_products(vectors, "vec_id % 50 = 0", 5).withColumn("score", F.col("score").cast("long"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    found = langid.identify(docs, langid.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+# Quality comes first: what it says about a text helps to judge the tone.
+TOXICITY_CHAIN = ["quality", "toxic"]
+TOXIC = 0.4
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled documents."""
+    docs = table(spark, data_dir, "documents")
+    chain = toxicity.fit(docs, table(spark, data_dir, "labels"), TOXICITY_CHAIN)
+    return toxicity.score(docs, chain, TOXICITY_CHAIN).withColumn("toxic", F.col("p_toxic") >= TOXIC)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents, to sort out texts whose terms forbid their use."""
+    return licenses.find_licenses(table(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the lines that an earlier document, or an earlier line, already has."""
+    return linededup.drop_repeated_lines(table(spark, data_dir, "documents"))

@@ -28,9 +28,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """One hash per word, in order: ASCII letters lowered, words parted by ASCII white space."""
-    words = text.encode("utf-8", "surrogatepass").lower().split()
+def word_hashes(text: str, signs: bytes | None = None) -> np.ndarray:
+    """One hash per word, in order: ASCII letters lowered, words parted by ASCII white space.
+
+    ``signs`` maps each byte to another first, e.g. punctuation to spaces.
+    """
+    words = text.encode("utf-8", "surrogatepass").translate(signs).lower().split()
     return np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
 
 
