@@ -42,35 +42,50 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 
 def neighbourhood(lines: DataFrame) -> DataFrame:
-    """key, at and missing (0 or 1 words) for every variant of each line (first, words)."""
+    """first, at, missing (0 or 1 words) and key for every variant of each line.
+
+    ``lines`` has first, words, and same_start and same_end: whether another line shares that half, so
+    that they can differ in the other one.
+    """
     # An end mark gives the place behind the last word, where a longer line may go on.
     marked = F.concat("words", F.array(F.lit("\n")))
-    words = lines.select("first", F.size(marked).alias("n"), F.posexplode(marked).alias("at", "word"))
+    middle = F.floor((F.size("words") - 1) / 2)
+    words = lines.select(
+        "first",
+        F.size(marked).alias("n"),
+        F.when(F.col("same_end"), 0).otherwise(middle).alias("low"),
+        F.when(F.col("same_start"), F.size("words")).otherwise(middle + 1).alias("high"),
+        F.posexplode(marked).alias("at", "word"),
+    )
     from_start = F.xxhash64("word", "at", F.lit("start"))
     from_end = F.xxhash64("word", F.col("n") - F.col("at"), F.lit("end"))
     order = Window.partitionBy("first").orderBy("at")
     before = F.coalesce(F.bit_xor(from_start).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     after = F.coalesce(F.bit_xor(from_end).over(order.rowsBetween(1, Window.unboundedFollowing)), F.lit(0))
-    sums = words.select("first", "n", "at", before.alias("before"), after.alias("after"), from_end.alias("own"))
+    sums = words.select("first", "n", "low", "high", "at", before.alias("before"), after.alias("after"), from_end.alias("own"))
     without = F.struct(F.lit(1).alias("missing"), F.xxhash64("before", "after", "at", F.col("n") - 1).alias("key"))
     whole = F.xxhash64("before", F.col("after").bitwiseXOR(F.col("own")), "at", "n")
     parted = F.struct(F.lit(0).alias("missing"), whole.alias("key"))
-    variants = sums.select("first", "n", "at", F.explode(F.array(without, parted)).alias("v"))
+    variants = sums.where("at between low and high").select("first", "n", "at", F.explode(F.array(without, parted)).alias("v"))
     return variants.where("at < n - 1 or v.missing = 0").select("first", "at", "v.*")
 
 
 def near_copies(classes: DataFrame, docs: DataFrame) -> DataFrame:
     """``first`` of every class within one word of a class whose first line is earlier."""
-    halves = classes.select("first", F.explode(F.array("k0", "k1", "k2", "k3")).alias("half"))
-    shared = halves.groupBy("half").agg(F.min("first").alias("low"), F.max("first").alias("high"))
-    shared = shared.where("low < high").select("half")
-    active = halves.join(shared, "half").select("first").distinct().select("first", "first.*")
+    # Where the half of another class is shared, the differing word lies in the other half.
+    keys = F.array(*(F.struct(F.lit(i % 2 == 0).alias("start"), F.col(f"k{i}").alias("half")) for i in range(4)))
+    halves = classes.select("h0", F.explode(keys).alias("k")).select("h0", "k.*")
+    shared = halves.groupBy("half").agg(F.min("h0").alias("low"), F.max("h0").alias("high"))
+    shared = halves.join(shared.where("low < high").select("half"), "half")
+    shared = shared.groupBy("h0").agg(F.max("start").alias("same_start"), F.max(~F.col("start")).alias("same_end"))
+    active = classes.select("h0", "first").join(shared, "h0").select("first", "first.*", "same_start", "same_end")
 
     owners = active.select("doc_id").distinct()
     texts = lines_of(docs.join(owners, docs["doc_id"].eqNullSafe(owners["doc_id"]), "left_semi"))
     same = [texts[c].eqNullSafe(active[c]) for c in LINE]
     found = texts.join(active, same[0] & same[1] & same[2])
-    found = found.select("first", F.split("line", " ").alias("words")).dropDuplicates(["first"])
+    found = found.select("first", F.split("line", " ").alias("words"), "same_start", "same_end")
+    found = found.dropDuplicates(["first"])
     path = work_path(docs.sparkSession, "line_dedup", uuid.uuid4().hex)
     found.write.parquet(path)
     found = docs.sparkSession.read.parquet(path)
