@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Training sees this many labelled documents at most, and keeps this many features of each category.
-SAMPLE_DOCUMENTS = 10_000
+SAMPLE_DOCUMENTS = 4_000
 FEATURES = 256
 LEAST_DOCUMENTS = 5  # that hold a feature, for it to be kept
 FOLDS = 3
 PENALTY = 0.1
-ITERATIONS = 300
+ITERATIONS = 200
 
 BEGINNINGS = (4, 5, 6, 7)  # letters
 KNOWN_WORDS = 500_000
@@ -43,19 +43,20 @@ def word_features(word: str) -> list[str]:
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Weights and, last, the intercept: penalised logistic regression by accelerated gradient descent."""
-    inputs = np.hstack([features, np.ones((len(features), 1), np.float32)])
-    weights = moved = np.zeros(inputs.shape[1])
-    penalty = np.append(np.full(features.shape[1], PENALTY), 0.0)
-    vector = np.ones(inputs.shape[1])
+    inputs = np.hstack([features, np.ones((len(features), 1))]).astype(np.float32)
+    labels = labels.astype(np.float32)
+    weights = moved = np.zeros(inputs.shape[1], np.float32)
+    penalty = np.append(np.full(features.shape[1], PENALTY), 0.0).astype(np.float32)
+    vector = np.ones(inputs.shape[1], np.float32)
     for _ in range(20):  # the largest eigenvalue bounds the curvature
         vector = inputs.T @ (inputs @ vector)
         size = np.linalg.norm(vector)
         vector /= size
-    rate = 1 / (0.25 * size * 1.1 + PENALTY)
+    rate = np.float32(1 / (0.25 * size * 1.1 + PENALTY))
     for step in range(ITERATIONS):
         slope = inputs.T @ (1 / (1 + np.exp(-(inputs @ moved))) - labels) + penalty * moved
         ahead = moved - rate * slope
-        moved = ahead + step / (step + 3) * (ahead - weights)
+        moved = ahead + np.float32(step / (step + 3)) * (ahead - weights)
         weights = ahead
     return weights
 
