@@ -14,7 +14,7 @@ from galeforce.functions.text import col_of
 
 PERIOD_DAYS = 28
 PERIODS_PER_YEAR = 13
-PERIOD_LABEL = r"^([0-9]{4})/([0-9]{2})_P([0-9]{2})$"
+PERIOD_LABEL = r"^([0-9]{4})/([0-9]{2})_P([0-9]{2})\z"
 
 
 def financial_year_start(d: Column | str) -> Column:

@@ -22,10 +22,10 @@ MONTH_ABBREVIATIONS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "
 # Spreadsheet day serials count days from this date (serial 44864 is 2022-10-30).
 SERIAL_EPOCH = "1899-12-30"
 
-RAIL_DATE = r"^([0-9]{2})-([A-Za-z]{3})-([0-9]{2})$"
-RAIL_DATETIME = r"^([0-9]{2})-([A-Za-z]{3})-([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
-DAY_MONTH_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-DAY_SERIAL = r"^[0-9]{1,6}$"
+RAIL_DATE = r"^([0-9]{2})-([A-Za-z]{3})-([0-9]{2})\z"
+RAIL_DATETIME = r"^([0-9]{2})-([A-Za-z]{3})-([0-9]{4}) ([0-9]{2}):([0-9]{2})\z"
+DAY_MONTH_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+DAY_SERIAL = r"^[0-9]{1,6}\z"
 
 
 def month_number(abbrev: Column) -> Column:

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ALL_DIGITS = r"^[0-9]+$"
-PLAIN_DECIMAL = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-BLANK = r"^\s*$"
+ALL_DIGITS = r"^[0-9]+\z"
+PLAIN_DECIMAL = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+BLANK = r"^\s*\z"
 
 
 def col_of(c: Column | str) -> Column:

@@ -54,8 +54,8 @@ def legacy_area_rows(legacy: DataFrame, contract: str = LEGACY_CONTRACT, measure
     measure = measure.lower()
     kept = legacy.where(F.col("contract_name") == contract)
     d, v, p = _parsed(F.col("date"), F.col(measure), parse_day_month_year)
-    # A null legacy date is not a parse failure of a non-null date; it has no place in the series.
-    p = F.when(F.col("date").isNull(), F.lit("date")).otherwise(p)
+    # A missing date is no malformed one: such rows stay, without a date.
+    p = F.when(F.col("date").isNotNull() | (p == "value"), p).when(F.col(measure).isNotNull() & v.isNull(), F.lit("value"))
     return kept.withColumns({"_date": d, "_value": v, "problem": p})
 
 

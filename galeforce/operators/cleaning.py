@@ -86,9 +86,9 @@ def lower_columns(df: DataFrame) -> DataFrame:
 
 
 # A station code field that is blank, or digits with optional surrounding spaces.
-CODE_OR_BLANK = r"^(\s*| *[0-9]+ *)$"
+CODE_OR_BLANK = r"^(\s*| *[0-9]+ *)\z"
 # A minutes field that is blank or a plain decimal number.
-MINUTES_OR_BLANK = r"^(\s*|[0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+MINUTES_OR_BLANK = r"^(\s*|[0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def within(x: Column, lo: int, hi: int) -> Column:

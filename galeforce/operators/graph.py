@@ -19,10 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
 
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node id of the node's component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (direction ignored). Edge
@@ -38,7 +36,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     # Every node starts as its own label: the given nodes and every edge endpoint.
     everyone = nodes.select("node").unionByName(both.select(F.col("src").alias("node"))).distinct()
     labels = everyone.withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
         smallest = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
         parent = smallest.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
@@ -55,4 +53,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         labels = flagged.drop("changed")
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -24,7 +24,7 @@ SMOOTHING = 0.01
 
 
 def weather_text_pipeline(text_col: str = "text", label_col: str = "label") -> Pipeline:
-    tokenizer = RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern="[a-z]+", gaps=False, minTokenLength=2)
+    tokenizer = RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern=r"\p{L}+", gaps=False)
     tf = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=NUM_FEATURES)
     nb = NaiveBayes(
         featuresCol="_features",

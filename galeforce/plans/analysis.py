@@ -313,8 +313,14 @@ def approx_top_delay_start_stations(spark: SparkSession, data_dir: str, k: int =
 
 
 def sampled_delay_audit(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
-    """A reproducible Bernoulli sample of the region's raw delay rows."""
-    return cleaning.region_filter(tables.delay_records(spark, data_dir)).sample(False, fraction, seed)
+    """A Bernoulli sample of the region's raw delay rows that depends on the seed and the input only.
+
+    Each row's draw is a hash of the seed and the row's place in its file, so neither partitioning nor
+    the order of tasks changes the sample.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1_000_000))
+    drawn = tables.delay_records(spark, data_dir).where(draw < int(fraction * 1_000_000))
+    return cleaning.region_filter(drawn)
 
 
 def station_weather_exposure(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:

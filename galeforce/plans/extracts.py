@@ -5,10 +5,10 @@ The table is Parquet partitioned by ``FINANCIAL_YEAR_PERIOD``. Applying a set of
 1. Per period, the newest landed issue (greatest ``loaded_at``) is found, and compared with the
    issue already applied to that period, read from a small log table (one row per period).
 2. Only periods whose landed issue is newer are rebuilt: their rows are cleaned as the batch job
-   cleans them and written with dynamic partition overwrite, which replaces exactly those period
-   partitions and leaves every other period untouched. Quarantined rows go to a quarantine table
-   partitioned the same way.
-3. The log is updated for those periods last.
+   cleans them and written to a partition of their own issue, beside those of earlier issues.
+   Quarantined rows go to a quarantine table partitioned the same way.
+3. Last, the new issues are appended to the log. Readers take each period's newest logged issue, so
+   they see the old issue whole until then and the new one whole from then on.
 
 Applying the same extract twice, or an older issue after a newer one, changes nothing. A run that
 stops anywhere can simply be repeated: periods whose log entry was not written are rebuilt again
@@ -27,8 +27,8 @@ from galeforce.operators import cleaning
 from galeforce.sources.csv import path_exists
 
 PERIOD = "FINANCIAL_YEAR_PERIOD"
-MAX_BROADCAST_PERIODS = 1_000_000
 LOADED = "LOADED_AT"
+ISSUE = "ISSUE"  # LOADED_AT in microseconds, the name of an issue's partition
 
 
 def _log_path(table_dir: str) -> str:
@@ -46,9 +46,9 @@ def _quarantine_path(table_dir: str) -> str:
 def applied_issues(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """(FINANCIAL_YEAR_PERIOD, LOADED_AT) of the issue applied to each period so far."""
     path = _log_path(table_dir)
-    if not path_exists(spark, os.path.join(path, "_SUCCESS")) and not path_exists(spark, path):
+    if not path_exists(spark, os.path.join(path, "_SUCCESS")):
         return None
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).groupBy(PERIOD).agg(F.max(LOADED).alias(LOADED))
 
 
 def apply_extracts(spark: SparkSession, table_dir: str, landed: DataFrame, stations: DataFrame, reasons: DataFrame) -> int:
@@ -66,32 +66,37 @@ def apply_extracts(spark: SparkSession, table_dir: str, landed: DataFrame, stati
     if periods == 0:
         newest.unpersist()
         return 0
-    # ``periods`` was just counted, so the broadcast below is of a table of known size.
-    target = F.broadcast(newest) if periods <= MAX_BROADCAST_PERIODS else newest
     chosen = raw.join(
-        target,
+        newest,
         (raw["financial_year_period"] == newest[PERIOD]) & (raw["loaded_at"] == newest[LOADED]),
         "left_semi",
     )
     clean = cleaning.clean_delays(chosen, stations, reasons, keep_extract=True)
-    writer = clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD)
-    writer.parquet(_data_path(table_dir))
+    _write_issues(clean.withColumn(ISSUE, F.unix_micros(LOADED)), _data_path(table_dir))
     quarantined = cleaning.quarantine(chosen).withColumn(PERIOD, F.col("financial_year_period"))
-    quarantined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD).parquet(
-        _quarantine_path(table_dir)
-    )
-    log = newest.select(LOADED, PERIOD)
-    log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD).parquet(_log_path(table_dir))
+    _write_issues(quarantined.withColumn(ISSUE, F.unix_micros("loaded_at")), _quarantine_path(table_dir))
+    newest.select(PERIOD, LOADED).write.mode("append").parquet(_log_path(table_dir))
     newest.unpersist()
     return periods
 
 
+def _write_issues(rows: DataFrame, path: str) -> None:
+    """Replace what a stopped run left of the same issues; other issues stay."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(PERIOD, ISSUE).parquet(path)
+
+
+def _current(spark: SparkSession, table_dir: str, path: str) -> DataFrame:
+    """Rows of each period's newest logged issue."""
+    log = spark.read.parquet(_log_path(table_dir)).groupBy(PERIOD).agg(F.unix_micros(F.max(LOADED)).alias(ISSUE))
+    return spark.read.parquet(path).join(log, [PERIOD, ISSUE], "left_semi")
+
+
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current cleaned table, each row with the period and issue it came from."""
-    rows = spark.read.parquet(_data_path(table_dir))
-    log = spark.read.parquet(_log_path(table_dir)).withColumnRenamed(LOADED, "_current")
-    # Only rows of each period's applied issue; a period whose rebuild stopped before its log entry
-    # was written is rebuilt on the next run.
-    # The log holds one row per four-weekly period label (13 a year).
-    current = rows.join(F.broadcast(log), (rows[PERIOD] == log[PERIOD]) & (rows[LOADED] == log["_current"]), "left_semi")
-    return current.select(PERIOD, LOADED, *cleaning.CLEAN_COLUMNS)
+    return _current(spark, table_dir, _data_path(table_dir)).select(PERIOD, LOADED, *cleaning.CLEAN_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The malformed rows of the issues that the table holds now, with the failed check."""
+    return _current(spark, table_dir, _quarantine_path(table_dir)).drop(PERIOD, ISSUE)

@@ -207,19 +207,19 @@ def late_delay_rows_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Published formats of the raw extract columns, checked untrimmed.
-FIVE_DIGITS = r"^[0-9]{5}$"
+FIVE_DIGITS = r"^[0-9]{5}\z"
 FORMAT_CHECKS = {
     "origin_departure_date": "rail_date",
     "planned_origin_location_code": FIVE_DIGITS,
     "planned_dest_location_code": FIVE_DIGITS,
     "start_stanox": FIVE_DIGITS,
     "end_stanox": FIVE_DIGITS,
-    "event_type": r"^[A-Z]$",
-    "incident_reason": r"^[A-Z]{2}$",
+    "event_type": r"^[A-Z]\z",
+    "incident_reason": r"^[A-Z]{2}\z",
     "incident_start_datetime": "rail_datetime",
     "event_datetime": "rail_datetime",
-    "pfpi_minutes": r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$",
-    "section_code": r"^[0-9]{5}(:[0-9]{5})?$",
+    "pfpi_minutes": r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)\z",
+    "section_code": r"^[0-9]{5}(:[0-9]{5})?\z",
 }
 
 

@@ -16,7 +16,7 @@ from galeforce.operators import grids
 from galeforce.operators.storms import mark_storm_days
 from galeforce.plans.rail import clean_rail_delays
 from galeforce.session import job_output_folder
-from galeforce.sources.csv import write_csv
+from galeforce.sources.csv import read_typed_csv, write_csv
 
 
 def _clean(spark: SparkSession, data_dir: str, clean: DataFrame | None) -> DataFrame:
@@ -53,7 +53,7 @@ def monthly_weather_delay_export(
     weather = monthly_delay_grid(spark, data_dir, clean=clean).where(F.col("IS_WEATHER_RELATED"))
     path = output_dir or job_output_folder(spark, "monthly_weather_delay_export", data_dir)
     write_csv(weather, path, single_file=True)
-    return weather
+    return read_typed_csv(spark, path, weather.schema)
 
 
 def monthly_delay_report(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> DataFrame:

@@ -86,7 +86,7 @@ def storm_impact_summary(spark: SparkSession, data_dir: str, rows: DataFrame | N
         F.sum("weather_minutes").alias("weather_minutes"),
         F.sum("cancelled_rows").alias("cancelled_rows"),
     )
-    out = windows.join(bounded_broadcast(per_storm), "storm_name", "left")
+    out = windows.join(per_storm, "storm_name", "left")
     days = F.greatest(F.datediff("end_date", "start_date") + 1, F.lit(0)).cast("int")
     return out.select(
         "storm_name",

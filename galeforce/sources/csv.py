@@ -70,29 +70,45 @@ def _first_record(chunk: bytes) -> list[str]:
     return []
 
 
-def _open_first_bytes(path: str, size: int) -> bytes:
-    """The first ``size`` bytes of a file on any file system pyarrow can reach."""
+def _read_first_record(stream, size: int) -> list[str]:
+    """The first record of an open file, read in steps of ``size`` bytes until it is complete."""
+    text = b""
+    while more := stream.read(size):
+        text += more
+        # Outside quotes, the record ends at the first line end.
+        ends = (m.start() for m in re.finditer(rb"[\r\n]", text))
+        if any(text.count(b'"', 0, end) % 2 == 0 and text[:end].strip() for end in ends):
+            break
+    return _first_record(text)
+
+
+def _header(path: str, size: int) -> list[str]:
+    """The first record of a file on any file system pyarrow can reach."""
     if path.startswith("file:"):
-        local = re.sub(r"^file:(//)?", "", path)
-        with open(local, "rb") as fh:
-            return fh.read(size)
+        with open(re.sub(r"^file:(//)?", "", path), "rb") as stream:
+            return _read_first_record(stream, size)
     filesystem, inner = pafs.FileSystem.from_uri(path)
-    with filesystem.open_input_stream(inner) as fh:
-        return fh.read(size)
+    with filesystem.open_input_stream(inner) as stream:
+        return _read_first_record(stream, size)
+
+
+def _literal(path: str) -> str:
+    """A path that Spark takes as it is, although it reads paths as patterns."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
 
 
 def file_headers(spark: SparkSession, folder: str, glob: str = "*.csv", probe_bytes: int = 65536) -> DataFrame:
     """(path, names) for every matching file directly in ``folder``: the header record of each file.
 
     Files are listed by the ``binaryFile`` source with its content column pruned, so listing
-    reads no data; each task then reads only the first bytes of its files. The result is one
+    reads no data; each task then reads only the first record of its files. The result is one
     small row per file.
     """
     listing = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path")
 
     def heads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            names = [_first_record(_open_first_bytes(p, probe_bytes)) for p in batch["path"]]
+            names = [_header(p, probe_bytes) for p in batch["path"]]
             yield pd.DataFrame({"path": batch["path"], "names": names})
 
     return listing.mapInPandas(heads, "path string, names array<string>")
@@ -127,15 +143,20 @@ def _read_layouts(
         scans.setdefault(shape, []).extend(paths)
     parts = []
     for (width, positions), paths in scans.items():
-        schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
+        # Filled for rows that have more or fewer values than the header, which could not be bound.
+        broken = StructField("_broken", StringType())
+        schema = StructType([*(StructField(f"_c{i}", StringType()) for i in range(width)), broken])
         df = (
             spark.read.options(**READ_OPTIONS)
             .option("pathGlobFilter", "*")
             .option("multiLine", str(multi_line).lower())
             .option("enforceSchema", "true")
+            .option("columnNameOfCorruptRecord", "_broken")
             .schema(schema)
-            .csv(paths)
+            .csv([_literal(path) for path in paths])
         )
+        message = F.concat(F.lit("a row has more or fewer values than the header in "), F.col("_metadata.file_path"))
+        df = df.where(F.when(F.col("_broken").isNull(), True).otherwise(F.raise_error(message).cast("boolean")))
         parts.append(df.select(*[F.col(f"_c{i}").alias(o) for i, o in zip(positions, out_names)]))
     return reduce(DataFrame.unionByName, parts)
 
@@ -222,6 +243,13 @@ def is_finished_output(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def finished_outputs(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` that a completed write committed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().getParent().toString() for status in found or []]
+
+
 def reuse_or_rebuild(
     spark: SparkSession,
     path: str,

@@ -38,7 +38,7 @@ PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 CELL_SCHEMA = "path string, sheet string, row long, col long, text string, flag boolean"
 
-_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+_REF = re.compile(r"^([A-Z]+)([0-9]+)\Z")
 
 
 def _q(tag: str, ns: str = MAIN_NS) -> str:

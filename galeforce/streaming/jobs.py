@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from galeforce.operators import calls, cleaning, grids
+from galeforce.sources.csv import finished_outputs
 
 
 def _landing(spark: SparkSession, landing_dir: str, schema: StructType, max_files: int) -> DataFrame:
@@ -102,10 +103,11 @@ def daily_totals_stream(
 
 
 def read_latest_totals(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The complete totals written by the newest micro-batch."""
-    everything = spark.read.parquet(output_dir)
-    newest = everything.agg(F.max("batch").alias("batch"))
-    return everything.join(newest, "batch", "left_semi").drop("batch")
+    """The complete totals written by the newest micro-batch whose write was committed."""
+    finished = finished_outputs(spark, f"{output_dir}/batch=*")
+    if not finished:
+        raise FileNotFoundError(f"no finished batch in {output_dir}")
+    return spark.read.parquet(max(finished, key=lambda path: int(path.rpartition("=")[2])))
 
 
 def call_series_stream(

@@ -49,7 +49,7 @@ def test_assessment_from_files(spark, scratch):
     _write(f"{scratch}/calls", "b.csv", "VALUE,DAY,CONTRACT_NAME,ITEM_NUMBER,DATE\n410,Wed,Pendale 111AF1,A01,31/03/2021\n")
     _write(f"{scratch}/legacy", "l.csv", "date,contract_name,measure_5_3,measure_5_7\n30/03/2021,Pendale 111AF1,390,1\n")
     windows = spark.createDataFrame(
-        [("Storm Goretti", D(2026, 1, 8), D(2026, 1, 9)), ("Storm Bert", D(2024, 11, 22), D(2024, 11, 25))],
+        [("Storm Alder", D(2026, 1, 8), D(2026, 1, 9)), ("Storm Dogwood", D(2024, 11, 12), D(2024, 11, 14))],
         "storm_name string, start_date date, end_date date",
     )
     inputs = AssessmentInputs(f"{scratch}/rail", f"{scratch}/books", f"{scratch}/calls", f"{scratch}/legacy", windows)
@@ -61,7 +61,7 @@ def test_assessment_from_files(spark, scratch):
     assert len(grid) == 9
     assert [r.TOTAL_DELAY_MINUTES for r in out["monthly_weather_export"].collect()] == [0.0, 30.0, 30.5]
     january = [(r.day, r.total_minutes, r.storms) for r in out["storm_month_2026_01"].collect()]
-    assert january == [(8, 14.5, ["Storm Goretti"]), (9, 20.0, ["Storm Goretti"]), (11, 6.0, None)]
+    assert january == [(8, 14.5, ["Storm Alder"]), (9, 20.0, ["Storm Alder"]), (11, 6.0, None)]
     assert [(r.DATE, r.VALUE) for r in out["call_preview"].collect()] == [
         (D(2021, 3, 30), 390), (D(2021, 3, 31), 410), (D(2022, 10, 29), 700), (D(2022, 10, 30), 650)
     ]

@@ -35,7 +35,7 @@ def test_assess_writes_every_table(spark, scratch):
     _write(f"{scratch}/calls", "a.csv", "DATE,ITEM_NUMBER,CONTRACT_NAME,DAY,VALUE\n29/10/2022,A01,Pendale,Sat,700\n")
     _write(f"{scratch}/legacy", "l.csv", "date,contract_name,measure_5_3\n30/03/2021,Pendale 111AF1,390\n")
     spark.createDataFrame(
-        [("Storm Goretti", dt.date(2026, 1, 8), dt.date(2026, 1, 9))], "storm_name string, start_date date, end_date date"
+        [("Storm Alder", dt.date(2026, 1, 8), dt.date(2026, 1, 9))], "storm_name string, start_date date, end_date date"
     ).write.parquet(f"{scratch}/storms")
     cli.main([
         "assess", "--delays", f"{scratch}/rail", "--workbooks", f"{scratch}/books", "--calls", f"{scratch}/calls",

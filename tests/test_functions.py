@@ -109,3 +109,26 @@ def test_financial_periods(spark, day, label, start, end):
 
 def test_period_labels_that_do_not_parse(spark):
     assert one_column(spark, ["2024/25_P14", "2024-25 P01", None, "2024/25_P00"], label_ordinal) == [None, None, None, None]
+
+
+def test_full_patterns_refuse_a_trailing_line_break(spark):
+    from galeforce.functions import calendar, dates, text
+    from galeforce.operators import cleaning
+    from galeforce.plans import models, rail
+
+    samples = {
+        text.ALL_DIGITS: "84208",
+        text.PLAIN_DECIMAL: "10.5",
+        dates.RAIL_DATE: "01-JAN-25",
+        dates.RAIL_DATETIME: "01-JAN-2025 10:00",
+        dates.DAY_MONTH_YEAR: "1/2/2021",
+        dates.DAY_SERIAL: "44864",
+        calendar.PERIOD_LABEL: "2024/25_P07",
+        cleaning.CODE_OR_BLANK: "84208",
+        cleaning.MINUTES_OR_BLANK: "5",
+        models.SECTION: "84208:84209",
+        rail.FIVE_DIGITS: "84208",
+    }
+    for pattern, value in samples.items():
+        frame = spark.createDataFrame([(value,), (value + "\n",)], "v string")
+        assert [r[0] for r in frame.select(F.col("v").rlike(pattern)).collect()] == [True, False], pattern

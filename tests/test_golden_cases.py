@@ -40,10 +40,10 @@ RAW = [
     ("14", "11-JAN-26", "73000", "85739", " 85000", "", "", " ", "xw", "padded code, blanks, lower reason"),
 ]
 WINDOWS = [
-    ("Storm Goretti", D(2026, 1, 8), D(2026, 1, 9)),
-    ("Storm Ingrid", D(2026, 1, 23), D(2026, 1, 24)),
-    ("Storm Chandra", D(2026, 1, 26), D(2026, 1, 27)),
-    ("Storm Bert", D(2024, 11, 22), D(2024, 11, 25)),
+    ("Storm Alder", D(2026, 1, 8), D(2026, 1, 9)),
+    ("Storm Birch", D(2026, 1, 20), D(2026, 1, 21)),
+    ("Storm Cedar", D(2026, 1, 26), D(2026, 1, 27)),
+    ("Storm Dogwood", D(2024, 11, 12), D(2024, 11, 14)),
     ("Storm Zed", D(2026, 1, 9), D(2026, 1, 9)),
     ("Backwards", D(2026, 1, 11), D(2026, 1, 10)),
 ]
@@ -96,8 +96,8 @@ def test_storm_month_view(rail):
     split = grids.weather_split(clean, [F.col("ORIGIN_DEPARTURE_DATE").alias("d")])
     rows = storms.mark_storm_days(split, windows, "d").orderBy("d").collect()
     assert [(r.d.day, r.non_weather_minutes, r.weather_minutes, r.storms) for r in rows] == [
-        (8, 4.0, 10.5, ["Storm Goretti"]),
-        (9, 0.0, 20.0, ["Storm Goretti", "Storm Zed"]),
+        (8, 4.0, 10.5, ["Storm Alder"]),
+        (9, 0.0, 20.0, ["Storm Alder", "Storm Zed"]),
         (11, 6.0, 0.0, None),
     ]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from galeforce import tables
@@ -76,3 +77,44 @@ def test_clean_stream_replaces_output_left_by_a_crashed_batch(spark, tables_root
     jobs.clean_delays_stream(spark, landing, schema, stations, reasons, out, quarantine, cp).awaitTermination()
     got = jobs.read_appended(spark, out, cleaning.CLEAN_COLUMNS).collect()
     assert rows_of(got) == rows_of(rail.clean_rail_delays(spark, data_dir).collect())
+
+
+def test_a_stopped_upsert_leaves_the_old_issue_whole(spark, tables_root, scratch, monkeypatch):
+    data_dir = f"{tables_root}/sf0.001"
+    stations, reasons = tables.station_codes(spark, data_dir), tables.incident_reasons(spark, data_dir)
+    old = tables.delay_records(spark, data_dir)
+    last = old.agg(F.max("loaded_at")).first()[0]
+    new = old.withColumn("loaded_at", F.col("loaded_at") + F.expr("interval 9999 days"))
+    table = os.path.join(scratch, "table")
+    extracts.apply_extracts(spark, table, old, stations, reasons)
+    before = rows_of(extracts.read_table(spark, table).collect())
+    write = extracts._write_issues
+    for survives in (0, 1, 2):
+        calls_left = [survives]
+
+        def stop(rows, path):
+            if not calls_left[0]:
+                raise InterruptedError
+            calls_left[0] -= 1
+            write(rows, path)
+            if survives and not calls_left[0]:
+                raise InterruptedError
+
+        monkeypatch.setattr(extracts, "_write_issues", stop)
+        with pytest.raises(InterruptedError):
+            extracts.apply_extracts(spark, table, new, stations, reasons)
+        assert rows_of(extracts.read_table(spark, table).collect()) == before
+    monkeypatch.setattr(extracts, "_write_issues", write)
+    clean = new.where("pfpi_minutes = '5'")
+    extracts.apply_extracts(spark, table, clean, stations, reasons)
+    replaced = {r[0] for r in clean.select("financial_year_period").distinct().collect()}
+    kept = [r for r in extracts.read_quarantine(spark, table).collect() if r.financial_year_period in replaced]
+    assert all(r.loaded_at > last for r in kept)
+
+
+def test_uncommitted_totals_are_not_read(spark, scratch):
+    totals = spark.createDataFrame([(1,)], "total int")
+    totals.write.parquet(f"{scratch}/batch=9")
+    totals.withColumn("total", F.lit(2)).write.parquet(f"{scratch}/batch=10")
+    os.remove(f"{scratch}/batch=10/_SUCCESS")
+    assert [r.total for r in jobs.read_latest_totals(spark, scratch).collect()] == [1]

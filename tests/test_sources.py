@@ -163,3 +163,19 @@ def test_layouts_with_the_same_positions_share_a_scan(spark, scratch):
     with redirect_stdout(buf):
         df.explain()
     assert buf.getvalue().count("FileScan csv") == 2
+
+
+def test_long_headers_and_bracketed_names_are_read_whole(spark, scratch):
+    names = [f"COLUMN_{i}" for i in range(10_000)]
+    for name, value in (("x[1].csv", "a"), ("x1.csv", "b")):
+        with open(os.path.join(scratch, name), "w") as out:
+            out.write(",".join(names) + "\n" + ",".join([value] * len(names)) + "\n")
+    found = read_by_header(spark, scratch, ["COLUMN_0", "COLUMN_9999"])
+    assert sorted(tuple(r) for r in found.collect()) == [("a", "a"), ("b", "b")]
+
+
+def test_a_row_with_too_many_values_fails_naming_the_file(spark, scratch):
+    with open(os.path.join(scratch, "wide.csv"), "w") as out:
+        out.write("A,B\n1,2\n1,2,3\n")
+    with pytest.raises(Exception, match="wide.csv"):
+        read_by_header(spark, scratch, ["A"]).collect()
