@@ -99,4 +99,4 @@ def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     """The malformed rows of the issues that the table holds now, with the failed check."""
-    return _current(spark, table_dir, _quarantine_path(table_dir)).drop(PERIOD, ISSUE)
+    return _current(spark, table_dir, _quarantine_path(table_dir)).drop(ISSUE).withColumnRenamed(PERIOD, PERIOD.lower())
