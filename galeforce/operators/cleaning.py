@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from galeforce.functions.dates import parse_rail_date
 from galeforce.functions.text import blank_to_null, decimal_or_null, is_blank
 from galeforce.functions.text import trimmed_code_number
-from galeforce.operators.lookups import DEFAULT_BROADCAST_ROWS, decode_reasons, decode_stations
+from galeforce.operators.lookups import decode_reasons, decode_stations
 
 # The region's station code range, both ends inclusive.
 REGION_LO = 84208
@@ -185,7 +185,6 @@ def kept_region_rows(
     lo: int = REGION_LO,
     hi: int = REGION_HI,
     pivot: int = CENTURY_PIVOT,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """The records cleaning keeps, each once, with typed fields for analysis.
 
@@ -200,7 +199,7 @@ def kept_region_rows(
         F.col("_minutes").alias("minutes"),
         cancelled_flag(F.col("event_type")).alias("is_cancelled"),
     )
-    return decode_reasons(typed, reasons, keep_description=False, max_broadcast_rows=max_broadcast_rows)
+    return decode_reasons(typed, reasons, keep_description=False)
 
 
 def clean_delays(
@@ -210,7 +209,6 @@ def clean_delays(
     lo: int = REGION_LO,
     hi: int = REGION_HI,
     pivot: int = CENTURY_PIVOT,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     keep_extract: bool = False,
 ) -> DataFrame:
     """Typed, decoded delay rows of the region, flagged for cancellation and weather.
@@ -219,8 +217,8 @@ def clean_delays(
     exactly equal reason code. The raw free-text description is kept, not the looked-up one.
     With ``keep_extract`` the rows also carry the extract they came from.
     """
-    kept = kept_region_rows(raw, reasons, lo, hi, pivot, max_broadcast_rows)
-    decoded = decode_stations(kept, stations, max_broadcast_rows=max_broadcast_rows)
+    kept = kept_region_rows(raw, reasons, lo, hi, pivot)
+    decoded = decode_stations(kept, stations)
     extract_cols = [F.col("financial_year_period").alias("FINANCIAL_YEAR_PERIOD"), F.col("loaded_at").alias("LOADED_AT")]
     return decoded.select(
         *(extract_cols if keep_extract else []),

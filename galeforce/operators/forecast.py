@@ -20,17 +20,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HORIZON_DAYS = 28
-HISTORY_WEEKS = 12
+HALF_LIFE_DAYS = 28
+LATEST_WEIGHT = 1_000_000  # weights are whole numbers from this down to 1
 
 
 def _iso_weekday(d: Column) -> Column:
     return (F.dayofweek(d) + 5) % 7 + 1
 
 
-def _recent(series: DataFrame, weeks: int) -> DataFrame:
-    """The last ``weeks`` weeks of the series, each row carrying the series' last day."""
+def _weighted(series: DataFrame) -> DataFrame:
+    """The series with its last day and each day's weight."""
     with_last = series.withColumn("last_day", F.max("day").over(Window.partitionBy()))
-    return with_last.where(F.col("day") > F.date_sub(F.col("last_day"), 7 * weeks))
+    age = F.datediff("last_day", "day")
+    weight = F.round(LATEST_WEIGHT * F.pow(F.lit(0.5), age / HALF_LIFE_DAYS)).cast("long")
+    return with_last.withColumn("weight", F.greatest(weight, F.lit(1).cast("long")))
 
 
 def _future(horizon: int) -> Column:
@@ -38,23 +41,23 @@ def _future(horizon: int) -> Column:
     return F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon))).alias("day")
 
 
-def recent_median(series: DataFrame, value_col: str, horizon: int = HORIZON_DAYS, weeks: int = HISTORY_WEEKS) -> DataFrame:
+def recent_median(series: DataFrame, value_col: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """(day, forecast) for ``horizon`` days after the series ends, at the recent median level."""
-    level = _recent(series, weeks).agg(F.max("last_day").alias("last_day"), F.median(value_col).alias("forecast"))
+    level = _weighted(series).agg(F.max("last_day").alias("last_day"), F.percentile(value_col, 0.5, F.col("weight")).alias("forecast"))
     future = level.select(_future(horizon), "forecast")
     return future.select("day", F.greatest(F.col("forecast").cast("double"), F.lit(0.0)).alias("forecast")).orderBy("day")
 
 
-def weekday_median(series: DataFrame, value_col: str, horizon: int = HORIZON_DAYS, weeks: int = HISTORY_WEEKS) -> DataFrame:
+def weekday_median(series: DataFrame, value_col: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """(day, forecast) for ``horizon`` days after the series ends, by weekday medians.
 
-    The recent window is read once: the overall median comes from a window over it, each weekday
+    The series is read once: the overall median comes from a window over it, each weekday
     row proposes the future days, and every future day takes its own weekday's median, or the
-    overall one when that weekday has no recent values.
+    overall one when that weekday has no values.
     """
-    recent = _recent(series, weeks).withColumn("level", F.median(value_col).over(Window.partitionBy()))
-    per_weekday = recent.groupBy(_iso_weekday(F.col("day")).alias("wd")).agg(
-        F.median(value_col).alias("wd_level"), F.first("level").alias("level"), F.max("last_day").alias("last_day")
+    weighted = _weighted(series).withColumn("level", F.percentile(value_col, 0.5, F.col("weight")).over(Window.partitionBy()))
+    per_weekday = weighted.groupBy(_iso_weekday(F.col("day")).alias("wd")).agg(
+        F.percentile(value_col, 0.5, F.col("weight")).alias("wd_level"), F.first("level").alias("level"), F.max("last_day").alias("last_day")
     )
     proposals = per_weekday.select("wd", "wd_level", "level", _future(horizon))
     own = _iso_weekday(F.col("day")) == F.col("wd")

@@ -1,9 +1,8 @@
 """Decoding delay rows with the station and reason lookups.
 
-Lookups are small, fixed-size tables, so they are broadcast to every task and joined without
-shuffling the fact table. The broadcast is guarded: a lookup is only broadcast when a bounded
-count proves it holds at most ``max_rows`` rows; beyond that the join falls back to a shuffle join
-that adaptive execution may still convert at run time.
+Lookups are small, fixed-size tables. Spark knows their size from their files and broadcasts them
+below ``spark.sql.autoBroadcastJoinThreshold``, so the fact table is not shuffled; a lookup that has
+grown past it is joined by a shuffle.
 
 Keys match on their exact text, as the extracts carry them: ``04311`` does not match ``4311`` and
 ``xw`` does not match ``XW``. A key listed k times yields k output rows for that role.
@@ -14,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from galeforce.session import shared_work_dir
+
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 # The four roles a station code plays in a delay row: (code column, name column).
@@ -25,20 +26,15 @@ STATION_ROLES = [
 ]
 
 
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it holds at most ``max_rows`` rows, else unchanged.
+    """``df``, stored in the shared work folder, and marked for broadcast if it holds at most ``max_rows`` rows.
 
-    The count reads at most ``max_rows + 1`` rows, so the check stays cheap even when the table
-    turns out to be large. Its answer is remembered per logical plan (``semanticHash``) for the
-    life of the process, so a lookup read by many jobs is checked once.
+    For small aggregates of large tables, whose size Spark cannot tell from files. The rows counted
+    are the stored ones, so the table is computed once.
     """
-    key = (df.semanticHash(), max_rows)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SIZE_CHECKS[key] else df
+    shared_work_dir(df.sparkSession)
+    stored = df.checkpoint()
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
 def station_lookup(stations: DataFrame) -> DataFrame:
@@ -63,10 +59,9 @@ def decode_stations(
     rows: DataFrame,
     stations: DataFrame,
     roles: list[tuple[str, str]] = STATION_ROLES,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add a station name column per role by left-joining the lookup on the exact code text."""
-    lookup = bounded_broadcast(station_lookup(stations), max_broadcast_rows)
+    lookup = station_lookup(stations)
     out = rows
     for code_col, name_col in roles:
         key = f"__key_{name_col}"
@@ -80,13 +75,11 @@ def decode_reasons(
     reasons: DataFrame,
     code_col: str = "incident_reason",
     keep_description: bool = True,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add the looked-up reason description and weather flag by the exact reason code."""
     lookup = reason_lookup(reasons).withColumnRenamed("incident_reason", "__reason_key")
     if not keep_description:
         lookup = lookup.drop("incident_reason_description")
-    lookup = bounded_broadcast(lookup, max_broadcast_rows)
     return rows.join(lookup, rows[code_col] == lookup["__reason_key"], "left").drop("__reason_key")
 
 

@@ -1,35 +1,10 @@
-"""Searching a calendar-complete daily series without pairing every probe with every day.
-
-``first_day_at_or_below`` answers, for many probes at once, "what is the first day after
-``after_day`` whose value is at or below ``threshold``?". Pairing each probe with all later days
-would grow with probes times days; instead a sparse table of range minimums is built over the
-series (level k holds, for every day, the minimum of the 2**k days starting there; level k+1 comes
-from level k and level k shifted by 2**k days), and every probe descends the levels from the
-largest: a block whose minimum is above the probe's threshold holds no answer and is skipped
-whole. Both the build and the descent are equi-joins on computed day numbers, about log2(days)
-of each, and the series holds one row per calendar day, so the work is bounded by the calendar.
-"""
+"""Searching a calendar-complete daily series."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galeforce.session import shared_work_dir
-
-EPOCH = "1970-01-01"
-
-
-def _day_number(c: str):
-    return F.datediff(F.col(c), F.lit(EPOCH).cast("date"))
-
-
-def levels_for(days: int) -> int:
-    """The highest level needed so that skips of 1, 2, 4, ... 2**level days can cover ``days``."""
-    return max(0, math.ceil(math.log2(days + 1)) - 1)
-
 
 def first_day_at_or_below(series: DataFrame, probes: DataFrame) -> DataFrame:
     """For each probe, the first day after ``after_day`` with ``value <= threshold``, else null.
@@ -37,27 +12,11 @@ def first_day_at_or_below(series: DataFrame, probes: DataFrame) -> DataFrame:
     ``series`` has one row per calendar day with columns ``day`` and ``value`` and no gaps;
     ``probes`` has ``probe``, ``after_day`` and ``threshold``. Returns ``probe`` and
     ``found_day``; a probe whose ``after_day`` precedes the series searches from its first day.
+    Each probe is joined with the days after it, so this is for short lists of probes, such as storms.
     """
-    shared_work_dir(series.sparkSession)
-    span = series.agg(F.count(F.lit(1)).alias("days"), F.min(_day_number("day")).alias("first")).first()
-    if not span["days"]:
-        return probes.select("probe", F.lit(None).cast("date").alias("found_day"))
-    top = levels_for(span["days"])
-    # Each level joins the previous one with itself, so its plan would double per level; every
-    # level is checkpointed (a calendar-bounded table) to keep plans and recomputation linear.
-    base = series.select(_day_number("day").alias("n"), F.col("value").cast("double").alias("m")).checkpoint()
-    tables = [base]
-    for k in range(top):
-        prev = tables[-1]
-        shifted = prev.select((F.col("n") - (1 << k)).alias("n"), F.col("m").alias("m2"))
-        tables.append(prev.join(shifted, "n").select("n", F.least("m", "m2").alias("m")).checkpoint())
-    start = F.greatest(_day_number("after_day") + 1, F.lit(span["first"]))
-    pos = probes.select("probe", start.alias("pos"), F.col("threshold").cast("double").alias("t"))
-    for k in reversed(range(top + 1)):
-        block = tables[k].select(F.col("n").alias("pos"), F.col("m").alias("block_min"))
-        stepped = pos.join(block, "pos", "left")
-        skip = F.coalesce(F.col("block_min") > F.col("t"), F.lit(False))
-        pos = stepped.select("probe", F.when(skip, F.col("pos") + (1 << k)).otherwise(F.col("pos")).alias("pos"), "t")
-    hit = pos.join(base.select(F.col("n").alias("pos"), "m"), "pos", "left")
-    found = F.when(F.col("m") <= F.col("t"), F.date_add(F.lit(EPOCH).cast("date"), F.col("pos").cast("int")))
-    return hit.select("probe", found.alias("found_day"))
+    span = series.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    first, last = (F.lit(span[end]).cast("date") for end in ("first", "last"))
+    later = F.sequence(F.greatest(F.date_add("after_day", 1), first), last)
+    days = probes.where(F.col("after_day") < last).select("probe", "threshold", F.explode(later).alias("day"))
+    below = days.join(series, "day").where(F.col("value") <= F.col("threshold"))
+    return probes.select("probe").join(below.groupBy("probe").agg(F.min("day").alias("found_day")), "probe", "left")

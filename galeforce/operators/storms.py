@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from galeforce.operators.lookups import bounded_broadcast
 
 
 def window_days(windows: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def storm_day_marks(windows: DataFrame) -> DataFrame:
 
 def mark_storm_days(rows: DataFrame, windows: DataFrame, day_col: str, storms_col: str = "storms") -> DataFrame:
     """``rows`` with the sorted storm names covering ``day_col`` (null when none)."""
-    marks = bounded_broadcast(storm_day_marks(windows).withColumnRenamed("day", "__storm_day"))
+    marks = storm_day_marks(windows).withColumnRenamed("day", "__storm_day")
     return rows.join(marks, rows[day_col] == marks["__storm_day"], "left").drop("__storm_day").withColumnRenamed(
         "storms", storms_col
     )
@@ -38,7 +37,7 @@ def mark_storm_days(rows: DataFrame, windows: DataFrame, day_col: str, storms_co
 
 def flag_storm_days(rows: DataFrame, windows: DataFrame, day_col: str, flag_col: str = "storm_day") -> DataFrame:
     """``rows`` with a boolean: does any window cover ``day_col``?"""
-    days = bounded_broadcast(window_days(windows).select(F.col("day").alias("__storm_day")).distinct())
+    days = window_days(windows).select(F.col("day").alias("__storm_day")).distinct()
     joined = rows.join(days, rows[day_col] == days["__storm_day"], "left")
     return joined.withColumn(flag_col, F.col("__storm_day").isNotNull()).drop("__storm_day")
 

@@ -18,6 +18,7 @@ from galeforce.functions.calendar import financial_period_end, financial_period_
 from galeforce.functions.dates import parse_rail_datetime
 from galeforce.functions.text import trimmed_code_number
 from galeforce.operators import cleaning
+from galeforce.session import shared_work_dir
 
 M = "minutes"
 
@@ -226,11 +227,13 @@ def section_delay_hotspots(spark: SparkSession, data_dir: str, rows: DataFrame |
 def responsible_manager_minutes(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Minutes by responsible manager code with each code's share of all minutes.
 
-    The total comes from a window over the aggregated table, which holds one row per manager code.
+    The table by manager is stored once; its total is a table of one row.
     """
-    per = region_rows(spark, data_dir, rows).groupBy("responsible_manager").agg(_rows(), _sum_minutes())
-    total = F.sum("minutes").over(Window.partitionBy())
-    return per.withColumn("share", F.when(total != 0, F.col("minutes") / total))
+    shared_work_dir(spark)
+    per = region_rows(spark, data_dir, rows).groupBy("responsible_manager").agg(_rows(), _sum_minutes()).checkpoint()
+    total = per.agg(F.sum("minutes").alias("total"))
+    share = F.when(F.col("total") != 0, F.col("minutes") / F.col("total"))
+    return per.crossJoin(F.broadcast(total)).withColumn("share", share).drop("total")
 
 
 def _monthly(rows: DataFrame, value: Column, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ Inputs are folders as they arrive from the publishers: delay extract CSVs, sprea
 holding the station and reason lookups, current call-publication CSVs (headers drift) and legacy
 call CSVs. The cleaned delay table and the stitched call series are reused when an earlier run
 finished them and rebuilt otherwise; the reports are recomputed from them every run. The daily
-totals feed several reports, so they are computed once and cached for the run.
+totals feed several reports, so they are computed once and stored for the run.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from galeforce.operators import calls, cleaning, grids
 from galeforce.operators.storms import mark_storm_days
 from galeforce.functions.dates import month_label
 from galeforce.plans.lookups import reasons_from_workbooks, stations_from_workbooks
+from galeforce.session import shared_work_dir
 from galeforce.sources.csv import read_by_header, read_text_folder, reuse_or_rebuild, write_csv
 
 CALL_COLUMNS = ["DATE", "ITEM_NUMBER", "CONTRACT_NAME", "DAY", "VALUE"]
@@ -69,7 +70,8 @@ def call_series(spark: SparkSession, inputs: AssessmentInputs, output_dir: str,
 def run_assessment(spark: SparkSession, inputs: AssessmentInputs, output_dir: str, refresh: bool = False) -> dict[str, DataFrame]:
     """Build every table of the assessment; report tables are also written under ``output_dir``."""
     clean = cleaned_delays(spark, inputs, output_dir, refresh)
-    daily = grids.daily_totals(clean).cache()
+    shared_work_dir(spark)
+    daily = grids.daily_totals(clean).checkpoint()
     monthly = grids.zero_filled_grid(daily, "month", minutes_col="TOTAL_DELAY_MINUTES")
     weather_export = monthly.where(F.col("IS_WEATHER_RELATED"))
     write_csv(weather_export, os.path.join(output_dir, "monthly_weather_delays"), single_file=True)

@@ -29,6 +29,9 @@ from galeforce.sources.csv import path_exists
 PERIOD = "FINANCIAL_YEAR_PERIOD"
 LOADED = "LOADED_AT"
 ISSUE = "ISSUE"  # LOADED_AT in microseconds, the name of an issue's partition
+QUARANTINE_DDL = ", ".join(
+    [*(f"{c} string" for c in cleaning.RAW_COLUMNS if c not in (PERIOD.lower(), "loaded_at")), f"loaded_at timestamp, problem string, {PERIOD} string, {ISSUE} long"]
+)
 
 
 def _log_path(table_dir: str) -> str:
@@ -86,17 +89,19 @@ def _write_issues(rows: DataFrame, path: str) -> None:
     writer.partitionBy(PERIOD, ISSUE).parquet(path)
 
 
-def _current(spark: SparkSession, table_dir: str, path: str) -> DataFrame:
-    """Rows of each period's newest logged issue."""
+def _current(spark: SparkSession, table_dir: str, rows: DataFrame) -> DataFrame:
+    """Those of ``rows`` that belong to their period's newest logged issue."""
     log = spark.read.parquet(_log_path(table_dir)).groupBy(PERIOD).agg(F.unix_micros(F.max(LOADED)).alias(ISSUE))
-    return spark.read.parquet(path).join(log, [PERIOD, ISSUE], "left_semi")
+    return rows.join(log, [PERIOD, ISSUE], "left_semi")
 
 
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current cleaned table, each row with the period and issue it came from."""
-    return _current(spark, table_dir, _data_path(table_dir)).select(PERIOD, LOADED, *cleaning.CLEAN_COLUMNS)
+    return _current(spark, table_dir, spark.read.parquet(_data_path(table_dir))).select(PERIOD, LOADED, *cleaning.CLEAN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     """The malformed rows of the issues that the table holds now, with the failed check."""
-    return _current(spark, table_dir, _quarantine_path(table_dir)).drop(ISSUE).withColumnRenamed(PERIOD, PERIOD.lower())
+    # Without a malformed row in any issue the folder has no files to take the columns from.
+    rows = spark.read.schema(QUARANTINE_DDL).parquet(_quarantine_path(table_dir))
+    return _current(spark, table_dir, rows).drop(ISSUE).withColumnRenamed(PERIOD, PERIOD.lower())

@@ -141,7 +141,7 @@ def unknown_station_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     # Aggregate before the anti-join: the distinct (code, role) pairs are far fewer than rows.
     counted = uses.groupBy("code", "role").agg(F.count(F.lit(1)).alias("rows"), F.sum("m").alias("minutes"))
     known = station_lookup(tables.station_codes(spark, data_dir)).select(F.col("stanox_no").alias("code")).distinct()
-    return counted.join(bounded_broadcast(known), "code", "left_anti").select("code", "role", "rows", "minutes")
+    return counted.join(known, "code", "left_anti").select("code", "role", "rows", "minutes")
 
 
 def unmatched_reason_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def unmatched_reason_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.sum(F.coalesce(F.col("PFPI_MINUTES"), F.lit(0.0))).alias("minutes")
     )
     listed = tables.incident_reasons(spark, data_dir).select(F.col("incident_reason").alias("__listed")).distinct()
-    joined = per_reason.join(bounded_broadcast(listed), per_reason["incident_reason"] == listed["__listed"], "left")
+    joined = per_reason.join(listed, per_reason["incident_reason"] == listed["__listed"], "left")
     return joined.select(
         "incident_reason", "rows", "minutes", F.col("__listed").isNotNull().alias("in_lookup")
     )
@@ -165,9 +165,9 @@ def latest_extract_issue(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = raw(spark, data_dir)
     latest = records.groupBy("financial_year_period").agg(F.max("loaded_at").alias("__latest"))
-    latest = latest.withColumnRenamed("financial_year_period", "__period")
+    latest = bounded_broadcast(latest.withColumnRenamed("financial_year_period", "__period"))
     joined = records.join(
-        F.broadcast(latest),
+        latest,
         (records["financial_year_period"] == latest["__period"]) & (records["loaded_at"] == latest["__latest"]),
         "left_semi",
     )
@@ -283,7 +283,7 @@ def reissue_restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("_issues") == 2)
         .drop("_issues")
     )
-    tagged = records.join(F.broadcast(pairs), ["financial_year_period", "loaded_at"])
+    tagged = records.join(bounded_broadcast(pairs), ["financial_year_period", "loaded_at"])
     key = [c for c in cleaning.RAW_COLUMNS if c not in ("pfpi_minutes", "loaded_at")]
     stamps = ["previous_loaded_at", "latest_loaded_at"]
     m = decimal_or_null(F.col("pfpi_minutes"))

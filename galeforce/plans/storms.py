@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from galeforce import tables
 from galeforce.operators import storms
-from galeforce.operators.lookups import bounded_broadcast
 from galeforce.operators.series import first_day_at_or_below
 from galeforce.plans.analysis import region_rows
+from galeforce.session import shared_work_dir
 
 WEATHER_DAY_FACTOR = 3.0
 BASELINE_DAYS = 28
@@ -160,7 +160,7 @@ def weather_episodes(
     days = days.withColumn("island", island)
     # One row per storm day with all its storms, so the join keeps one row per weather day.
     marks = storms.storm_day_marks(tables.storm_windows(spark, data_dir)).withColumnRenamed("storms", "day_storms")
-    named = days.join(bounded_broadcast(marks), "day", "left")
+    named = days.join(marks, "day", "left")
     return named.groupBy("island").agg(
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
@@ -190,7 +190,8 @@ def storm_recovery_days(spark: SparkSession, data_dir: str, rows: DataFrame | No
     are at or below the baseline; it is null when the data ends first.
     """
     windows = tables.storm_windows(spark, data_dir)
-    daily = per_day(region_rows(spark, data_dir, rows)).select("day", "total_minutes")
+    shared_work_dir(spark)
+    daily = per_day(region_rows(spark, data_dir, rows)).select("day", "total_minutes").checkpoint()
     base = baseline_days(windows, BASELINE_DAYS).join(daily, "day", "left")
     baselines = base.groupBy("storm_name").agg(
         F.avg(F.coalesce(F.col("total_minutes"), F.lit(0.0))).alias("baseline_daily_mean")
@@ -216,7 +217,7 @@ def storm_station_impact(spark: SparkSession, data_dir: str, rows: DataFrame | N
     row belongs to every window covering its departure date.
     """
     kept = region_rows(spark, data_dir, rows).where(F.col("start_stanox").isNotNull())
-    days = bounded_broadcast(storms.window_days(tables.storm_windows(spark, data_dir)))
+    days = storms.window_days(tables.storm_windows(spark, data_dir))
     covered = kept.join(days, kept["departure_date"] == days["day"])
     return covered.groupBy("storm_name", "start_stanox").agg(
         F.count(F.lit(1)).alias("rows"),

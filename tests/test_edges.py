@@ -66,3 +66,16 @@ def test_serial_zero_is_the_serial_epoch(spark):
 
     df = spark.createDataFrame([("0",), ("1",), ("0044864",)], "v string")
     assert [r[0] for r in df.select(parse_call_date("v")).collect()] == [D(1899, 12, 30), D(1899, 12, 31), None]
+
+
+def test_a_table_that_outgrows_the_limit_is_no_longer_broadcast(spark, scratch):
+    from galeforce.operators.lookups import bounded_broadcast
+
+    def hinted() -> bool:
+        checked = bounded_broadcast(spark.read.parquet(f"{scratch}/keys"), max_rows=10)
+        return "broadcast" in checked._jdf.queryExecution().logical().toString().lower()
+
+    spark.range(3).write.parquet(f"{scratch}/keys")
+    assert hinted()
+    spark.range(100).write.mode("overwrite").parquet(f"{scratch}/keys")
+    assert not hinted()

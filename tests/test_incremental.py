@@ -118,3 +118,13 @@ def test_uncommitted_totals_are_not_read(spark, scratch):
     totals.withColumn("total", F.lit(2)).write.parquet(f"{scratch}/batch=10")
     os.remove(f"{scratch}/batch=10/_SUCCESS")
     assert [r.total for r in jobs.read_latest_totals(spark, scratch).collect()] == [1]
+
+
+def test_quarantine_reads_as_empty_when_no_row_was_malformed(spark, tables_root, scratch):
+    data_dir = f"{tables_root}/sf0.001"
+    stations, reasons = tables.station_codes(spark, data_dir), tables.incident_reasons(spark, data_dir)
+    sound = tables.delay_records(spark, data_dir).where("pfpi_minutes = '4' and origin_departure_date rlike '^0[1-9]-JAN-2[0-6]$'")
+    assert extracts.apply_extracts(spark, f"{scratch}/table", sound, stations, reasons) > 0
+    found = extracts.read_quarantine(spark, f"{scratch}/table")
+    assert found.count() == 0
+    assert set(found.columns) == {*cleaning.RAW_COLUMNS, "problem"}
