@@ -1,7 +1,7 @@
 """Lines that repeat across documents, up to one changed, added or missing word.
 
 Equal lines are one class, known by its hash. Two different lines within one word of each other agree in
-the first or second half of the shorter one's words, so only classes that share such a half with another
+about half of their words, the first or the last ones, so only classes that share such a half with another
 go on. Those emit their deletion neighbourhood: for every place, the hash of the line without the word
 there, and of the whole line parted there. Equal hashes meet; each class is compared with the earliest
 one it meets, and dropped if all other words are equal. Everything is DataFrame operations, and no step
@@ -23,14 +23,18 @@ LINE = ["doc_id", "text_key", "line_no"]
 
 
 def half_keys(words: Column) -> list[Column]:
-    """Hashes of both halves, for a partner of as many words or one more, and of one word fewer."""
+    """Hashes of the first and the last half, for partners of about as many words.
+
+    Lines of 4b to 4b + 3 words share a half length, 2b words. One of 4b words may have a partner of one word
+    fewer, so it has the halves of that length too; for other lines those are null.
+    """
     keys = []
     for fewer in (0, 1):
-        shared = F.size(words) - fewer
-        half = F.floor(shared / 2).cast("int")
-        rest = shared - half
-        keys.append(F.xxhash64(shared, F.lit("first"), F.slice(words, F.lit(1), half)))
-        keys.append(F.xxhash64(shared, F.lit("last"), F.slice(words, F.size(words) - rest + 1, rest)))
+        half = 2 * F.floor((F.size(words) - fewer) / 4).cast("int")
+        first = F.xxhash64(half, F.lit("first"), F.slice(words, F.lit(1), half))
+        last = F.xxhash64(half, F.lit("last"), F.slice(words, F.size(words) - half + 1, half))
+        needed = F.lit(True) if not fewer else (F.size(words) % 4 == 0) & (F.size(words) > LEAST_WORDS)
+        keys += [F.when(needed, first), F.when(needed, last)]
     return keys
 
 
@@ -44,24 +48,28 @@ def lines_of(docs: DataFrame) -> DataFrame:
 def neighbourhood(lines: DataFrame) -> DataFrame:
     """first, at, missing (0 or 1 words) and key for every variant of each line.
 
-    ``lines`` has first, words, and same_start and same_end: whether another line shares that half, so
-    that they can differ in the other one.
+    ``lines`` has first, line, and same_start and same_end: whether another line shares that half, so
+    that they can differ in the other one. Equal keys have the same ``at``.
     """
+    # Dealt out while each line is one row, so that its words are in one place for the running sums.
+    lines = lines.repartition("first").withColumn("words", F.split("line", " "))
     # An end mark gives the place behind the last word, where a longer line may go on.
     marked = F.concat("words", F.array(F.lit("\n")))
-    middle = F.floor((F.size("words") - 1) / 2)
+    half = 2 * F.floor((F.size("words") - 1) / 4)
     words = lines.select(
         "first",
         F.size(marked).alias("n"),
-        F.when(F.col("same_end"), 0).otherwise(middle).alias("low"),
-        F.when(F.col("same_start"), F.size("words")).otherwise(middle + 1).alias("high"),
+        F.when(F.col("same_end"), 0).otherwise(half).alias("low"),
+        F.when(F.col("same_start"), F.size("words")).otherwise(F.size("words") - half).alias("high"),
         F.posexplode(marked).alias("at", "word"),
     )
     from_start = F.xxhash64("word", "at", F.lit("start"))
     from_end = F.xxhash64("word", F.col("n") - F.col("at"), F.lit("end"))
-    order = Window.partitionBy("first").orderBy("at")
-    before = F.coalesce(F.bit_xor(from_start).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    after = F.coalesce(F.bit_xor(from_end).over(order.rowsBetween(1, Window.unboundedFollowing)), F.lit(0))
+    # Running sums by exclusive or, which also takes out what was put in.
+    whole_line = Window.partitionBy("first")
+    so_far = whole_line.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.bit_xor(from_start).over(so_far).bitwiseXOR(from_start)
+    after = F.bit_xor(from_end).over(whole_line).bitwiseXOR(F.bit_xor(from_end).over(so_far))
     sums = words.select("first", "n", "low", "high", "at", before.alias("before"), after.alias("after"), from_end.alias("own"))
     without = F.struct(F.lit(1).alias("missing"), F.xxhash64("before", "after", "at", F.col("n") - 1).alias("key"))
     whole = F.xxhash64("before", F.col("after").bitwiseXOR(F.col("own")), "at", "n")
@@ -71,42 +79,38 @@ def neighbourhood(lines: DataFrame) -> DataFrame:
 
 
 def near_copies(classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """``first`` of every class within one word of a class whose first line is earlier."""
+    """h0 and h1 of every class within one word of a class whose first line is earlier."""
     # Where the half of another class is shared, the differing word lies in the other half.
     keys = F.array(*(F.struct(F.lit(i % 2 == 0).alias("start"), F.col(f"k{i}").alias("half")) for i in range(4)))
-    halves = classes.select("h0", F.explode(keys).alias("k")).select("h0", "k.*")
+    halves = classes.select("h0", F.explode(keys).alias("k")).select("h0", "k.*").where("half is not null")
     shared = halves.groupBy("half").agg(F.min("h0").alias("low"), F.max("h0").alias("high"))
     shared = halves.join(shared.where("low < high").select("half"), "half")
     shared = shared.groupBy("h0").agg(F.max("start").alias("same_start"), F.max(~F.col("start")).alias("same_end"))
-    active = classes.select("h0", "first").join(shared, "h0").select("first", "first.*", "same_start", "same_end")
+    active = classes.select("h0", "h1", "first").join(shared, "h0")
+    active = active.select("h0", "h1", "first", "first.*", "same_start", "same_end")
 
     owners = active.select("doc_id").distinct()
     texts = lines_of(docs.join(owners, docs["doc_id"].eqNullSafe(owners["doc_id"]), "left_semi"))
     same = [texts[c].eqNullSafe(active[c]) for c in LINE]
     found = texts.join(active, same[0] & same[1] & same[2])
-    found = found.select("first", F.split("line", " ").alias("words"), "same_start", "same_end")
-    found = found.dropDuplicates(["first"])
+    found = found.select("h0", "h1", "first", "line", "same_start", "same_end").dropDuplicates(["first"])
     path = work_path(docs.sparkSession, "line_dedup", uuid.uuid4().hex)
     found.write.parquet(path)
     found = docs.sparkSession.read.parquet(path)
 
     variants = neighbourhood(found)
-    earliest = variants.groupBy("key").agg(
-        F.min(F.struct("first", "at", "missing")).alias("e"), F.max("first").alias("last")
-    )
-    met = variants.join(earliest.where("e.first < last"), "key").where("e.first < first")
-    met = met.select("first", "at", "missing", "e").distinct()
+    earliest = variants.groupBy("key").agg(F.min(F.struct("first", "missing")).alias("e"), F.count("*").alias("met"))
+    met = variants.join(earliest.where("met > 1"), "key").where("e.first < first")
+    met = met.select("first", "at", "missing", F.col("e.first").alias("e_first"), F.col("e.missing").alias("e_missing"))
 
-    def rest(words: str, at: str, missing: str) -> Column:
-        left = F.slice(words, F.lit(1), F.col(at))
-        return F.concat(left, F.slice(words, F.col(at) + F.col(missing) + 1, F.size(words)))
+    def rest(words: str, missing: str) -> Column:
+        left = F.slice(words, F.lit(1), F.col("at"))
+        return F.concat(left, F.slice(words, F.col("at") + F.col(missing) + 1, F.size(words)))
 
-    own = found.select("first", "words")
-    other = found.select(F.col("first").alias("e_first"), F.col("words").alias("e_words"))
-    both = met.select("first", "at", "missing", F.col("e.first").alias("e_first"), "e.at", "e.missing")
-    both = both.toDF("first", "at", "missing", "e_first", "e_at", "e_missing")
-    both = both.join(own, "first").join(other, "e_first")
-    return both.where(rest("words", "at", "missing") == rest("e_words", "e_at", "e_missing")).select("first").distinct()
+    words = F.split("line", " ")
+    other = found.select(F.col("first").alias("e_first"), words.alias("e_words"))
+    both = met.distinct().join(found.select("h0", "h1", "first", words.alias("words")), "first").join(other, "e_first")
+    return both.where(rest("words", "missing") == rest("e_words", "e_missing")).select("h0", "h1").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -130,14 +134,15 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     hashed = spark.read.parquet(path)
 
     classes = hashed.groupBy("h0", "h1").agg(
-        F.min("place").alias("first"), F.max("place").alias("last"), *(F.min(f"k{i}").alias(f"k{i}") for i in range(4))
+        F.min("place").alias("first"), F.count("*").alias("copies"), *(F.min(f"k{i}").alias(f"k{i}") for i in range(4))
     )
     classes.write.parquet(f"{path}-classes")
     classes = spark.read.parquet(f"{path}-classes")
 
-    near = near_copies(classes, docs).withColumn("near", F.lit(True))
-    repeated = classes.select("h0", "h1", "first", "last").join(near, "first", "left")
-    repeated = repeated.where("near or first < last").select("h0", "h1", "first", "near")
+    # Of a class that is near an earlier one all lines go, of others all but the first.
+    near = near_copies(classes, docs).select("h0", "h1", F.lit(None).alias("first"), F.lit(True).alias("near"))
+    copied = classes.where("copies > 1").select("h0", "h1", "first", F.lit(False).alias("near"))
+    repeated = copied.unionByName(near).groupBy("h0", "h1").agg(F.min("first").alias("first"), F.max("near").alias("near"))
     gone = hashed.select("h0", "h1", "place").join(repeated, ["h0", "h1"]).where("near or first < place")
     by_text = gone.groupBy("place.doc_id", "place.text_key").agg(F.collect_set("place.line_no").alias("gone"))
 
