@@ -56,13 +56,15 @@ def neighbourhood(lines: DataFrame) -> DataFrame:
     # An end mark gives the place behind the last word, where a longer line may go on.
     marked = F.concat("words", F.array(F.lit("\n")))
     half = 2 * F.floor((F.size("words") - 1) / 4)
-    words = lines.select(
+    # Sizes are taken once a line, before it is spread over rows.
+    sized = lines.select(
         "first",
         F.size(marked).alias("n"),
         F.when(F.col("same_end"), 0).otherwise(half).alias("low"),
         F.when(F.col("same_start"), F.size("words")).otherwise(F.size("words") - half).alias("high"),
-        F.posexplode(marked).alias("at", "word"),
+        marked.alias("marked"),
     )
+    words = sized.select("first", "n", "low", "high", F.posexplode("marked").alias("at", "word"))
     from_start = F.xxhash64("word", "at", F.lit("start"))
     from_end = F.xxhash64("word", F.col("n") - F.col("at"), F.lit("end"))
     # Running sums by exclusive or, which also takes out what was put in.
@@ -142,8 +144,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     # Of a class that is near an earlier one all lines go, of others all but the first.
     near = near_copies(classes, docs).select("h0", "h1", F.lit(None).alias("first"), F.lit(True).alias("near"))
     copied = classes.where("copies > 1").select("h0", "h1", "first", F.lit(False).alias("near"))
-    repeated = copied.unionByName(near).groupBy("h0", "h1").agg(F.min("first").alias("first"), F.max("near").alias("near"))
-    gone = hashed.select("h0", "h1", "place").join(repeated, ["h0", "h1"]).where("near or first < place")
+    # A class may be both. Grouping here would keep Spark from splitting a very common line in the join.
+    gone = hashed.select("h0", "h1", "place").join(copied.unionByName(near), ["h0", "h1"]).where("near or first < place")
     by_text = gone.groupBy("place.doc_id", "place.text_key").agg(F.collect_set("place.line_no").alias("gone"))
 
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).alias("d")

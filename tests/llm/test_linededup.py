@@ -67,3 +67,11 @@ def test_repeated_rows_and_missing_ids(spark):
 
 def test_no_rows(spark):
     assert linededup.drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_one_very_long_line_and_its_near_copy(spark):
+    words = [f"w{i}" for i in range(30_000)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:20_000] + ["new"] + words[20_001:])), (3, " ".join(words[2:]))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.n_dropped for r in linededup.drop_repeated_lines(frame).collect()}
+    assert found == {1: 0, 2: 1, 3: 0}
