@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from galeforce.llm import neardup
 
 SCHEMA = "doc_id long, text string, component_id string"
@@ -44,5 +46,46 @@ def test_groups_match_all_pairs(spark):
         assert [r.component_id for r in found if r.doc_id is None] == [None]
 
 
+def test_many_separately_edited_copies(spark):
+    """Each copy is near the original, but hardly any is near another copy."""
+    rng = random.Random(9)
+    pool = [f"w{i}" for i in range(20_000)]
+    base = rng.choices(pool, k=300)
+    rows = [(0, " ".join(base), None)]
+    for doc_id in range(1, 1501):
+        copy = list(base)
+        for at in rng.sample(range(300), 14):
+            copy[at] = rng.choice(pool)
+        rows.append((doc_id, " ".join(copy), None))
+    sets = [set(zip(t.split(), t.split()[1:], strict=False)) for _, t, _ in rows]
+    near = {i for i, s in enumerate(sets) if 100 * len(s & sets[0]) >= 80 * len(s | sets[0])}
+    assert len(near) > 1000
+    found = neardup.near_duplicates(spark.createDataFrame(rows, SCHEMA), 2, 80).collect()
+    assert near - {r.doc_id for r in found if r.component_id == 0} == set()
+
+
+def test_blocks_of_a_crowd_find_every_link(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK", 2000)
+    rng = random.Random(3)
+    base = list(range(100))
+    found = [np.array(sorted({*rng.sample(base, 88), *rng.sample(range(100, 140), 3)}), np.uint64) for _ in range(60)]
+    sets = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(found)], "class long, shingles binary")
+    members = [(7, i, len(s), i % 3 == 0) for i, s in enumerate(found)]
+    members = spark.createDataFrame(members, "crowd long, class long, n_shingles long, loose boolean")
+    links = {(r.src, r.dst) for r in neardup.compared(members, sets, 80).collect()}
+
+    def groups(pairs: set[tuple[int, int]]) -> list[int]:
+        group = list(range(60))
+        for i, j in pairs:
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+        return group
+
+    pairs = {(i, j) for i in range(0, 60, 3) for j in range(60) if i != j}
+    near = {(i, j) for i, j in pairs if 100 * len(np.intersect1d(found[i], found[j])) >= 80 * len(np.union1d(found[i], found[j]))}
+    assert 1 < len(set(groups(near))) < 60
+    assert groups(links) == groups(near)
+
+
 def test_no_rows(spark):
     assert neardup.near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
