@@ -1,6 +1,6 @@
-"""Lines that repeat across documents, up to one changed, added or missing word.
+"""Lines that repeat across documents, the longer ones up to one changed, added or missing word.
 
-Equal lines are one class, known by its hash. Two different lines within one word of each other agree in
+Equal lines are one class, known by its hash. Two different long lines within one word of each other agree in
 about half of their words, the first or the last ones, so only classes that share such a half with another
 go on. Those emit their deletion neighbourhood: for every place, the hash of the line without the word
 there, and of the whole line parted there. Equal hashes meet; each class is compared with the earliest
@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from galeforce.session import work_path
 
-# Shorter lines (headings, signs, single phrases) repeat by nature and always stay.
+# One word is too much of a shorter line: "Chapter 1" and "Chapter 2" differ. Those only go if they are equal.
 LEAST_WORDS = 8
+LEAST_LENGTH = 2 * LEAST_WORDS - 1
 LINE = ["doc_id", "text_key", "line_no"]
 
 
 def half_keys(words: Column) -> list[Column]:
-    """Hashes of the first and the last half, for partners of about as many words.
+    """Hashes of the first and the last half, for partners of about as many words; null for short lines.
 
     Lines of 4b to 4b + 3 words share a half length, 2b words. One of 4b words may have a partner of one word
     fewer, so it has the halves of that length too; for other lines those are null.
@@ -33,16 +34,18 @@ def half_keys(words: Column) -> list[Column]:
         half = 2 * F.floor((F.size(words) - fewer) / 4).cast("int")
         first = F.xxhash64(half, F.lit("first"), F.slice(words, F.lit(1), half))
         last = F.xxhash64(half, F.lit("last"), F.slice(words, F.size(words) - half + 1, half))
-        needed = F.lit(True) if not fewer else (F.size(words) % 4 == 0) & (F.size(words) > LEAST_WORDS)
+        needed = (F.size(words) >= LEAST_WORDS) & (F.length("line") >= LEAST_LENGTH)
+        if fewer:
+            needed &= (F.size(words) % 4 == 0) & (F.size(words) > LEAST_WORDS)
         keys += [F.when(needed, first), F.when(needed, last)]
     return keys
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key, line_no (from 0) and line of all lines that are long enough."""
+    """doc_id, text_key, line_no (from 0) and line of all lines that are not blank."""
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.split("text", "\n", -1).alias("lines"))
     lines = keyed.select("doc_id", "text_key", F.posexplode("lines").alias("line_no", "line"))
-    return lines.where(F.length("line") >= 2 * LEAST_WORDS - 1)
+    return lines.where(F.col("line").rlike(r"\S"))
 
 
 def neighbourhood(lines: DataFrame) -> DataFrame:
@@ -93,6 +96,7 @@ def near_copies(classes: DataFrame, docs: DataFrame) -> DataFrame:
 
     owners = active.select("doc_id").distinct()
     texts = lines_of(docs.join(owners, docs["doc_id"].eqNullSafe(owners["doc_id"]), "left_semi"))
+    texts = texts.where(F.length("line") >= LEAST_LENGTH)
     same = [texts[c].eqNullSafe(active[c]) for c in LINE]
     found = texts.join(active, same[0] & same[1] & same[2])
     found = found.select("h0", "h1", "first", "line", "same_start", "same_end").dropDuplicates(["first"])
@@ -118,13 +122,12 @@ def near_copies(classes: DataFrame, docs: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id, text without repeated lines, and n_dropped, a row per row of ``docs`` (doc_id, text).
 
-    A line of LEAST_WORDS words or more goes if an earlier line (by doc_id, then place) equals it or differs
-    in one word. A null text stays null. Rows without doc_id come first; rows that repeat both id and
+    A line goes if an earlier line (by doc_id, then place) equals it, or differs in one word where both have
+    LEAST_WORDS words or more. Blank lines stay, as they part paragraphs. A null text stays null. Rows without doc_id come first; rows that repeat both id and
     text are one document, so they lose the same lines. Other columns are ignored.
     """
     spark = docs.sparkSession
-    words = F.split("line", " ")
-    lines = lines_of(docs).withColumn("words", words).where(F.size("words") >= LEAST_WORDS)
+    lines = lines_of(docs).withColumn("words", F.split("line", " "))
     hashed = lines.select(
         F.struct(*LINE).alias("place"),
         F.xxhash64("line").alias("h0"),

@@ -16,7 +16,7 @@ def within_one_word(a: list[str], b: list[str]) -> bool:
 
 
 def expected(rows: list[tuple[int, str | None]]) -> dict[int, str | None]:
-    seen, found = [], {}
+    seen, known, found = [], set(), {}
     for doc_id, text in sorted(rows):
         kept = []
         for line in (text or "").split("\n"):
@@ -25,8 +25,9 @@ def expected(rows: list[tuple[int, str | None]]) -> dict[int, str | None]:
                 if not any(within_one_word(words, old) for old in seen):
                     kept.append(line)
                 seen.append(words)
-            else:
+            elif not line.strip() or line not in known:
                 kept.append(line)
+            known.add(line)
         found[doc_id] = None if text is None else "\n".join(kept)
     return found
 
@@ -65,6 +66,13 @@ def test_repeated_rows_and_missing_ids(spark):
     assert found == [(0, line, 0), (1, "", 1), (1, "", 1), (1, "other", 1)]
 
 
+def test_short_lines_go_when_equal(spark):
+    rows = [(1, "Home\n\nChapter 1"), (2, "Home\n\nChapter 2\n \t"), (3, "Chapter 1\n \t\nhome\nhome")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_dropped) for r in linededup.drop_repeated_lines(frame).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("\nChapter 2\n \t", 1), 3: (" \t\nhome", 2)}
+
+
 def test_no_rows(spark):
     assert linededup.drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
