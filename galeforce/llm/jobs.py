@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galeforce.llm import bpe, decontaminate, langid, licenses, linededup, neardup, secrets, tokenstore, topk, toxicity
+from galeforce.llm import bpe, decontaminate, langid, licenses, linededup, neardup, personal, secrets, tokenstore, topk, toxicity
 from galeforce.session import work_path
 
 
@@ -119,3 +119,15 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the lines that an earlier document, or an earlier line, already has."""
     return linededup.drop_repeated_lines(table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data or words that give it away, so it can be sanitised."""
+    found = personal.find_personal_data(table(spark, data_dir, "documents"))
+    base = F.filter("findings", lambda f: f["kind"] < 4)
+    return found.select(
+        "doc_id",
+        *(personal.count_of(F.col("findings"), kind).alias(f"n_{name}") for kind, name in enumerate(personal.KINDS[:4])),
+        F.sha2(personal.listing(base), 256).alias("base_sha256"),
+        personal.listing(F.col("findings")).alias("spans"),
+    )
