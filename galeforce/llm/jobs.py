@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galeforce.llm import bpe, decontaminate, langid, licenses, linededup, neardup, personal, secrets, tokenstore, topk, toxicity
+from galeforce.llm import alignment, bpe, decontaminate, langid, licenses, linededup, neardup, personal, secrets, tokenstore, topk, toxicity
 from galeforce.session import work_path
 
 
@@ -131,3 +131,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(personal.listing(base), 256).alias("base_sha256"),
         personal.listing(F.col("findings")).alias("spans"),
     )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, to carry token weights from one to the other."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    found = alignment.align(table(spark, data_dir, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return found.select(F.col("doc_id").cast("long").alias("doc_id"), *alignment.NUMBERS, digest.alias("groups_sha256"))
