@@ -1,6 +1,6 @@
 """Which tokens of one vocabulary stand for which tokens of another, over a whole corpus.
 
-Every text is encoded by a byte-level BPE vocabulary (A) and by a vocabulary of pieces (B). A token of A and
+Every text is encoded by a byte-level BPE vocabulary (A) and by a vocabulary of pieces (B); a token of A and
 one of B are linked where their bytes overlap. Two passes read the texts:
 
 1. Each task counts in how many of its texts each pair of ids is linked. The distinct pairs get a minimal
@@ -9,35 +9,43 @@ one of B are linked where their bytes overlap. Two passes read the texts:
 2. Texts are aligned again and each link's count is looked up by its number. The pairs are kept in the order
    of their numbers to verify every look-up.
 
-No token of either vocabulary reaches across the beginning of white space, so a text is aligned piece by
-piece, and pieces that come again are looked up.
+Batches of texts are aligned as one long run of bytes. No token of B reaches across the beginning of white
+space, so B encodes each distinct piece of a batch once.
 """
 
 from __future__ import annotations
 
+import json
 import pickle
+import re
 from collections.abc import Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 
 from galeforce.llm.bpe import groups
-from galeforce.llm.fragments import PieceEncoder, byte_letters
+from galeforce.llm.fragments import byte_letters
 from galeforce.llm.shingles import mix
 from galeforce.session import shared_work_dir
 
 SHIFT = 16  # bits of a B id in a pair
 SHARDS = 64  # pairs are hashed and counted by their A id in so many parts
 BROADCAST_PAIRS = 4_000_000  # looked up in memory, 12 bytes each; more are joined
-CACHED_PIECES = 60_000
-CACHED_LENGTH = 64
-HELD_PAIRS = 4_000_000
+TOKEN_BYTES = 1_500_000  # of A ids that are aligned at a time
 NUMBERS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
+# How the first vocabulary parts a text before merging bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WHITE = " \t\n"
+CUT = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+").findall
+DIGITS = np.arange(1 << SHIFT).astype("S5").view(np.uint8).reshape(-1, 5)
+
 
 class PerfectHash:
     """Numbers for distinct keys from 0 on, without gaps, in about four bits a key.
@@ -100,71 +108,95 @@ class PairCounts:
         return found
 
 
-class Aligner(dict):
-    """Links, numbers and groups by piece of text; None for a piece that either vocabulary changes."""
+class Aligned(NamedTuple):
+    """The links of some texts, one after another.
 
-    def __init__(self, tokenizer_json: str, model: bytes, counts: PairCounts | None = None) -> None:
-        super().__init__()
-        self.encoder = PieceEncoder(tokenizer_json)
-        self.tokenizer = self.encoder.any.tokenizer
-        self.tokenizer.encode_special_tokens = True
-        letters = byte_letters()
-        names = {i: token for token, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
-        self.a = {i: bytes(letters.get(c, 63) for c in token) for i, token in names.items()}
-        self.pieces = SentencePieceProcessor(model_proto=model)
-        named = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
-        spaced = [name.replace("▁", " ") for name in named]
-        self.b = [bytes([int(name[1:-1], 16)]) if self.pieces.is_byte(i) else name.encode() for i, name in enumerate(spaced)]
-        # A return may end a piece of B, so texts with one aren't cut.
-        self.certain = not any(c in name.lstrip(" \t\n") for name in spaced for c in " \t\n")
-        self.counts = counts
-
-    def __missing__(self, piece: str):
-        found = self.aligned(piece)
-        if len(piece) <= CACHED_LENGTH:
-            if len(self) >= CACHED_PIECES:
-                self.clear()
-            self[piece] = found
-        return found
+    ``texts`` says where each text's links, groups, A tokens and B tokens begin, and where the last ones end. ``a`` and
+    ``b`` are the token ids, and whether a group ends with each.
+    """
 
-    def aligned(self, piece: str) -> tuple[bytes, bytes, str] | None:
-        one = self.tokenizer.encode(piece, add_special_tokens=False).ids
+    pairs: np.ndarray
+    texts: np.ndarray
+    a: tuple[np.ndarray, np.ndarray]
+    b: tuple[np.ndarray, np.ndarray]
+
+
+class Encoder:
+    """Encodes texts by both vocabularies, with the space that they put before each."""
+
+    def __init__(self, tokenizer_json: str, model: bytes) -> None:
+        letters = byte_letters()
+        named = json.loads(tokenizer_json)["model"]["vocab"]
+        ranks = {bytes(map(letters.__getitem__, name)): i for name, i in named.items() if all(c in letters for c in name)}
+        # Merges are numbered in their order, so ids are ranks; names of special tokens are no tokens here.
+        special = {t["content"] for t in json.loads(tokenizer_json)["added_tokens"]}
+        ranks = {token: i for token, i in ranks.items() if token.decode("utf-8", "replace") not in special}
+        self.a = Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.sizes_a = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes_a[list(ranks.values())] = [len(token) for token in ranks]
+        self.b = SentencePieceProcessor(model_proto=model)
+        names = [self.b.id_to_piece(i).replace("\u2581", " ") for i in range(self.b.get_piece_size())]
+        self.bytes_b = [bytes([int(n[1:-1], 16)]) if self.b.is_byte(i) else n.encode() for i, n in enumerate(names)]
+        self.sizes_b = np.array([len(token) for token in self.bytes_b])
+        # A return may end a piece, so texts with one aren't cut.
+        self.certain = not any(c in name.lstrip(WHITE) for name in names for c in WHITE)
+        self.known: dict[str, bytes | None] = {}
+
+    def pieces(self, texts: list[str]) -> list[bytes | None]:
+        """Ids of each text by the second vocabulary; None where it changes the text."""
+        parts = [CUT(text) if self.certain and "\r" not in text else [text] for text in texts]
+        distinct = set().union(*parts)
+        # What the last batch had is known; that bounds the memory.
+        self.known = {piece: self.known[piece] for piece in distinct if piece in self.known}
+        fresh = [piece for piece in distinct if piece not in self.known]
         # The letter keeps the model from putting a space of its own before the piece.
-        two = self.pieces.encode("x" + piece)[1:]
-        whole = piece.encode("utf-8", "replace")
-        if b"".join(map(self.a.__getitem__, one)) != whole or b"".join(map(self.b.__getitem__, two)) != whole:
-            return None
-        links, found, i, j = [], [], 0, 0
-        first, second = 0, 0  # where the group begins
-        end_a, end_b = len(self.a[one[0]]), len(self.b[two[0]])
-        while True:
-            links.append(one[i] << SHIFT | two[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                found.append(",".join(map(str, one[first:i])) + "|" + ",".join(map(str, two[second:j])))
-                first, second = i, j
-                if i == len(one):
-                    break
-            if step_a:
-                end_a += len(self.a[one[i]])
-            if step_b:
-                end_b += len(self.b[two[j]])
-        pairs = np.array(links, np.int64)
-        numbers = [len(one), len(two), len(found), len(links), 0, 0]
-        if self.counts:
-            counts = self.counts.of(pairs)
-            highest = [self.counts.highest[a] for a in (pairs >> SHIFT).tolist()]
-            numbers[4:] = int((counts == highest).sum()), int(counts.sum())
-        return pairs.tobytes(), np.array(numbers, np.int64).tobytes(), ";".join(found)
-
-    def cut(self, text: str | None) -> list[str]:
-        """The pieces of a text, with the space that both vocabularies put before it; none if they change it."""
-        if not text:
-            return []
-        text = " " + text
-        pieces = self.encoder.pieces(text) if self.certain and "\r" not in text else [text]
-        return [] if any(self[piece] is None for piece in set(pieces)) else pieces
+        for piece, (_, *ids) in zip(fresh, self.b.encode(["x" + piece for piece in fresh], num_threads=1), strict=True):
+            same = b"".join(map(self.bytes_b.__getitem__, ids)) == piece.encode()
+            self.known[piece] = np.array(ids, np.uint16).tobytes() if same else None
+        found = [[self.known[piece] for piece in part] for part in parts]
+        return [None if None in ids else b"".join(ids) for ids in found]
+
+    def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[bytes]]:
+        """Token ids of each text as 16-bit numbers; none of either kind where the second vocabulary changes the text."""
+        spaced = [" " + text if text else "" for text in texts]
+        two = [ids or b"" for ids in self.pieces(spaced)]
+        one = [np.array(self.a.encode_ordinary(text), np.uint16).tobytes() if ids else b"" for text, ids in zip(spaced, two, strict=True)]
+        return one, two
+
+
+def align_batch(batch: pa.RecordBatch, sizes: tuple[np.ndarray, np.ndarray]) -> Aligned:
+    """Links of the texts whose token ids are in columns a and b; ``sizes`` has the bytes of every token."""
+    ids = [batch.column(name).to_pylist() for name in ("a", "b")]
+    a, b = (np.frombuffer(b"".join(some), np.uint16).astype(np.int64) for some in ids)
+    ends_a, ends_b = np.cumsum(sizes[0][a]), np.cumsum(sizes[1][b])
+    size = int(ends_a[-1]) if len(a) else 0
+    at_a, at_b = np.zeros(size + 1, bool), np.zeros(size + 1, bool)
+    at_a[ends_a], at_b[ends_b] = True, True
+    # Between two neighbouring ends of either vocabulary lies what one token of each shares.
+    ends = np.flatnonzero(at_a | at_b)
+    before = [np.cumsum(at, dtype=np.int32)[ends - 1] for at in (at_a, at_b)]
+    both = at_a & at_b
+    starts = np.concatenate([[0], ends_a])[np.cumsum([0, *map(len, ids[0])]) // 2]
+    texts = np.stack([np.searchsorted(where, starts, "right") for where in (ends, np.flatnonzero(both), ends_a, ends_b)])
+    return Aligned(a[before[0]] << SHIFT | b[before[1]], texts, (a, both[ends_a]), (b, both[ends_b]))
+
+
+def listed(found: Aligned) -> pa.Array:
+    """The groups of each text as ``a1,a2|b1;a3|b2,b3``."""
+    (a, _), (b, _) = found.a, found.b
+    last = [found.a[1], found.b[1]]
+    closed = [np.concatenate([[0], np.flatnonzero(at) + 1]) for at in last]  # tokens up to the end of each group
+    group_a, group_b = (np.cumsum(at) - at for at in last)
+    rows = np.zeros((len(a) + len(b), 6), np.uint8)
+    place_a, place_b = np.arange(len(a)) + closed[1][group_a], np.arange(len(b)) + closed[0][group_b + 1]
+    rows[place_a, :5], rows[place_b, :5] = DIGITS[a], DIGITS[b]
+    rows[place_a, 5], rows[place_b, 5] = np.where(last[0], ord("|"), ord(",")), np.where(last[1], ord(";"), ord(","))
+    ends = found.texts[2] + found.texts[3]
+    rows[ends[1:][ends[1:] > ends[:-1]] - 1, 5] = 0
+    sizes = np.concatenate([[0], np.cumsum(np.count_nonzero(rows, axis=1))])
+    flat = rows.ravel()
+    buffers = [None, pa.py_buffer(sizes[ends].astype(np.int32)), pa.py_buffer(flat[flat != 0])]
+    return pa.Array.from_buffers(pa.string(), len(ends) - 1, buffers)
 
 
 def added(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -177,32 +209,35 @@ def added(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return pairs[first], np.add.reduceat(counts, first)
 
 
-def linked_pairs(docs: DataFrame, vocabularies) -> DataFrame:
-    """shard, pair and docs, the number of texts that link it, a row per pair and task."""
+def encoded(docs: DataFrame, files: tuple[str, bytes]) -> DataFrame:
+    """id, a and b, the token ids of both vocabularies as 16-bit numbers."""
+    vocabularies = docs.sparkSession.sparkContext.broadcast(files)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*vocabularies.value)
-        known = np.empty(0, np.int64), np.empty(0, np.int64)
-        held, size = [], 0
+        encoder = Encoder(*vocabularies.value)
+        for batch in groups(batches, "text"):
+            ids = (pa.array(some, pa.binary()) for some in encoder.encode(batch.column("text").to_pylist()))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *ids], names=["id", "a", "b"])
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            fresh = np.concatenate([np.empty(0, np.int64), *held])
-            return added(np.concatenate([known[0], fresh]), np.concatenate([known[1], np.ones(len(fresh), np.int64)]))
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, a binary, b binary")
 
-        for batch in groups(batches, "text"):
-            for text in batch.column("text").to_pylist():
-                parts = [aligner[piece][0] for piece in set(aligner.cut(text))]
-                held.append(np.unique(np.frombuffer(b"".join(parts), np.int64)))
-                size += len(held[-1])
-                if size > HELD_PAIRS:
-                    known, held, size = merged(), [], 0
-        pairs, counts = merged()
+
+def linked_pairs(tokens: DataFrame, shared) -> DataFrame:
+    """shard, pair and docs, the number of texts that link it, a row per pair and task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        for batch in groups(batches, "a", TOKEN_BYTES):
+            found = align_batch(batch, shared.value)
+            text = np.repeat(np.arange(batch.num_rows), np.diff(found.texts[0]))
+            once = np.unique(text << 2 * SHIFT | found.pairs) & ((1 << 2 * SHIFT) - 1)
+            pairs, counts = added(np.concatenate([pairs, once]), np.concatenate([counts, np.ones(len(once), np.int64)]))
         for at in range(0, len(pairs), 100_000):
             part = slice(at, at + 100_000)
             columns = [pa.array((pairs[part] >> SHIFT) % SHARDS, pa.int32()), pa.array(pairs[part]), pa.array(counts[part])]
             yield pa.RecordBatch.from_arrays(columns, names=["shard", "pair", "docs"])
 
-    return docs.select("text").mapInArrow(run, "shard int, pair long, docs long")
+    return tokens.select("a", "b").mapInArrow(run, "shard int, pair long, docs long")
 
 
 def hashed(partials: DataFrame) -> dict[int, tuple[PerfectHash, np.ndarray]]:
@@ -260,15 +295,16 @@ def align(docs: DataFrame, tokenizer_file: str, model_file: str, id_col: str = "
     shared_work_dir(spark)
     files = Path(tokenizer_file).read_text(encoding="utf-8"), Path(model_file).read_bytes()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    partials = linked_pairs(rows, spark.sparkContext.broadcast(files)).checkpoint()
-    distinct = partials.select("pair").distinct().count()
-    if distinct > BROADCAST_PAIRS:
-        return joined(rows, spark.sparkContext.broadcast(files), partials).withColumnRenamed("id", id_col)
+    tokens = encoded(rows, files).checkpoint()
+    encoder = Encoder(*files)
+    sizes = encoder.sizes_a, encoder.sizes_b
+    partials = linked_pairs(tokens, spark.sparkContext.broadcast(sizes)).checkpoint()
+    if partials.select("pair").distinct().count() > BROADCAST_PAIRS:
+        return joined(tokens, spark.sparkContext.broadcast((sizes, None)), partials).withColumnRenamed("id", id_col)
     hashes = hashed(partials)
     sums = summed(partials, hashes)
     counts = PairCounts({shard: (*hashes[shard], sums[shard]) for shard in hashes})
-    vocabularies = spark.sparkContext.broadcast((*files, counts))
-    found = rows.mapInArrow(described(vocabularies), description(rows))
+    found = tokens.mapInArrow(described(spark.sparkContext.broadcast((sizes, counts))), description(rows))
     return found.drop("pairs").withColumnRenamed("id", id_col)
 
 
@@ -277,31 +313,37 @@ def description(rows: DataFrame) -> str:
     return f"id {rows.schema['id'].dataType.simpleString()}, {numbers}, groups string, pairs array<long>"
 
 
-def described(vocabularies, with_pairs: bool = False):
-    """A function that turns texts into their numbers and groups, and their links if asked for."""
+def described(shared, with_pairs: bool = False):
+    """A function that turns token ids into their numbers and groups, and their links if asked for."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*vocabularies.value)
-        for batch in groups(batches, "text"):
-            numbers, texts, pairs = [], [], []
-            for text in batch.column("text").to_pylist():
-                found = [aligner[piece] for piece in aligner.cut(text)]
-                numbers.append(np.frombuffer(b"".join(f[1] for f in found), np.int64).reshape(-1, len(NUMBERS)).sum(axis=0))
-                texts.append(";".join(f[2] for f in found))
-                pairs.append(np.frombuffer(b"".join(f[0] for f in found), np.int64) if with_pairs else None)
-            columns = [pa.array(c) for c in np.array(numbers).reshape(-1, len(NUMBERS)).T]
-            columns = [batch.column("id"), *columns, pa.array(texts, pa.string()), pa.array(pairs, pa.list_(pa.int64()))]
+        sizes, counts = shared.value
+        for batch in groups(batches, "a", TOKEN_BYTES):
+            found = align_batch(batch, sizes)
+            numbers = [np.diff(found.texts[i]) for i in (2, 3, 1, 0)]
+            if counts:
+                distinct, which = np.unique(found.pairs, return_inverse=True)
+                docs = counts.of(distinct)
+                best = docs == np.array([counts.highest[a] for a in (distinct >> SHIFT).tolist()], np.int64)
+                sums = [np.concatenate([[0], np.cumsum(some[which], dtype=np.int64)]) for some in (best, docs)]
+                numbers += [np.diff(s[found.texts[0]]) for s in sums]
+            else:
+                numbers += [np.zeros(batch.num_rows, np.int64)] * 2
+            links = pa.nulls(batch.num_rows, pa.list_(pa.int64()))
+            if with_pairs:
+                links = pa.ListArray.from_arrays(found.texts[0].astype(np.int32), found.pairs)
+            columns = [batch.column("id"), *(pa.array(n, pa.int64()) for n in numbers), listed(found), links]
             yield pa.RecordBatch.from_arrays(columns, names=["id", *NUMBERS, "groups", "pairs"])
 
     return run
 
 
-def joined(rows: DataFrame, vocabularies, partials: DataFrame) -> DataFrame:
+def joined(tokens: DataFrame, shared, partials: DataFrame) -> DataFrame:
     """The result of :func:`align` where there are too many pairs for memory: links are joined with their counts."""
     counts = partials.groupBy("pair").agg(F.sum("docs").alias("docs"))
     highest = counts.groupBy(F.shiftright("pair", SHIFT).alias("a")).agg(F.max("docs").alias("highest"))
     counts = counts.join(highest, F.shiftright("pair", SHIFT) == F.col("a")).select("pair", "docs", (F.col("docs") == F.col("highest")).alias("best"))
-    found = rows.mapInArrow(described(vocabularies, with_pairs=True), description(rows))
+    found = tokens.mapInArrow(described(shared, with_pairs=True), description(tokens))
     found = found.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     links = found.select("row", F.explode("pairs").alias("pair")).groupBy("row", "pair").agg(F.count("*").alias("n"))
     sums = links.join(counts, "pair").groupBy("row").agg(

@@ -17,13 +17,13 @@ from galeforce.llm.fragments import byte_letters, piece_encoder
 GROUP_BYTES = 8_000_000
 
 
-def groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in order, in batches whose ``column`` holds about GROUP_BYTES at most."""
+def groups(batches: Iterator[pa.RecordBatch], column: str, size: int = GROUP_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in order, in batches whose ``column`` holds about ``size`` bytes at most."""
     for batch in batches:
         if not batch.num_rows:
             continue
         mean = batch.column(column).nbytes / batch.num_rows
-        rows = max(1, int(GROUP_BYTES / max(mean, 1)))
+        rows = max(1, int(size / max(mean, 1)))
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
 
