@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from galeforce import tables
 from galeforce.operators import calls, storms
 from galeforce.operators.grids import weather_split
+from galeforce.operators.regression import adjusted_effect
 from galeforce.plans.analysis import region_rows
 from galeforce.plans.calls import current_publication_series, legacy_publication_series, daily_area_calls
 from galeforce.plans.storms import BASELINE_DAYS, baseline_days
@@ -107,3 +108,20 @@ def call_delay_lag_correlation(spark: SparkSession, data_dir: str, max_lag: int
     )
     ok = (F.col("days") >= MIN_CORRELATION_DAYS) & (F.col("vw") > 0) & (F.col("vc") > 0)
     return stats.select(F.col("lag").cast("int").alias("lag"), "days", F.when(ok, F.col("r")).alias("corr_weather"))
+
+
+def adjusted_storm_effect(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
+    """How many delay minutes and calls a storm day adds, beside a level for its weekday and one for its month."""
+    panel = daily_rail_call_panel(spark, data_dir, rows).where("day is not null")
+    minutes = F.col("weather_minutes") + F.col("non_weather_minutes")
+    values = F.array(
+        F.struct(F.lit("delay_minutes").alias("measure"), minutes.alias("value")),
+        F.struct(F.lit("calls").alias("measure"), F.col("calls").cast("double").alias("value")),
+    )
+    days = panel.select("day", "storm_day", F.explode(values).alias("v")).where("v.value is not null")
+    days = days.select(
+        "v.*", F.col("storm_day").alias("flag"), F.weekday("day").alias("outer"), (F.year("day") * 12 + F.month("day")).alias("inner")
+    )
+    found = adjusted_effect(days).withColumnRenamed("flagged_days", "storm_days")
+    measures = spark.createDataFrame([("delay_minutes",), ("calls",)], "measure string")
+    return measures.join(found, "measure", "left").na.fill(0, ["days", "storm_days"])
