@@ -12,8 +12,7 @@ and write here uses one set of options that round-trips all of these:
 * timestamps keep microseconds.
 
 ``multiLine`` keeps each file in one task, because a quoted line break can only be found by
-reading from the start; parallelism comes from the number of files, as extracts arrive as many
-files.
+reading from the start. Files above LARGE_FILE bytes are read by many tasks each (``split_csv``).
 """
 
 from __future__ import annotations
@@ -32,10 +31,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from galeforce.sources import split_csv
+from galeforce.sources.split_csv import read_split
+
 # The functions this module runs inside Python tasks are shipped by value, so executors need only
 # pyspark, pandas and pyarrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(split_csv)
 
+LARGE_FILE = 256 * 1024 * 1024
 NEVER = "\u0001"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -53,6 +57,8 @@ READ_OPTIONS = {
     "recursiveFileLookup": "false",
 }
 
+PARSE_OPTIONS = {k: v for k, v in READ_OPTIONS.items() if k not in ("header", "multiLine", "pathGlobFilter", "recursiveFileLookup")}
+
 WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -98,27 +104,35 @@ def _literal(path: str) -> str:
 
 
 def file_headers(spark: SparkSession, folder: str, glob: str = "*.csv", probe_bytes: int = 65536) -> DataFrame:
-    """(path, names) for every matching file directly in ``folder``: the header record of each file.
+    """(path, length, names) for every matching file directly in ``folder``: its bytes and its header record.
 
     Files are listed by the ``binaryFile`` source with its content column pruned, so listing
     reads no data; each task then reads only the first record of its files. The result is one
     small row per file.
     """
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path")
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "length")
 
     def heads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             names = [_header(p, probe_bytes) for p in batch["path"]]
-            yield pd.DataFrame({"path": batch["path"], "names": names})
+            yield batch.assign(names=names)
+
+    return listing.mapInPandas(heads, "path string, length long, names array<string>")
+
+
+class DataFile(str):
+    """The path of a file, and whether it is large."""
 
-    return listing.mapInPandas(heads, "path string, names array<string>")
+    large = False
 
 
-def _layouts(spark: SparkSession, folder: str, glob: str) -> dict[tuple[str, ...], list[str]]:
+def _layouts(spark: SparkSession, folder: str, glob: str) -> dict[tuple[str, ...], list[DataFile]]:
     """Files grouped by header layout (names as written). One small row per file is collected."""
-    grouped: dict[tuple[str, ...], list[str]] = {}
+    grouped: dict[tuple[str, ...], list[DataFile]] = {}
     for row in file_headers(spark, folder, glob).collect():
-        grouped.setdefault(tuple(row["names"]), []).append(row["path"])
+        file = DataFile(row["path"])
+        file.large = row["length"] > LARGE_FILE
+        grouped.setdefault(tuple(row["names"]), []).append(file)
     if not grouped:
         raise FileNotFoundError(f"no {glob} files directly in {folder}")
     return grouped
@@ -126,7 +140,7 @@ def _layouts(spark: SparkSession, folder: str, glob: str) -> dict[tuple[str, ...
 
 def _read_layouts(
     spark: SparkSession,
-    layouts: dict[tuple[str, ...], list[str]],
+    layouts: dict[tuple[str, ...], list[DataFile]],
     required: list[str],
     out_names: list[str],
     multi_line: bool,
@@ -136,26 +150,33 @@ def _read_layouts(
     Layouts that hold the same number of columns and the wanted columns at the same positions
     (headers that differ only in case or in other columns) share one scan.
     """
-    scans: dict[tuple[int, tuple[int, ...]], list[str]] = {}
+    scans: dict[tuple[bool, int, tuple[int, ...]], list[str]] = {}
     for names, paths in layouts.items():
         position = {n.strip().upper(): i for i, n in enumerate(names)}
-        shape = (len(names), tuple(position[r.upper()] for r in required))
-        scans.setdefault(shape, []).extend(paths)
+        places = tuple(position[r.upper()] for r in required)
+        for path in paths:
+            scans.setdefault((multi_line and path.large, len(names), places), []).append(_literal(path))
     parts = []
-    for (width, positions), paths in scans.items():
+    for (large, width, positions), paths in scans.items():
         # Filled for rows that have more or fewer values than the header, which could not be bound.
         broken = StructField("_broken", StringType())
         schema = StructType([*(StructField(f"_c{i}", StringType()) for i in range(width)), broken])
-        df = (
-            spark.read.options(**READ_OPTIONS)
-            .option("pathGlobFilter", "*")
-            .option("multiLine", str(multi_line).lower())
-            .option("enforceSchema", "true")
-            .option("columnNameOfCorruptRecord", "_broken")
-            .schema(schema)
-            .csv([_literal(path) for path in paths])
-        )
-        message = F.concat(F.lit("a row has more or fewer values than the header in "), F.col("_metadata.file_path"))
+        if large:
+            df = read_split(spark, paths, schema, {**PARSE_OPTIONS, "columnNameOfCorruptRecord": "_broken"})
+        else:
+            df = (
+                spark.read.options(**READ_OPTIONS)
+                .option("pathGlobFilter", "*")
+                .option("multiLine", str(multi_line).lower())
+                .option("enforceSchema", "true")
+                .option("columnNameOfCorruptRecord", "_broken")
+                .schema(schema)
+                .csv(paths)
+                .withColumn("path", F.col("_metadata.file_path"))
+            )
+        # Naming a value keeps a data column in the scan, which Spark needs even for counting rows.
+        value = F.coalesce(F.concat(F.lit(", first value "), "_c0"), F.lit(""))
+        message = F.concat(F.lit("a row has more or fewer values than the header in "), "path", value)
         df = df.where(F.when(F.col("_broken").isNull(), True).otherwise(F.raise_error(message).cast("boolean")))
         parts.append(df.select(*[F.col(f"_c{i}").alias(o) for i, o in zip(positions, out_names)]))
     return reduce(DataFrame.unionByName, parts)
