@@ -25,7 +25,9 @@ SERIAL_EPOCH = "1899-12-30"
 RAIL_DATE = r"^([0-9]{2})-([A-Za-z]{3})-([0-9]{2})\z"
 RAIL_DATETIME = r"^([0-9]{2})-([A-Za-z]{3})-([0-9]{4}) ([0-9]{2}):([0-9]{2})\z"
 DAY_MONTH_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
-DAY_SERIAL = r"^[0-9]{1,6}\z"
+DAY_SERIAL = r"^[0-9]+\z"
+SHORT_SERIAL = r"^[0-9]{1,6}\z"
+LAST_SERIAL = 2_958_465  # 9999-12-31, the last day that dates written with four-digit years can name
 
 
 def month_number(abbrev: Column) -> Column:
@@ -71,9 +73,10 @@ def parse_day_month_year(c: Column | str) -> Column:
 
 
 def parse_day_serial(c: Column | str) -> Column:
-    """A whole number of one to six digits as days after 1899-12-30, else null."""
+    """A whole number as days after 1899-12-30, else null; so is a number of days beyond the year 9999."""
     c = col_of(c)
-    return F.when(c.rlike(DAY_SERIAL), F.date_add(F.lit(SERIAL_EPOCH).cast("date"), c.try_cast("int")))
+    days = c.try_cast("int")
+    return F.when(c.rlike(DAY_SERIAL) & (days <= LAST_SERIAL), F.date_add(F.lit(SERIAL_EPOCH).cast("date"), days))
 
 
 def parse_call_date(c: Column | str) -> Column:
@@ -83,11 +86,11 @@ def parse_call_date(c: Column | str) -> Column:
 
 
 def call_date_form(c: Column | str) -> Column:
-    """``dmy``, ``serial`` or ``invalid`` for a raw call date text."""
+    """``dmy``, ``serial`` (one to six digits) or ``invalid`` for a raw call date text."""
     c = col_of(c)
     return (
         F.when(parse_day_month_year(c).isNotNull(), F.lit("dmy"))
-        .when(parse_day_serial(c).isNotNull(), F.lit("serial"))
+        .when(c.rlike(SHORT_SERIAL), F.lit("serial"))
         .otherwise(F.lit("invalid"))
     )
 

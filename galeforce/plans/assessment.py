@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galeforce.operators import calls, cleaning, grids
@@ -67,6 +68,38 @@ def call_series(spark: SparkSession, inputs: AssessmentInputs, output_dir: str,
     return reuse_or_rebuild(spark, os.path.join(output_dir, "calls"), calls.SERIES_SCHEMA_DDL, build, refresh)
 
 
+def legacy_series(spark: SparkSession, legacy_calls_dir: str, output_dir: str) -> DataFrame:
+    """The area's series from legacy files alone, ordered by date; rows that don't parse are written to ``output_dir``."""
+    rows = calls.legacy_area_rows(read_by_header(spark, legacy_calls_dir, LEGACY_COLUMNS))
+    write_csv(calls.quarantined(rows), os.path.join(output_dir, "legacy_quarantine"))
+    return calls.series(rows).orderBy("DATE")
+
+
+def report_lines(tables: dict[str, DataFrame]) -> DataFrame:
+    """The lines of every report of :func:`run_assessment` in one table, numbered in each report's own order.
+
+    Reports have at most one line per month or day, so each is ordered in one task.
+    """
+    nothing = F.lit(None)
+
+    def lines(report: str, table: DataFrame, order: list, **columns) -> DataFrame:
+        position = F.row_number().over(Window.orderBy(*order))
+        kinds = {"day": "date", "non_weather_minutes": "double", "weather_minutes": "double", "storms": "array<string>", "calls": "int"}
+        values = (columns.get(name, nothing).cast(kind).alias(name) for name, kind in kinds.items())
+        return table.select(F.lit(report).alias("report"), position.alias("position"), *values)
+
+    minutes = {name: F.col(name) for name in ("non_weather_minutes", "weather_minutes")}
+    found = [lines("monthly", tables["monthly_report"], ["year", "month"], day=F.make_date("year", "month", F.lit(1)), **minutes)]
+    for name, table in tables.items():
+        if name.startswith("storm_month_"):
+            year, month = map(int, name.split("_")[2:])
+            day = F.make_date(F.lit(year), F.lit(month), "day")
+            found.append(lines(f"daily {year}-{month}", table, ["day"], day=day, storms=F.col("storms"), **minutes))
+    first = [F.asc("DATE"), F.asc_nulls_first("VALUE")]
+    found.append(lines("calls", tables["call_preview"], first, day=F.col("DATE"), calls=F.col("VALUE")))
+    return reduce(DataFrame.unionByName, found)
+
+
 def run_assessment(spark: SparkSession, inputs: AssessmentInputs, output_dir: str, refresh: bool = False) -> dict[str, DataFrame]:
     """Build every table of the assessment; report tables are also written under ``output_dir``."""
     clean = cleaned_delays(spark, inputs, output_dir, refresh)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from galeforce import tables
 from galeforce.functions.dates import call_date_form, parse_call_date
-from galeforce.functions.text import is_all_digits, unsigned_int_or_null
+from galeforce.functions.text import is_all_digits
 from galeforce.operators import calls
 from galeforce.session import job_output_folder
 from galeforce.sources.csv import reuse_or_rebuild, write_csv
@@ -72,8 +72,9 @@ def call_date_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct raw call date text of both publications with its form and meaning."""
     texts = tables.call_counts(spark, data_dir).select("date").unionAll(tables.call_counts_legacy(spark, data_dir).select("date"))
     counted = texts.groupBy(F.col("date").alias("raw_date")).agg(F.count(F.lit(1)).alias("rows"))
+    form = call_date_form(F.col("raw_date"))
     return counted.select(
-        "raw_date", call_date_form(F.col("raw_date")).alias("form"), parse_call_date(F.col("raw_date")).alias("parsed_date"), "rows"
+        "raw_date", form.alias("form"), F.when(form != "invalid", parse_call_date(F.col("raw_date"))).alias("parsed_date"), "rows"
     )
 
 
@@ -105,8 +106,8 @@ def _calls_received(spark: SparkSession, data_dir: str) -> DataFrame:
 def calls_by_contract_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly calls received per contract of the current publication."""
     rows = _calls_received(spark, data_dir)
-    v = unsigned_int_or_null(F.col("value"))
-    rows = rows.where(F.col("value").isNull() | v.isNotNull()).withColumn("v", v.cast("long"))
+    v = F.when(is_all_digits("value"), F.col("value").try_cast("long"))
+    rows = rows.where(F.col("value").isNull() | v.isNotNull()).withColumn("v", v)
     return rows.groupBy("contract_name", F.trunc("parsed_date", "month").alias("month_start")).agg(
         F.coalesce(F.sum("v"), F.lit(0)).alias("calls"), F.count_distinct("parsed_date").cast("int").alias("days")
     )

@@ -1,7 +1,7 @@
 -- after: kept_region_rows
 -- Parsed call rows of both publications, the area's stitched series and its daily calls.
 , cur AS (
-    SELECT c.*, coalesce(CASE WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN TRY_CAST(printf('%s-%02d-%02d', split_part(date, '/', 3), CAST(split_part(date, '/', 2) AS INT), CAST(split_part(date, '/', 1) AS INT)) AS DATE) END, CASE WHEN regexp_full_match(date, '[0-9]{1,6}') THEN CAST(DATE '1899-12-30' + CAST(date AS INT) AS DATE) END) AS pdate, CASE WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN TRY_CAST(printf('%s-%02d-%02d', split_part(date, '/', 3), CAST(split_part(date, '/', 2) AS INT), CAST(split_part(date, '/', 1) AS INT)) AS DATE) END AS dmy_date, CASE WHEN regexp_full_match(date, '[0-9]{1,6}') THEN CAST(DATE '1899-12-30' + CAST(date AS INT) AS DATE) END AS serial_date,
+    SELECT c.*, coalesce(CASE WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN TRY_CAST(printf('%s-%02d-%02d', split_part(date, '/', 3), CAST(split_part(date, '/', 2) AS INT), CAST(split_part(date, '/', 1) AS INT)) AS DATE) END, CASE WHEN regexp_full_match(date, '[0-9]+') AND TRY_CAST(date AS INT) <= 2958465 THEN CAST(DATE '1899-12-30' + TRY_CAST(date AS INT) AS DATE) END) AS pdate, CASE WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN TRY_CAST(printf('%s-%02d-%02d', split_part(date, '/', 3), CAST(split_part(date, '/', 2) AS INT), CAST(split_part(date, '/', 1) AS INT)) AS DATE) END AS dmy_date, CASE WHEN regexp_full_match(date, '[0-9]{1,6}') THEN CAST(DATE '1899-12-30' + CAST(date AS INT) AS DATE) END AS serial_date,
            CASE WHEN regexp_full_match(value, '[0-9]+') THEN TRY_CAST(value AS INT) END AS pvalue
     FROM call_counts c
 ), cur_series AS (

@@ -98,13 +98,13 @@ def _header(path: str, size: int) -> list[str]:
         return _read_first_record(stream, size)
 
 
-def _literal(path: str) -> str:
+def literal_path(path: str) -> str:
     """A path that Spark takes as it is, although it reads paths as patterns."""
     return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
 
 
-def file_headers(spark: SparkSession, folder: str, glob: str = "*.csv", probe_bytes: int = 65536) -> DataFrame:
-    """(path, length, names) for every matching file directly in ``folder``: its bytes and its header record.
+def file_headers(spark: SparkSession, folder: str | list[str], glob: str = "*.csv", probe_bytes: int = 65536) -> DataFrame:
+    """(path, length, names) for every matching file directly in ``folder`` or list of files: its bytes and its header record.
 
     Files are listed by the ``binaryFile`` source with its content column pruned, so listing
     reads no data; each task then reads only the first record of its files. The result is one
@@ -126,7 +126,7 @@ class DataFile(str):
     large = False
 
 
-def _layouts(spark: SparkSession, folder: str, glob: str) -> dict[tuple[str, ...], list[DataFile]]:
+def _layouts(spark: SparkSession, folder: str | list[str], glob: str) -> dict[tuple[str, ...], list[DataFile]]:
     """Files grouped by header layout (names as written). One small row per file is collected."""
     grouped: dict[tuple[str, ...], list[DataFile]] = {}
     for row in file_headers(spark, folder, glob).collect():
@@ -155,7 +155,7 @@ def _read_layouts(
         position = {n.strip().upper(): i for i, n in enumerate(names)}
         places = tuple(position[r.upper()] for r in required)
         for path in paths:
-            scans.setdefault((multi_line and path.large, len(names), places), []).append(_literal(path))
+            scans.setdefault((multi_line and path.large, len(names), places), []).append(literal_path(path))
     parts = []
     for (large, width, positions), paths in scans.items():
         # Filled for rows that have more or fewer values than the header, which could not be bound.
@@ -207,7 +207,7 @@ def read_text_folder(spark: SparkSession, folder: str, multi_line: bool = True,
 
 def read_by_header(
     spark: SparkSession,
-    folder: str,
+    folder: str | list[str],
     required: list[str],
     output_names: list[str] | None = None,
     glob: str = "*.csv",
@@ -218,7 +218,7 @@ def read_by_header(
     Files are grouped by header layout (read from each file's first line); each layout is scanned
     once by Spark's CSV reader with its own column positions, the required columns are picked by
     name in any case, and the layouts are stacked by name. A file lacking a required column makes
-    the read fail before any data is scanned, naming the file.
+    the read fail before any data is scanned, naming the file. ``folder`` may also be a list of files.
     """
     out_names = output_names or required
     layouts = _layouts(spark, folder, glob)

@@ -1,6 +1,6 @@
 """Incremental jobs over extract and publication files as they land.
 
-All three jobs read a landing folder with Structured Streaming's file source and keep their
+All jobs read a landing folder with Structured Streaming's file source and keep their
 progress in a checkpoint folder, so a restart resumes from the last committed micro-batch:
 
 * ``clean_delays_stream`` cleans each micro-batch as the batch job does and appends the cleaned
@@ -12,6 +12,9 @@ progress in a checkpoint folder, so a restart resumes from the last committed mi
   row per (day, flag), so it is bounded by the calendar, not by the data. Every micro-batch writes
   the complete totals into a folder named by its batch id, and readers take the newest committed
   one.
+* ``call_files_stream`` takes in call files whose column layouts differ, also ones that first appear while
+  it runs: the stream carries the names of new files, and each micro-batch binds the columns of its files by
+  their own headers.
 * ``call_series_stream`` filters, parses and quarantines arriving call rows and appends the kept
   ones, with the same per-batch idempotent output as the cleaning stream.
 
@@ -28,7 +31,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from galeforce.operators import calls, cleaning, grids
-from galeforce.sources.csv import finished_outputs
+from galeforce.sources.csv import literal_path, finished_outputs, read_by_header
+
+FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
 
 def _landing(spark: SparkSession, landing_dir: str, schema: StructType, max_files: int) -> DataFrame:
@@ -110,6 +115,36 @@ def read_latest_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(max(finished, key=lambda path: int(path.rpartition("=")[2])))
 
 
+def call_files_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    columns: list[str],
+    output_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int = 8,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start taking in ``*.csv`` files as they land, as text ``columns`` bound by each file's own header.
+
+    A file that lacks a column stops the stream with an error naming it, before any row of its micro-batch is appended;
+    once the file is mended, a restart goes on from there.
+    """
+
+    def write_batch(files: DataFrame, batch_id: int) -> None:
+        paths = [literal_path(row["path"]) for row in files.collect()]  # at most max_files_per_trigger
+        if paths:
+            read_by_header(spark, paths, columns).write.mode("overwrite").parquet(_batch_folder(output_dir, batch_id))
+
+    files = spark.readStream.format("binaryFile").schema(FILE_COLUMNS).option("pathGlobFilter", "*.csv")
+    writer = (
+        files.option("maxFilesPerTrigger", max_files_per_trigger).load(landing_dir).select("path")
+        .writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def call_series_stream(
     spark: SparkSession,
     landing_dir: str,

@@ -9,7 +9,7 @@ import datetime as dt
 import os
 
 from galeforce.operators import calls
-from galeforce.plans.assessment import AssessmentInputs, run_assessment
+from galeforce.plans.assessment import AssessmentInputs, call_series, cleaned_delays, legacy_series, report_lines, run_assessment
 from tests import xlsx
 
 D = dt.date
@@ -49,7 +49,7 @@ def test_assessment_from_files(spark, scratch):
     _write(f"{scratch}/calls", "b.csv", "VALUE,DAY,CONTRACT_NAME,ITEM_NUMBER,DATE\n410,Wed,Pendale 111AF1,A01,31/03/2021\n")
     _write(f"{scratch}/legacy", "l.csv", "date,contract_name,measure_5_3,measure_5_7\n30/03/2021,Pendale 111AF1,390,1\n")
     windows = spark.createDataFrame(
-        [("Storm Alder", D(2026, 1, 8), D(2026, 1, 9)), ("Storm Dogwood", D(2024, 11, 12), D(2024, 11, 14))],
+        [("Storm Alder", D(2026, 1, 7), D(2026, 1, 10)), ("Storm Dogwood", D(2024, 11, 5), D(2024, 11, 6))],
         "storm_name string, start_date date, end_date date",
     )
     inputs = AssessmentInputs(f"{scratch}/rail", f"{scratch}/books", f"{scratch}/calls", f"{scratch}/legacy", windows)
@@ -65,11 +65,40 @@ def test_assessment_from_files(spark, scratch):
     assert [(r.DATE, r.VALUE) for r in out["call_preview"].collect()] == [
         (D(2021, 3, 30), 390), (D(2021, 3, 31), 410), (D(2022, 10, 29), 700), (D(2022, 10, 30), 650)
     ]
+    lines = [tuple(row) for row in report_lines(out).collect()]
+    daily = [(r[1], r[2].day, r[3], r[4], r[5], r[6]) for r in lines if r[0] == "daily 2026-1"]
+    assert daily == [(1, 8, 4.0, 10.5, ["Storm Alder"], None), (2, 9, 0.0, 20.0, ["Storm Alder"], None), (3, 11, 6.0, 0.0, None, None)]
+    assert [r for r in lines if r[0] == "monthly"] == [
+        ("monthly", 1, D(2024, 2, 1), 0.0, 0.0, None, None),
+        ("monthly", 2, D(2024, 11, 1), 0.0, 30.0, None, None),
+        ("monthly", 3, D(2026, 1, 1), 10.0, 30.5, None, None),
+    ]
+    assert [r for r in lines if r[0] == "daily 2024-11"] == [("daily 2024-11", 1, D(2024, 11, 23), 0.0, 30.0, None, None)]
+    assert [r[1:3] + r[6:] for r in lines if r[0] == "calls"][:2] == [(1, D(2021, 3, 30), 390), (2, D(2021, 3, 31), 410)]
     exported = spark.read.option("header", True).csv(f"{scratch}/out/monthly_weather_delays").count()
     assert exported == 3
 
     # A second run reuses the finished tables: removing the raw inputs changes nothing.
     os.remove(f"{scratch}/rail/a.csv")
     again = run_assessment(spark, inputs, f"{scratch}/out")
+    assert [tuple(row) for row in report_lines(again).collect()] == lines
     assert again["clean"].count() == 7
     assert calls.SERIES_SCHEMA_DDL == "DATE date, VALUE int"
+
+
+def test_malformed_rows_are_set_aside_beside_the_written_tables(spark, scratch):
+    _write(f"{scratch}/rail", "a.csv", RAIL_A + "10,31-FEB-26,73000,85739,84208,84207,1,M,XW,no such day\n")
+    sheets = {"Stanox Codes": [["A", "B"], ["73000", "FAR"]], "Incident Reason": [["A", "B", "C"], ["XW", "High winds", True]]}
+    _write(f"{scratch}/books", "glossary.xlsx", xlsx.build(sheets), "wb")
+    _write(f"{scratch}/calls", "a.csv", "date,item_number,contract_name,day,value\n29/10/2022,A01,Pendale,Sat,\"1,204\"\n2958465,A01,Pendale,Fri,5\n")
+    _write(f"{scratch}/legacy", "l.csv", "date,contract_name,measure_5_3\n32/03/2021,Pendale 111AF1,390\n30/03/2021,Pendale 111AF1,391\n")
+    inputs = AssessmentInputs(f"{scratch}/rail", f"{scratch}/books", f"{scratch}/calls", f"{scratch}/legacy", None)
+
+    def problems(name: str) -> list[str]:
+        return [row.problem for row in spark.read.option("header", True).csv(f"{scratch}/out/{name}").collect()]
+
+    assert cleaned_delays(spark, inputs, f"{scratch}/out").count() == 3
+    assert [(r.DATE, r.VALUE) for r in call_series(spark, inputs, f"{scratch}/out").orderBy("DATE").collect()] == [(D(2021, 3, 30), 391), (D(9999, 12, 31), 5)]
+    assert [r.VALUE for r in legacy_series(spark, f"{scratch}/legacy", f"{scratch}/out").collect()] == [391]
+    assert problems("quarantine") == ["date"] and problems("legacy_quarantine") == ["date"]
+    assert sorted(problems("call_quarantine")) == ["date", "value"]

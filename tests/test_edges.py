@@ -65,7 +65,7 @@ def test_serial_zero_is_the_serial_epoch(spark):
     from galeforce.functions import parse_call_date
 
     df = spark.createDataFrame([("0",), ("1",), ("0044864",)], "v string")
-    assert [r[0] for r in df.select(parse_call_date("v")).collect()] == [D(1899, 12, 30), D(1899, 12, 31), None]
+    assert [r[0] for r in df.select(parse_call_date("v")).collect()] == [D(1899, 12, 30), D(1899, 12, 31), D(2022, 10, 30)]
 
 
 def test_a_table_that_outgrows_the_limit_is_no_longer_broadcast(spark, scratch):

@@ -64,8 +64,9 @@ def test_call_dates_accept_unpadded_and_serial_forms(spark):
         None,
         None,
         None,
-        None,
+        dt.date(5280, 2, 15),
     ]
+    assert one_column(spark, ["2958465", "2958466", "99999999999"], parse_call_date) == [dt.date(9999, 12, 31), None, None]
     assert one_column(spark, values, call_date_form) == [
         "dmy", "dmy", "serial", "serial", "invalid", "invalid", "invalid", "invalid", "invalid", "invalid",
     ]

@@ -40,10 +40,10 @@ RAW = [
     ("14", "11-JAN-26", "73000", "85739", " 85000", "", "", " ", "xw", "padded code, blanks, lower reason"),
 ]
 WINDOWS = [
-    ("Storm Alder", D(2026, 1, 8), D(2026, 1, 9)),
+    ("Storm Alder", D(2026, 1, 7), D(2026, 1, 10)),
     ("Storm Birch", D(2026, 1, 20), D(2026, 1, 21)),
     ("Storm Cedar", D(2026, 1, 26), D(2026, 1, 27)),
-    ("Storm Dogwood", D(2024, 11, 12), D(2024, 11, 14)),
+    ("Storm Dogwood", D(2024, 11, 5), D(2024, 11, 6)),
     ("Storm Zed", D(2026, 1, 9), D(2026, 1, 9)),
     ("Backwards", D(2026, 1, 11), D(2026, 1, 10)),
 ]

@@ -128,3 +128,28 @@ def test_quarantine_reads_as_empty_when_no_row_was_malformed(spark, tables_root,
     found = extracts.read_quarantine(spark, f"{scratch}/table")
     assert found.count() == 0
     assert set(found.columns) == {*cleaning.RAW_COLUMNS, "problem"}
+
+
+def test_call_files_with_new_layouts_are_taken_in_while_streaming(spark, scratch):
+    landing, out, cp = (os.path.join(scratch, p) for p in ("landing", "out", "cp"))
+    os.makedirs(landing)
+
+    def land(name: str, text: str) -> None:
+        with open(f"{landing}/{name}", "w") as file:
+            file.write(text)
+
+    def run() -> list[tuple]:
+        jobs.call_files_stream(spark, landing, ["DATE", "VALUE"], out, cp).awaitTermination()
+        return sorted(map(tuple, jobs.read_appended(spark, out, ["DATE", "VALUE"]).collect()))
+
+    land("a.csv", 'date,value\n1,"x\ny"\n1,"x\ny"\n')
+    land("notes.txt", "no data")
+    assert run() == [("1", "x\ny")] * 2
+    land("b [1].csv", "Value,more,Date\n5,z,2\n")
+    assert run() == [("1", "x\ny")] * 2 + [("2", "5")]
+    # A file without one of the columns stops the stream until it is mended.
+    land("c.csv", "date,other\n3,6\n")
+    with pytest.raises(Exception, match="c.csv"):
+        run()
+    land("c.csv", "date,value\n3,6\n")
+    assert run() == [("1", "x\ny")] * 2 + [("2", "5"), ("3", "6")] == run()
