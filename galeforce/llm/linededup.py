@@ -119,12 +119,12 @@ def near_copies(classes: DataFrame, docs: DataFrame) -> DataFrame:
     return both.where(rest("words", "missing") == rest("e_words", "e_missing")).select("h0", "h1").distinct()
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """doc_id, text without repeated lines, and n_dropped, a row per row of ``docs`` (doc_id, text).
 
     A line goes if an earlier line (by doc_id, then place) equals it, or differs in one word where both have
     LEAST_WORDS words or more. Blank lines stay, as they part paragraphs. A null text stays null. Rows without doc_id come first; rows that repeat both id and
-    text are one document, so they lose the same lines. Other columns are ignored.
+    text are one document, so they lose the same lines. Of other columns, those named in ``keep`` are carried along.
     """
     spark = docs.sparkSession
     lines = lines_of(docs).withColumn("words", F.split("line", " "))
@@ -151,12 +151,14 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     gone = hashed.select("h0", "h1", "place").join(copied.unionByName(near), ["h0", "h1"]).where("near or first < place")
     by_text = gone.groupBy("place.doc_id", "place.text_key").agg(F.collect_set("place.line_no").alias("gone"))
 
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).alias("d")
+    others = [F.col(f"`{name}`").alias(f"kept{i}") for i, name in enumerate(keep or [])]
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), *others).alias("d")
     match = F.col("d.doc_id").eqNullSafe(F.col("g.doc_id")) & (F.col("d.text_key") == F.col("g.text_key"))
-    joined = keyed.join(by_text.alias("g"), match, "left").select("d.doc_id", "text", "gone")
+    joined = keyed.join(by_text.alias("g"), match, "left").select("d.doc_id", "text", "gone", *(f"kept{i}" for i in range(len(others))))
     kept = F.filter(F.split("text", "\n", -1), lambda line, at: ~F.array_contains("gone", at))
     return joined.select(
         "doc_id",
         F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
         F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("n_dropped"),
+        *(F.col(f"kept{i}").alias(name) for i, name in enumerate(keep or [])),
     )
