@@ -37,17 +37,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     everyone = nodes.select("node").unionByName(both.select(F.col("src").alias("node"))).distinct()
     labels = everyone.withColumn("label", F.col("node")).checkpoint()
     while True:
-        offers = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        smallest = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        offers = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label", F.lit(None).alias("old"))
+        # Each node's own label comes along, so the written round tells which labels it changed.
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        smallest = own.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         parent = smallest.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
-        jumped = smallest.join(parent, smallest["label"] == parent["p_node"]).select(
-            "node", F.least(F.col("label"), F.col("p_label")).alias("label")
-        )
-        # Flag changed labels in the same pass that is checkpointed, so the convergence test only
-        # counts flags in the written round.
-        previous = labels.withColumnRenamed("label", "old")
-        changed_label = F.col("old").isNull() | (F.col("label") != F.col("old"))
-        flagged = jumped.join(previous, "node", "left").withColumn("changed", changed_label).drop("old")
+        label = F.least(F.col("label"), F.col("p_label"))
+        jumped = smallest.join(parent, smallest["label"] == parent["p_node"])
+        flagged = jumped.select("node", label.alias("label"), (label != F.col("old")).alias("changed"))
         flagged = flagged.checkpoint()
         changed = flagged.where(F.col("changed")).count()
         labels = flagged.drop("changed")
