@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from galeforce.session import release_shuffles
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node id of the node's component.
@@ -48,5 +50,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         flagged = flagged.checkpoint()
         changed = flagged.where(F.col("changed")).count()
         labels = flagged.drop("changed")
+        release_shuffles(nodes.sparkSession)
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))

@@ -76,6 +76,14 @@ def shared_work_dir(spark: SparkSession) -> str:
     return local
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished work, for jobs that shuffle again and again.
+
+    It deletes them once nothing refers to them, which it notices only when the driver's JVM collects garbage.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared working folder."""
     return os.path.join(shared_work_dir(spark), *parts)
