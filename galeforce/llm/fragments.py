@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 
 WHITE_SPACE = " \t\n\r"
 UNCOMMON_SPACE = "\u0085\u00a0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
-# Pieces kept per Python worker, and the longest piece worth keeping: together they bound the memory.
-CACHED_PIECES = 1_500_000
+# Pieces that one table keeps, and the longest piece worth keeping: with about 200 bytes a piece, 80 MB a table.
+CACHED_PIECES = 400_000
 CACHED_LENGTH = 64
 
 
@@ -58,17 +58,24 @@ def cuts(tokenizer: Tokenizer) -> tuple[str, str]:
 
 
 class Learned(dict):
-    """Ids by piece of text, as 32-bit integers; ``before`` is what the keys leave out in front."""
+    """Ids by piece of text, as 32-bit integers; ``before`` is what the keys leave out in front.
+
+    Once half of what may be kept has come in, it becomes ``older``, and what it replaces is forgotten unless used again.
+    """
 
     def __init__(self, tokenizer: Tokenizer, before: str = "") -> None:
         super().__init__()
         self.tokenizer, self.before = tokenizer, before
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, key: str) -> bytes:
-        piece = key if key.startswith("\n") else self.before + key
-        ids = array("i", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        ids = self.older.get(key)
+        if ids is None:
+            piece = key if key.startswith("\n") else self.before + key
+            ids = array("i", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
         if len(key) <= CACHED_LENGTH:
-            if len(self) >= CACHED_PIECES:
+            if len(self) >= CACHED_PIECES // 2:
+                self.older = dict(self)
                 self.clear()
             self[key] = ids
         return ids
