@@ -209,10 +209,14 @@ def widened(groups: DataFrame, links: DataFrame) -> DataFrame:
     label = groups.select("node", "component")
     joined = links.join(label.toDF("src", "group_a"), "src", "left").join(label.toDF("dst", "group_b"), "dst", "left")
     joined = joined.select(F.coalesce("group_a", "src").alias("src"), F.coalesce("group_b", "dst").alias("dst"))
+    joined = joined.where("src != dst").distinct().checkpoint()
+    if joined.isEmpty():
+        return label
     wider = connected_components(label.select("node").limit(0), joined).toDF("component", "wider")
-    return groups.join(wider, "component", "full").select(
-        F.coalesce("node", "component").alias("node"), F.coalesce("wider", "component").alias("component")
-    )
+    # Spark can split a large group in this join, as it couldn't in a full one.
+    known = label.join(wider, "component", "left").select("node", F.coalesce("wider", "component").alias("component"))
+    alone = wider.join(label.select("component").distinct(), "component", "left_anti").toDF("node", "component")
+    return known.unionByName(alone)
 
 
 def join_crowds(groups: DataFrame, links: DataFrame, pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
