@@ -45,15 +45,16 @@ def solve(cells: pd.DataFrame) -> tuple[float | None, float | None]:
 def adjusted_effect(rows: DataFrame) -> DataFrame:
     """For each ``measure``: days, flagged days, and what ``flag`` adds to ``value`` beside levels ``outer`` and ``inner``."""
     flag, value = F.col("flag").cast("double"), F.col("value").cast("double")
-    # Values are taken from their mean, which changes no effect and keeps the sums of squares exact.
-    means = rows.groupBy("measure").agg(F.avg(value).alias("mean"))
-    value = value - F.col("mean")
-    cells = rows.join(means, "measure").groupBy("measure", "outer", "inner").agg(
-        F.count("*").alias("n"), F.sum(flag).alias("d"), F.sum(value).alias("y"), F.sum(flag * value).alias("dy"), F.sum(value * value).alias("yy")
+    cells = rows.groupBy("measure", "outer", "inner").agg(
+        F.count("*").alias("n"), F.sum(flag).alias("d"), F.sum(value).alias("y"), F.sum(flag * value).alias("dy"), F.var_pop(value).alias("spread")
     )
 
     def run(cells: pd.DataFrame) -> pd.DataFrame:
-        effect, error = solve(cells)
+        # Values are taken from their mean, which changes no effect and keeps the sums of squares exact.
+        n, y = cells["n"], cells["y"]
+        mean = y.sum() / n.sum()
+        centred = cells.assign(y=y - mean * n, dy=cells["dy"] - mean * cells["d"], yy=n * cells["spread"] + n * (y / n - mean) ** 2)
+        effect, error = solve(centred)
         found = [(cells["measure"][0], int(cells["n"].sum()), int(cells["d"].sum()), effect, error)]
         return pd.DataFrame(found, columns=["measure", "days", "flagged_days", "effect", "std_error"])
 
