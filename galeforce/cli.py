@@ -17,12 +17,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from galeforce.plans import analysis, calls, joint, models, rail, reports, storms
+from galeforce.plans import analysis, calls, history, joint, models, network, rail, reports, storms
 from galeforce.plans.assessment import AssessmentInputs, run_assessment
 from galeforce.session import LARGE_CLUSTER_CONF, build_session
 from galeforce.sources.csv import write_csv
 
-PLAN_MODULES = [rail, reports, analysis, storms, calls, joint, models]
+PLAN_MODULES = [rail, reports, analysis, storms, calls, joint, models, network, history]
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from galeforce import tables
 from galeforce.functions.calendar import PERIOD_LABEL, financial_period_end, financial_period_label, financial_period_start
 from galeforce.operators import cleaning, storms
-from galeforce.operators.lookups import decode_reasons
+from galeforce.operators.lookups import bounded_broadcast, decode_reasons
 from galeforce.plans.calls import daily_area_calls
 from galeforce.session import shared_work_dir
 
@@ -46,6 +46,28 @@ def delay_total_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delay_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delay record with the span of time in which it was the published figure.
+
+    A record that an issue holds several times has numbered copies. A copy's row lasts over all successive issues of its period that hold
+    it; ``valid_to`` is null while it stands. Rows are counted per issue before copies are told apart, and copies are dealt out on their own, so
+    a record that repeats without end fills no task.
+    """
+    fields = [c for c in cleaning.RAW_COLUMNS if c != "loaded_at"]
+    records = tables.delay_records(spark, data_dir)
+    of_period = Window.partitionBy("financial_year_period").orderBy("loaded_at")
+    issues = records.select("financial_year_period", "loaded_at").distinct()
+    issues = issues.withColumns({"issue": F.row_number().over(of_period), "next_at": F.lead("loaded_at").over(of_period)})
+
+    counted = records.groupBy(*fields, "loaded_at").agg(F.count("*").cast("int").alias("n"))
+    counted = counted.join(bounded_broadcast(issues), ["financial_year_period", "loaded_at"])
+    copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n"))))
+    place = F.row_number().over(Window.partitionBy(*fields, "copy").orderBy("issue"))
+    runs = copies.withColumn("run", F.col("issue") - place).groupBy(*fields, "copy", "run")
+    spans = runs.agg(F.min("loaded_at").alias("valid_from"), F.max(F.struct("issue", "next_at")).alias("last"))
+    return spans.select(*fields, "copy", "valid_from", F.col("last.next_at").alias("valid_to"))
+
+
 def period_days(labels: DataFrame) -> DataFrame:
     """first_day and last_day of each distinct financial period named in ``label``; other texts name none."""
     year, number = (F.regexp_extract("label", PERIOD_LABEL, group).try_cast("int") for group in (1, 3))
@@ -71,7 +93,8 @@ def source_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = tables.delay_records(spark, data_dir).select(F.col("financial_year_period").alias("label"))
     extracts = period_days(labels).select(F.lit("delays").alias("source"), "first_day", "last_day")
     called = daily_area_calls(spark, data_dir).where("day is not null").select(F.lit("calls").alias("source"), F.col("day").alias("first_day"), F.col("day").alias("last_day"))
-    gaps = gaps_between(extracts.unionByName(called))
+    shared_work_dir(spark)
+    gaps = gaps_between(extracts.unionByName(called)).checkpoint()
     stormy = storms.window_days(tables.storm_windows(spark, data_dir)).select("day").distinct()
     hidden = gaps.withColumn("day", F.explode(F.sequence("first_day", "last_day"))).join(stormy, "day")
     hidden = hidden.groupBy("source", "first_day").agg(F.count("*").cast("int").alias("storm_days"))

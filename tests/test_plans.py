@@ -61,7 +61,7 @@ ACTING = {
     "storm_recovery_days",
 }
 # Jobs that read the records twice on purpose: an aggregate broadcast back instead of a shuffle.
-TWO_PASS = {"latest_extract_issue", "repeated_delay_rows", "reissue_restatement_audit"}
+TWO_PASS = {"latest_extract_issue", "repeated_delay_rows", "reissue_restatement_audit", "delay_record_history"}
 
 
 def test_jobs_read_each_input_table_once(spark, tables_root):
