@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galeforce.session import release_shuffles
+from galeforce.session import compact, release_shuffles, tasks_for
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -28,29 +28,31 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (direction ignored). Edge
     endpoints missing from ``nodes`` are nodes too.
     """
-    both = (
+    spark = nodes.sparkSession
+    both = compact(
         edges.select("src", "dst")
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .where(F.col("src") != F.col("dst"))
         .distinct()
-        .checkpoint()
     )
     # Every node starts as its own label: the given nodes and every edge endpoint.
     everyone = nodes.select("node").unionByName(both.select(F.col("src").alias("node"))).distinct()
-    labels = everyone.withColumn("label", F.col("node")).checkpoint()
+    labels = compact(everyone.withColumn("label", F.col("node")))
+    tasks = tasks_for(spark, both.count() + labels.count())
     while True:
         offers = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label", F.lit(None).alias("old"))
         # Each node's own label comes along, so the written round tells which labels it changed.
         own = labels.select("node", "label", F.col("label").alias("old"))
-        smallest = own.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
+        offered = own.unionByName(offers.coalesce(tasks))
+        smallest = offered.groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         parent = smallest.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
         label = F.least(F.col("label"), F.col("p_label"))
-        jumped = smallest.join(parent, smallest["label"] == parent["p_node"])
+        jumped = smallest.coalesce(tasks).join(parent, F.col("label") == F.col("p_node"))
         flagged = jumped.select("node", label.alias("label"), (label != F.col("old")).alias("changed"))
-        flagged = flagged.checkpoint()
+        flagged = flagged.coalesce(tasks).checkpoint()
         changed = flagged.where(F.col("changed")).count()
         labels = flagged.drop("changed")
-        release_shuffles(nodes.sparkSession)
+        release_shuffles(spark)
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
 
@@ -61,7 +63,7 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
     ``edges`` has ``src`` and ``dst`` (direction ignored). The trees grow from the smallest node of each component by one
     layer a round, so the number of rounds is the longest of the shortest paths from there.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
+    both = compact(edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     parts = connected_components(both.select(F.col("src").alias("node")).limit(0), both)
     layer = parts.where("node = component").select("node", F.lit(None).cast(both.schema["src"].dataType).alias("parent"), F.col("node").alias("root"))
     reached = layer = layer.checkpoint()

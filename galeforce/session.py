@@ -6,7 +6,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -84,6 +84,24 @@ def release_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
+ROWS_PER_TASK = 500_000  # of tables with a few numbers a row
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Tasks for a narrow table of so many rows: one a core, or more where that is too many rows each.
+
+    Jobs that shuffle small tables again and again pass it to ``coalesce``. Otherwise every shuffle has as many tasks, and files, as the session
+    has shuffle partitions, which are meant for the large tables.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+
+
+def compact(table: DataFrame) -> DataFrame:
+    """A narrow table, stored, in partitions by its number of rows."""
+    stored = table.checkpoint()
+    return stored.coalesce(tasks_for(table.sparkSession, stored.count()))
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared working folder."""
     return os.path.join(shared_work_dir(spark), *parts)
