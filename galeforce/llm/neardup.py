@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from galeforce.llm.shingles import shingle_set
 from galeforce.operators.graph import connected_components
-from galeforce.session import shared_work_dir
+from galeforce.session import compact, shared_work_dir
 
 SIGNATURE = 128  # values, one byte each
 TREES = 10
@@ -209,7 +209,7 @@ def widened(groups: DataFrame, links: DataFrame) -> DataFrame:
     label = groups.select("node", "component")
     joined = links.join(label.toDF("src", "group_a"), "src", "left").join(label.toDF("dst", "group_b"), "dst", "left")
     joined = joined.select(F.coalesce("group_a", "src").alias("src"), F.coalesce("group_b", "dst").alias("dst"))
-    joined = joined.where("src != dst").distinct().checkpoint()
+    joined = compact(joined.where("src != dst").distinct())
     if joined.isEmpty():
         return label
     wider = connected_components(label.select("node").limit(0), joined).toDF("component", "wider")
@@ -225,27 +225,27 @@ def join_crowds(groups: DataFrame, links: DataFrame, pairs: DataFrame, classes:
     def grouped(members: DataFrame) -> DataFrame:
         return members.join(groups.toDF("class", "found"), "class", "left").withColumn("component", F.coalesce("found", "class")).drop("found")
 
-    crowded = grouped(pairs.where("full").select(F.explode(F.array("a", "b")).alias("class")).distinct()).checkpoint()
+    crowded = compact(grouped(pairs.where("full").select(F.explode(F.array("a", "b")).alias("class")).distinct()))
     ends = crowded.select("class", "component")
     between = pairs.join(ends.toDF("a", "src"), "a").join(ends.toDF("b", "dst"), "b").where("src != dst")
-    between = between.select("src", "dst").distinct().checkpoint()
+    between = compact(between.select("src", "dst").distinct())
     if between.isEmpty():
         return groups
     crowds = connected_components(between.select(F.col("src").alias("node")).limit(0), between).toDF("component", "crowd")
     sized = classes.select("class", "n_shingles")
-    members = crowded.join(crowds, "component").join(sized, "class").select("crowd", "class", "n_shingles").checkpoint()
+    members = compact(crowded.join(crowds, "component").join(sized, "class").select("crowd", "class", "n_shingles"))
 
     degrees = links.select(F.explode(F.array("src", "dst")).alias("class")).groupBy("class").agg(F.count("*").alias("links"))
     known = members.join(degrees, "class", "left")
     most = known.groupBy("crowd").agg(F.max(F.struct(F.coalesce("links", F.lit(0)), "class")).alias("most"))
     hubs = members.join(most, "crowd").withColumn("loose", F.col("class") == F.col("most.class")).drop("most")
-    groups = widened(groups, compared(hubs, sets, percent).checkpoint()).checkpoint()
+    groups = compact(widened(groups, compact(compared(hubs, sets, percent))))
 
-    members = grouped(members).checkpoint()
+    members = compact(grouped(members))
     counts = members.groupBy("crowd", "component").agg(F.count("*").alias("n"))
     largest = counts.groupBy("crowd").agg(F.max(F.struct("n", "component")).alias("largest"))
     rest = members.join(largest, "crowd").withColumn("loose", F.col("component") != F.col("largest.component"))
-    return widened(groups, compared(rest.drop("largest", "component"), sets, percent).checkpoint())
+    return widened(groups, compact(compared(rest.drop("largest", "component"), sets, percent)))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -262,9 +262,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     classes = linked.groupBy("class_key").agg(
         F.min("doc_id").alias("class"), F.any_value("signature").alias("signature"), F.any_value("n_shingles").alias("n_shingles")
     )
-    classes = classes.checkpoint()
+    classes = compact(classes)
     # Two partners of one document differ by twice the limit at most.
-    pairs = forest_candidates(classes, 2 * percent / 100 - 1 - WIDE_SLACK).checkpoint()
+    pairs = compact(forest_candidates(classes, 2 * percent / 100 - 1 - WIDE_SLACK))
     candidates = pairs.where(F.col("agreed") >= percent / 100 - SLACK).drop("full")
 
     # Full sets only of documents that stand for a class with candidates or in a crowd.
@@ -277,7 +277,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     ends = candidates.withColumn("end", F.explode(F.array("a", "b")))
     best = Window.partitionBy("end").orderBy(F.desc("agreed"), "a", "b")
     first = ends.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= FIRST)
-    links = confirmed(first.select("a", "b").distinct(), sets, percent).checkpoint()
+    links = compact(confirmed(first.select("a", "b").distinct(), sets, percent))
     nodes = classes.select(F.col("class").alias("node"))
     groups = connected_components(nodes.limit(0), links)
 
@@ -288,7 +288,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .join(label.toDF("b", "group_b"), "b", "left")
         .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
     )
-    groups = widened(groups, confirmed(rest.select("a", "b"), sets, percent)).checkpoint()
+    groups = compact(widened(groups, confirmed(rest.select("a", "b"), sets, percent)))
     groups = join_crowds(groups, links, pairs, classes, sets, percent).toDF("class", "component")
     named = classes.join(groups, "class", "left").select("class_key", F.coalesce("component", "class").alias("found"))
     return (
