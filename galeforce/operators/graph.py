@@ -1,8 +1,8 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Labels start as each node's own id and shrink by two steps per round until nothing changes:
+Labels start as the smallest id among each node and its neighbours and shrink by two steps per round until nothing changes:
 
-1. every node takes the smallest label among itself and its neighbours;
+1. every node takes the smallest label among itself and those neighbours whose label changed in the round before;
 2. every node then takes the label of its label (pointer jumping), which halves chain lengths and
    makes the number of rounds grow with the logarithm of the component diameter rather than the
    diameter itself.
@@ -11,7 +11,7 @@ A label is always a node of the same component and never larger than the node, s
 point every node carries the smallest id of its component. Each round is a pair of joins and one
 aggregation on the distributed edge and label tables; the lineage is cut after every round by a
 reliable checkpoint to the session's checkpoint folder, so a lost executor recomputes one round at
-most. Only the number of changed labels reaches the driver.
+most. Only whether labels changed reaches the driver.
 """
 
 from __future__ import annotations
@@ -35,12 +35,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         .where(F.col("src") != F.col("dst"))
         .distinct()
     )
-    # Every node starts as its own label: the given nodes and every edge endpoint.
-    everyone = nodes.select("node").unionByName(both.select(F.col("src").alias("node"))).distinct()
-    labels = compact(everyone.withColumn("label", F.col("node")))
+    # The given nodes and every edge endpoint.
+    everyone = nodes.select("node", F.col("node").alias("label")).unionByName(both.select(F.col("src").alias("node"), F.least("src", "dst").alias("label")))
+    labels = everyone.groupBy("node").agg(F.min("label").alias("label"))
+    labels = compact(labels.withColumn("changed", F.col("label") != F.col("node")))
     tasks = tasks_for(spark, both.count() + labels.count())
-    while True:
-        offers = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label", F.lit(None).alias("old"))
+    while not labels.where("changed").isEmpty():
+        changed = labels.where("changed")
+        offers = both.join(changed, both["src"] == changed["node"]).select(F.col("dst").alias("node"), "label", F.lit(None).alias("old"))
         # Each node's own label comes along, so the written round tells which labels it changed.
         own = labels.select("node", "label", F.col("label").alias("old"))
         offered = own.unionByName(offers.coalesce(tasks))
@@ -48,13 +50,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         parent = smallest.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
         label = F.least(F.col("label"), F.col("p_label"))
         jumped = smallest.coalesce(tasks).join(parent, F.col("label") == F.col("p_node"))
-        flagged = jumped.select("node", label.alias("label"), (label != F.col("old")).alias("changed"))
-        flagged = flagged.coalesce(tasks).checkpoint()
-        changed = flagged.where(F.col("changed")).count()
-        labels = flagged.drop("changed")
+        labels = jumped.select("node", label.alias("label"), (label != F.col("old")).alias("changed")).coalesce(tasks).checkpoint()
         release_shuffles(spark)
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
+    return labels.select("node", F.col("label").alias("component"))
 
 
 def spanning_forest(edges: DataFrame) -> DataFrame:
