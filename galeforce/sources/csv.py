@@ -39,7 +39,7 @@ from galeforce.sources.split_csv import read_split
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(split_csv)
 
-LARGE_FILE = 256 * 1024 * 1024
+LARGE_FILE = 512 * 1024 * 1024
 NEVER = "\u0001"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 

@@ -89,6 +89,7 @@ def read_records(spark: SparkSession, paths: list[str], block_bytes: int = BLOCK
 def read_split(spark: SparkSession, paths: list[str], schema: StructType, options: dict[str, str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The columns of ``schema`` and ``path`` for every data record, parsed with the ``options`` of Spark's CSV reader."""
     row = F.from_csv("record", F.lit(schema.simpleString()[7:-1].replace(":", " ")), options)
-    found = read_records(spark, paths, block_bytes).select("path", row.alias("row")).select("row.*", "path")
+    # A generator parses each record once; the parsed row's fields, taken as columns, would each parse it again.
+    found = read_records(spark, paths, block_bytes).select(F.inline(F.array(row)), "path")
     # The first of the two gives the result its session.
     return spark.createDataFrame([], found.schema).unionByName(found)

@@ -52,3 +52,10 @@ def test_a_broken_row_fails_naming_its_file(spark, scratch, monkeypatch, large):
     for read in (lambda df: df.count(), lambda df: df.select("B").collect()):
         with pytest.raises(Exception, match="broken.csv"):
             read(source.read_text_folder(spark, scratch))
+
+
+def test_each_record_is_parsed_once_whatever_the_number_of_columns(spark, scratch, monkeypatch):
+    write(scratch, "one.csv", 5, 20)
+    monkeypatch.setattr(source, "LARGE_FILE", 100)
+    plan = source.read_text_folder(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv") == 1
