@@ -13,6 +13,7 @@ import os
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,17 +41,23 @@ class AssessmentInputs:
 def cleaned_delays(spark: SparkSession, inputs: AssessmentInputs, output_dir: str, refresh: bool = False) -> DataFrame:
     """The cleaned delay table, reused from ``output_dir/clean`` when finished, else rebuilt.
 
-    The quarantine is written beside it whenever the table is rebuilt.
+    The quarantine is written beside it whenever the table is rebuilt. Both come from one reading of the extract files:
+    the records that either of them takes are kept on the executors' disks until both are written.
     """
+    held: list[DataFrame] = []
 
     def build() -> DataFrame:
-        raw = read_text_folder(spark, inputs.delay_dir)
+        raw = cleaning.concerned(read_text_folder(spark, inputs.delay_dir)).persist(StorageLevel.DISK_ONLY)
+        held.append(raw)
         stations = stations_from_workbooks(spark, inputs.workbook_dir)
         reasons = reasons_from_workbooks(spark, inputs.workbook_dir)
         write_csv(cleaning.quarantine(raw), os.path.join(output_dir, "quarantine"))
         return cleaning.clean_delays(raw, stations, reasons)
 
-    return reuse_or_rebuild(spark, os.path.join(output_dir, "clean"), cleaning.CLEAN_SCHEMA_DDL, build, refresh)
+    table = reuse_or_rebuild(spark, os.path.join(output_dir, "clean"), cleaning.CLEAN_SCHEMA_DDL, build, refresh)
+    for raw in held:
+        raw.unpersist()
+    return table
 
 
 def call_series(spark: SparkSession, inputs: AssessmentInputs, output_dir: str, refresh: bool = False) -> DataFrame:

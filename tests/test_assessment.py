@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from galeforce.operators import calls
+from galeforce.operators import calls, cleaning
 from galeforce.plans.assessment import AssessmentInputs, call_series, cleaned_delays, legacy_series, report_lines, run_assessment
 from tests import xlsx
 
@@ -102,3 +102,18 @@ def test_malformed_rows_are_set_aside_beside_the_written_tables(spark, scratch):
     assert [r.VALUE for r in legacy_series(spark, f"{scratch}/legacy", f"{scratch}/out").collect()] == [391]
     assert problems("quarantine") == ["date"] and problems("legacy_quarantine") == ["date"]
     assert sorted(problems("call_quarantine")) == ["date", "value"]
+
+
+def test_cleaning_and_quarantine_share_one_reading_of_the_extracts(spark, scratch, monkeypatch):
+    _write(f"{scratch}/rail", "a.csv", RAIL_A + "10,31-FEB-26,73000,85739,84208,84207,1,M,XW,no such day\n11,08-JAN-26,1,1,x1,1,1,M,XW,no such code\n")
+    sheets = {"Stanox Codes": [["A", "B"], ["73000", "FAR"]], "Incident Reason": [["A", "B", "C"], ["XW", "High winds", True]]}
+    _write(f"{scratch}/books", "glossary.xlsx", xlsx.build(sheets), "wb")
+    taken = []
+    for name in ("quarantine", "clean_delays"):
+        job = getattr(cleaning, name)
+        monkeypatch.setattr(cleaning, name, lambda raw, *rest, job=job: taken.append((raw, raw.storageLevel.useDisk)) or job(raw, *rest))
+    table = cleaned_delays(spark, AssessmentInputs(f"{scratch}/rail", f"{scratch}/books", "", "", None), f"{scratch}/out")
+    assert sorted(row.TRAIN_SERVICE_CODE for row in table.collect()) == ["1", "2", "3"]
+    assert sorted(row.problem for row in spark.read.option("header", True).csv(f"{scratch}/out/quarantine").collect()) == ["code", "date"]
+    assert [stored for _, stored in taken] == [True, True] and taken[0][0] is taken[1][0]
+    assert not taken[0][0].storageLevel.useDisk
