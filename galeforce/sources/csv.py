@@ -12,7 +12,9 @@ and write here uses one set of options that round-trips all of these:
 * timestamps keep microseconds.
 
 ``multiLine`` keeps each file in one task, because a quoted line break can only be found by
-reading from the start. Files above LARGE_FILE bytes are read by many tasks each (``split_csv``).
+reading from the start. Files above LARGE_FILE bytes are read by many tasks each (``split_csv``), which
+takes more passes over them; written tables are cut into files of FILE_ROWS rows, so that reading them
+back needs no such effort.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(split_csv)
 
 LARGE_FILE = 512 * 1024 * 1024
+FILE_ROWS = 500_000
 NEVER = "\u0001"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -236,7 +239,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     without it is an unfinished write. ``single_file`` is only for small reports.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    rows = 0 if single_file else FILE_ROWS  # 0 sets no limit
+    out.write.mode("overwrite").options(**WRITE_OPTIONS, maxRecordsPerFile=rows).csv(path)
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -10,6 +10,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from galeforce.plans.lookups import load_lookup_workbook_sheets
+from galeforce.sources import csv
 from galeforce.sources.csv import is_finished_output, read_by_header, read_text_folder, read_typed_csv, reuse_or_rebuild, write_csv
 from galeforce.sources.workbook import read_sheet_cells
 from tests import xlsx
@@ -33,6 +34,14 @@ def test_csv_round_trip_keeps_awkward_values(spark, scratch):
     assert all(r.t == stamp for r in back)
 
 
+def test_written_tables_are_cut_into_files_that_many_tasks_read(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv, "FILE_ROWS", 10)
+    path = os.path.join(scratch, "out")
+    write_csv(spark.range(25).coalesce(1), path)
+    assert len([name for name in os.listdir(path) if name.endswith(".csv")]) == 3
+    assert sorted(row.id for row in read_typed_csv(spark, path, "id long").collect()) == list(range(25))
+
+
 def test_reload_fails_on_records_that_do_not_fit(spark, scratch):
     folder = os.path.join(scratch, "bad")
     _write(folder, "part-0.csv", "a,b\n1,x\nnot-a-number,y\n")
