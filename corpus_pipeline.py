@@ -36,7 +36,8 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier chain doesn't call toxic."""
     chain = toxicity.fit(docs, table(spark, data_dir, "labels"), TOXICITY_CHAIN)
-    return without(docs, toxicity.score(keyed(docs), chain, TOXICITY_CHAIN).where(F.col("p_toxic") >= TOXIC))
+    scored = toxicity.score(docs, chain, TOXICITY_CHAIN, keep=docs.columns)
+    return scored.where(F.col("p_toxic") < TOXIC).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,13 +9,16 @@ inflected and compound forms count together.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from galeforce.llm.bpe import groups
 
 # Training sees this many labelled documents at most, and keeps this many features of each category.
 SAMPLE_DOCUMENTS = 4_000
@@ -26,7 +29,7 @@ PENALTY = 0.1
 ITERATIONS = 200
 
 BEGINNINGS = (4, 5, 6, 7)  # letters
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 100_000  # kept by each worker process; more take memory and save no time
 
 _LETTERS = {c: " " for c in range(128) if not chr(c).isalpha()}
 
@@ -74,12 +77,13 @@ class Chain:
     models: list[np.ndarray]
 
     def __post_init__(self) -> None:
-        self.known: dict[str, list[int]] = {}  # places of the features of each word met so far
+        self.known: dict[str, tuple[int, ...]] = {}  # places of the features of each word met so far
 
-    def places_of(self, word: str) -> list[int]:
+    def places_of(self, word: str) -> tuple[int, ...]:
         if len(self.known) >= KNOWN_WORDS:
             self.known.clear()
-        found = self.known[word] = [self.places[f] for f in word_features(word) if f in self.places]
+        # Most words have none, and all empty tuples are one object.
+        found = self.known[word] = tuple([self.places[f] for f in word_features(word) if f in self.places])
         return found
 
     def features(self, texts: list[str | None]) -> np.ndarray:
@@ -147,20 +151,23 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Chain | No
     return train_chain(categories, telling_features(texts, marks), texts, marks)
 
 
-def score(docs: DataFrame, chain: Chain | None, categories: list[str]) -> DataFrame:
-    """One row per row of ``docs``: doc_id and the probability of each category, p_<category>.
+def score(docs: DataFrame, chain: Chain | None, categories: list[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per row of ``docs``: doc_id, the columns ``keep`` and the probability of each category, p_<category>.
 
-    A null text counts as empty; without a chain all probabilities are 0. Only doc_id and text are read.
+    A null text counts as empty; without a chain all probabilities are 0. Only doc_id, text and ``keep`` are read.
+    With ``keep``, rows can be chosen by their probabilities without a join back to ``docs``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(chain)
-    names = ["doc_id", *(f"p_{c}" for c in categories)]
+    kept = ["doc_id", *(c for c in keep if c != "doc_id")]
+    names = [*kept, *(f"p_{c}" for c in categories)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in groups(batches, "text"):
             texts = batch.column("text").to_pylist()
             chances = shared.value.predict(texts) if shared.value else np.zeros((len(texts), len(categories)))
-            columns = [batch.column("doc_id"), *(pa.array(c.astype(np.float64)) for c in chances.T)]
+            columns = [*map(batch.column, kept), *(pa.array(c.astype(np.float64)) for c in chances.T)]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    schema = ", ".join(["doc_id long", *(f"{n} double" for n in names[1:])])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    read = docs.select(F.col("doc_id").cast("long"), *kept[1:], *(["text"] if "text" not in kept else []))
+    schema = StructType([*(read.schema[c] for c in kept), *(StructField(n, DoubleType()) for n in names[len(kept) :])])
+    return read.mapInArrow(run, schema)

@@ -37,6 +37,17 @@ def sources(table) -> list[str]:
     return sorted(row.source for row in table.collect())
 
 
+def test_toxic_rows_go_without_moving_the_others(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    odd = spark.createDataFrame(rows([(1, "stupid awful idiots"), (1, prose(3)), (None, prose(4)), (None, None)]), SCHEMA)
+    found = corpus_pipeline.drop_toxic(spark, docs.unionByName(odd), folder)
+    texts = [row.text for row in found.collect()]
+    assert sources(found) == sorted([*(f"s{i}" for i in range(200) if i % 5), "s1", "s2", "s3"])
+    assert not any("stupid" in (text or "") for text in texts)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 def test_line_stage_keeps_every_text_and_drops_emptied_ones(spark, folder):
     line = prose(1)
     docs = rows([(1, line), (1, f"{prose(2)}\n{line}"), (None, prose(3)), (None, prose(4)), (5, f"{line}\n\n{line}"), (6, None), (7, "")])
