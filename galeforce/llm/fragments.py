@@ -15,6 +15,8 @@ from array import array
 import numpy as np
 from tokenizers import Tokenizer
 
+from galeforce.llm.learned import learned
+
 WHITE_SPACE = " \t\n\r"
 UNCOMMON_SPACE = "\u0085\u00a0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 # Pieces that one table keeps, and the longest piece worth keeping: with about 200 bytes a piece, 80 MB a table.
@@ -120,11 +122,6 @@ class PieceEncoder:
         return self.any[first] + b"".join(map(self.words.__getitem__, words))
 
 
-_ENCODERS: dict[str, PieceEncoder] = {}
-
-
 def piece_encoder(tokenizer_json: str) -> PieceEncoder:
-    """One encoder per worker process and vocabulary, so what it learned serves later tasks."""
-    if tokenizer_json not in _ENCODERS:
-        _ENCODERS[tokenizer_json] = PieceEncoder(tokenizer_json)
-    return _ENCODERS[tokenizer_json]
+    """One encoder per worker process, so what it learned serves later tasks with the same vocabulary."""
+    return learned(tokenizer_json, lambda: PieceEncoder(tokenizer_json))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
+from galeforce.llm.learned import learned
+
 KNOWN_WORDS = 1_000_000
 
 
@@ -18,9 +20,6 @@ class WordHashes(dict):
         return value
 
 
-_WORDS = WordHashes()
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every input bit moves every output bit."""
     values = (values ^ (values >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
@@ -34,7 +33,7 @@ def word_hashes(text: str, signs: bytes | None = None) -> np.ndarray:
     ``signs`` maps each byte to another first, e.g. punctuation to spaces.
     """
     words = text.encode("utf-8", "surrogatepass").translate(signs).lower().split()
-    return np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(learned(WordHashes, WordHashes).__getitem__, words), np.uint64, len(words))
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from galeforce.llm.bpe import groups
+from galeforce.llm.learned import forget
 
 # Training sees this many labelled documents at most, and keeps this many features of each category.
 SAMPLE_DOCUMENTS = 4_000
@@ -162,6 +163,7 @@ def score(docs: DataFrame, chain: Chain | None, categories: list[str], keep: Seq
     names = [*kept, *(f"p_{c}" for c in categories)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in groups(batches, "text"):
             texts = batch.column("text").to_pylist()
             chances = shared.value.predict(texts) if shared.value else np.zeros((len(texts), len(categories)))
