@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from galeforce.operators import calls, cleaning, grids
 from galeforce.operators.storms import mark_storm_days
 from galeforce.functions.dates import month_label
-from galeforce.plans.lookups import reasons_from_workbooks, stations_from_workbooks
+from galeforce.plans.lookups import load_lookup_workbook_sheets, reasons_from_workbooks, stations_from_workbooks
 from galeforce.session import shared_work_dir
 from galeforce.sources.csv import read_by_header, read_text_folder, reuse_or_rebuild, write_csv
 
@@ -42,21 +42,22 @@ def cleaned_delays(spark: SparkSession, inputs: AssessmentInputs, output_dir: st
     """The cleaned delay table, reused from ``output_dir/clean`` when finished, else rebuilt.
 
     The quarantine is written beside it whenever the table is rebuilt. Both come from one reading of the extract files:
-    the records that either of them takes are kept on the executors' disks until both are written.
+    the records that either of them takes are kept on the executors' disks until both are written. The lookup sheets are
+    kept too: once they are loaded Spark knows their size, and joins small ones without shuffling the records.
     """
     held: list[DataFrame] = []
 
     def build() -> DataFrame:
         raw = cleaning.concerned(read_text_folder(spark, inputs.delay_dir)).persist(StorageLevel.DISK_ONLY)
-        held.append(raw)
-        stations = stations_from_workbooks(spark, inputs.workbook_dir)
-        reasons = reasons_from_workbooks(spark, inputs.workbook_dir)
+        sheets = load_lookup_workbook_sheets(spark, inputs.workbook_dir).persist()
+        held.extend([raw, sheets])
+        sheets.count()
         write_csv(cleaning.quarantine(raw), os.path.join(output_dir, "quarantine"))
-        return cleaning.clean_delays(raw, stations, reasons)
+        return cleaning.clean_delays(raw, stations_from_workbooks(sheets), reasons_from_workbooks(sheets))
 
     table = reuse_or_rebuild(spark, os.path.join(output_dir, "clean"), cleaning.CLEAN_SCHEMA_DDL, build, refresh)
-    for raw in held:
-        raw.unpersist()
+    for kept in held:
+        kept.unpersist()
     return table
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galeforce.session import shared_work_dir
 from galeforce.sources.workbook import read_sheet_cells, sheet_table
 
 # Sheet names and header texts of the lookups as published.
@@ -19,8 +20,12 @@ REASON_HEADERS = {
 
 
 def load_lookup_workbook_sheets(spark: SparkSession, workbook_dir: str) -> DataFrame:
-    """(sheet, code, name, is_weather_related) for every data row of both lookup sheets."""
-    cells = read_sheet_cells(spark, workbook_dir, [STATION_SHEET, REASON_SHEET])
+    """(sheet, code, name, is_weather_related) for every data row of both lookup sheets.
+
+    The cells are stored first, as the header and the data rows of each sheet are taken from them separately.
+    """
+    shared_work_dir(spark)
+    cells = read_sheet_cells(spark, workbook_dir, [STATION_SHEET, REASON_SHEET]).checkpoint()
     stations = sheet_table(cells, STATION_SHEET, STATION_HEADERS).select(
         F.lit(STATION_SHEET).alias("sheet"),
         F.col("code.text").alias("code"),
@@ -36,16 +41,14 @@ def load_lookup_workbook_sheets(spark: SparkSession, workbook_dir: str) -> DataF
     return stations.unionByName(reasons)
 
 
-def stations_from_workbooks(spark: SparkSession, workbook_dir: str) -> DataFrame:
-    """The station lookup (stanox_no, full_name) from the workbooks' station sheets."""
-    sheets = load_lookup_workbook_sheets(spark, workbook_dir).where(F.col("sheet") == STATION_SHEET)
-    return sheets.select(F.col("code").alias("stanox_no"), F.col("name").alias("full_name"))
+def stations_from_workbooks(sheets: DataFrame) -> DataFrame:
+    """The station lookup (stanox_no, full_name) from the loaded sheets."""
+    return sheets.where(F.col("sheet") == STATION_SHEET).select(F.col("code").alias("stanox_no"), F.col("name").alias("full_name"))
 
 
-def reasons_from_workbooks(spark: SparkSession, workbook_dir: str) -> DataFrame:
-    """The reason lookup (incident_reason, incident_reason_description, is_weather_related)."""
-    sheets = load_lookup_workbook_sheets(spark, workbook_dir).where(F.col("sheet") == REASON_SHEET)
-    return sheets.select(
+def reasons_from_workbooks(sheets: DataFrame) -> DataFrame:
+    """The reason lookup (incident_reason, incident_reason_description, is_weather_related) from the loaded sheets."""
+    return sheets.where(F.col("sheet") == REASON_SHEET).select(
         F.col("code").alias("incident_reason"),
         F.col("name").alias("incident_reason_description"),
         "is_weather_related",

@@ -10,6 +10,7 @@ import os
 
 from galeforce.operators import calls, cleaning
 from galeforce.plans.assessment import AssessmentInputs, call_series, cleaned_delays, legacy_series, report_lines, run_assessment
+from galeforce.plans.lookups import load_lookup_workbook_sheets
 from tests import xlsx
 
 D = dt.date
@@ -117,3 +118,31 @@ def test_cleaning_and_quarantine_share_one_reading_of_the_extracts(spark, scratc
     assert sorted(row.problem for row in spark.read.option("header", True).csv(f"{scratch}/out/quarantine").collect()) == ["code", "date"]
     assert [stored for _, stored in taken] == [True, True] and taken[0][0] is taken[1][0]
     assert not taken[0][0].storageLevel.useDisk
+
+
+def test_lookup_workbooks_are_read_once_and_joined_without_shuffling_the_records(spark, scratch, monkeypatch):
+    _write(f"{scratch}/rail", "a.csv", RAIL_A + "10,08-JAN-26,,85739,84208,84208,1,M,,no origin and no reason\n")
+    stations = [["STANOX NO.", "FULL NAME"], ["84208", "LOW EDGE"], ["84208", "LOW EDGE HALT"], [None, "NO CODE"], ["85739", None]]
+    reasons = [["Incident Reason", "Incident Reason Description", "IS_WEATHER_RELATED"], ["XW", "High winds", True], ["TG", "Driver", None]]
+    _write(f"{scratch}/books", "glossary.xlsx", xlsx.build({"Stanox Codes": stations, "Incident Reason": reasons}), "wb")
+    plans = []
+    clean = cleaning.clean_delays
+
+    def planned(*args):
+        rows = clean(*args)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(cleaning, "clean_delays", planned)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        table = cleaned_delays(spark, AssessmentInputs(f"{scratch}/rail", f"{scratch}/books", "", "", None), f"{scratch}/out")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(plans) == 1 and "SortMergeJoin" not in plans[0]
+    assert "binaryFile" not in load_lookup_workbook_sheets(spark, f"{scratch}/books")._jdf.queryExecution().toString()
+    found = sorted((r.TRAIN_SERVICE_CODE, r.DELAY_START_STATION, r.DELAY_END_STATION, r.IS_WEATHER_RELATED) for r in table.collect())
+    # A code listed twice doubles the row in each role; missing codes, names and flags stay null.
+    assert found[:3] == [("1", "LOW EDGE", None, True), ("1", "LOW EDGE HALT", None, True), ("10", "LOW EDGE", "LOW EDGE", None)]
+    assert [row[0] for row in found] == ["1", "1", "10", "10", "10", "10", "2", "3"]
