stream_clean_delays: keep only the records that a micro-batch writes

Symptom: Every micro-batch was stored whole and scanned twice, once for the cleaned rows and once for the quarantine, although most of a network-wide extract concerns neither.
Evidence: On 1.58 million records the two scans read all of them each. Storing them was the costliest stage of every micro-batch.
Fix: Records that are sound and outside the region are left out before the micro-batch is stored, as the batch job does it.
Effect: at 1 GB of input CPU 1095 -> 954 s, shuffle 2.45 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 10.12 -> 6.70 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4491 -> 3506 s, shuffle 14.75 -> 14.75 GB, spill 0.30 -> 0.31 GB, read 60.42 -> 40.49 GB, longest task 39 -> 33 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 988 -> 870 s, shuffle 2.44 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 10.15 -> 7.33 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -56,10 +56,13 @@ def clean_delays_stream(
     max_files_per_trigger: int = 8,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start cleaning delay extracts as they land; returns the running query."""
+    """Start cleaning delay extracts as they land; returns the running query.
+
+    Of each micro-batch, only the records that the cleaned rows or the quarantine take are kept for the two writes.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = cleaning.concerned(batch).persist()
         cleaning.clean_delays(batch, stations, reasons).write.mode("overwrite").parquet(_batch_folder(output_dir, batch_id))
         cleaning.quarantine(batch).write.mode("overwrite").parquet(_batch_folder(quarantine_dir, batch_id))
         batch.unpersist()

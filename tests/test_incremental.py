@@ -153,3 +153,28 @@ def test_call_files_with_new_layouts_are_taken_in_while_streaming(spark, scratch
         run()
     land("c.csv", "date,value\n3,6\n")
     assert run() == [("1", "x\ny")] * 2 + [("2", "5"), ("3", "6")] == run()
+
+
+def test_clean_stream_keeps_only_the_records_it_writes(spark, scratch, monkeypatch):
+    # Made-up records: train, date, start code, end code, minutes.
+    rows = [
+        ("kept", "08-JAN-26", "84208", "1", "4"), ("kept", "08-JAN-26", "84208", "1", "4"), ("kept, nulls", "08-JAN-26", None, "85739", None),
+        ("bad date", None, "84208", "1", "4"), ("bad minutes", "08-JAN-26", "84208", "1", "x"), ("bad code", "08-JAN-26", "x1", None, "4"),
+        ("outside", "08-JAN-26", "1", "2", "4"), ("outside, nulls", None, None, None, None), ("outside, blank", "08-JAN-26", " ", "", "x"),
+    ]
+    named = spark.createDataFrame(rows, "TRAIN_SERVICE_CODE string, origin_departure_date string, start_stanox string, end_stanox string, pfpi_minutes string")
+    others = [c for c in cleaning.RAW_COLUMNS if c not in {n.lower() for n in named.columns}]
+    landed = named.withColumns({c: F.lit(None).cast("timestamp" if c == "loaded_at" else "string") for c in others})
+    landing, out, quarantine, cp = (os.path.join(scratch, p) for p in ("landing", "out", "q", "cp"))
+    landed.write.parquet(landing)
+    stations = spark.createDataFrame([], "stanox_no string, full_name string")
+    reasons = spark.createDataFrame([], "incident_reason string, incident_reason_description string, is_weather_related boolean")
+    taken = []
+    for name in ("clean_delays", "quarantine"):
+        job = getattr(cleaning, name)
+        monkeypatch.setattr(cleaning, name, lambda raw, *rest, job=job: taken.append((raw.count(), raw.is_cached)) or job(raw, *rest))
+    jobs.clean_delays_stream(spark, landing, landed.schema, stations, reasons, out, quarantine, cp).awaitTermination()
+    assert taken == [(6, True)] * 2
+    assert sorted(r.TRAIN_SERVICE_CODE for r in jobs.read_appended(spark, out, cleaning.CLEAN_COLUMNS).collect()) == ["kept", "kept", "kept, nulls"]
+    found = jobs.read_appended(spark, quarantine, [*cleaning.RAW_COLUMNS, "problem"]).collect()
+    assert sorted((r.train_service_code, r.problem) for r in found) == [("bad code", "code"), ("bad date", "date"), ("bad minutes", "minutes")]
