delay_record_history: shuffle the records once

Symptom: The job sent every record with all its text through two shuffles, 447 MB for 1.58 million records, and then sorted them twice.
Evidence: Repeats were counted per issue first, and then each copy was brought together across issues under another key, so the second step couldn't use the first one's partitions.
Fix: The records are grouped once, with one counter for each issue of a period. The spans of all copies follow from these counters, without a window or a sort. Only a table with one row per period is broadcast. The counters are as many as the most often issued period has issues, which are few; with 150 issues on a small table the rows were right, but it took longer than before.
Effect: at 1 GB of input CPU 753 -> 613 s, shuffle 4.79 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 15 -> 24 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 3668 -> 2387 s, shuffle 28.10 -> 12.43 GB, spill 10.44 -> 10.38 GB, read 3.63 -> 3.63 GB, longest task 36 -> 42 s, peak JVM execution memory of a task 1208 -> 1007 MB; with hot keys, at 1 GB of input CPU 730 -> 546 s, shuffle 4.78 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -50,22 +50,27 @@ def delay_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delay record with the span of time in which it was the published figure.
 
     A record that an issue holds several times has numbered copies. A copy's row lasts over all successive issues of its period that hold
-    it; ``valid_to`` is null while it stands. Rows are counted per issue before copies are told apart, and copies are dealt out on their own, so
-    a record that repeats without end fills no task.
+    it; ``valid_to`` is null while it stands. The records are shuffled once, for their number of copies in each issue: one counter per issue,
+    as a period is issued a few times at most. Copies are told apart last, so a record that repeats without end is sorted nowhere.
     """
     fields = [c for c in cleaning.RAW_COLUMNS if c != "loaded_at"]
     records = tables.delay_records(spark, data_dir)
-    of_period = Window.partitionBy("financial_year_period").orderBy("loaded_at")
     issues = records.select("financial_year_period", "loaded_at").distinct()
-    issues = issues.withColumns({"issue": F.row_number().over(of_period), "next_at": F.lead("loaded_at").over(of_period)})
-
-    counted = records.groupBy(*fields, "loaded_at").agg(F.count("*").cast("int").alias("n"))
-    counted = counted.join(bounded_broadcast(issues), ["financial_year_period", "loaded_at"])
-    copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n"))))
-    place = F.row_number().over(Window.partitionBy(*fields, "copy").orderBy("issue"))
-    runs = copies.withColumn("run", F.col("issue") - place).groupBy(*fields, "copy", "run")
-    spans = runs.agg(F.min("loaded_at").alias("valid_from"), F.max(F.struct("issue", "next_at")).alias("last"))
-    return spans.select(*fields, "copy", "valid_from", F.col("last.next_at").alias("valid_to"))
+    # One row per period, of which a year has 13.
+    periods = bounded_broadcast(issues.groupBy("financial_year_period").agg(F.array_sort(F.collect_list("loaded_at")).alias("landings")))
+    most = periods.agg(F.max(F.size("landings"))).first()[0] or 1
+
+    issue = F.array_position("landings", F.col("loaded_at"))
+    numbered = records.join(periods, "financial_year_period").select(*fields, issue.alias("issue"))
+    held = F.array(*(F.count_if(F.col("issue") == number).cast("int") for number in range(1, most + 1)))
+    counted = numbered.groupBy(*fields).agg(held.alias("held")).join(periods, "financial_year_period")
+
+    # An issue begins the copies that it has beyond those of the issue before it.
+    begun = counted.select("*", F.posexplode("held").alias("first", "n"))
+    begun = begun.withColumn("before", F.coalesce(F.get("held", F.col("first") - 1), F.lit(0))).where("n > before")
+    copies = begun.withColumn("copy", F.explode(F.sequence(F.col("before") + 1, F.col("n"))))
+    without = F.filter("landings", lambda _, place: (place > F.col("first")) & (F.get("held", place) < F.col("copy")))
+    return copies.select(*fields, "copy", F.get("landings", F.col("first")).alias("valid_from"), F.array_min(without).alias("valid_to"))
 
 
 def period_days(labels: DataFrame) -> DataFrame:

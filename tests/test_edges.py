@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from galeforce.functions import parse_rail_date
-from galeforce.operators import grids, storms
+from galeforce.operators import cleaning, grids, storms
+from galeforce.plans import history
 
 D = dt.date
 CLEAN = "ORIGIN_DEPARTURE_DATE date, IS_WEATHER_RELATED boolean, PFPI_MINUTES double"
@@ -79,3 +80,24 @@ def test_a_table_that_outgrows_the_limit_is_no_longer_broadcast(spark, scratch):
     assert hinted()
     spark.range(100).write.mode("overwrite").parquet(f"{scratch}/keys")
     assert not hinted()
+
+
+def test_record_history_follows_every_copy_through_the_issues(spark, scratch):
+    at = [dt.datetime(2026, 1, day) for day in range(1, 5)]
+    # Copies of a record in each issue of its period; another record makes sure that all four issues exist.
+    held = {"steady": (1, 1, 1, 1), "copies": (1, 3, 2, 0), "gap": (2, 0, 1, 1), None: (0, 0, 0, 2)}
+    rows = [("p1", name, at[i]) for name, counts in held.items() for i, n in enumerate(counts) for _ in range(n)]
+    rows += [("p2", "steady", at[2]), ("p2", "steady", None), ("p3", "never landed", None)]
+    named = spark.createDataFrame(rows, "financial_year_period string, incident_number string, loaded_at timestamp")
+    records = named.withColumns({c: F.lit(None).cast("string") for c in cleaning.RAW_COLUMNS if c not in named.columns})
+    records.write.parquet(f"{scratch}/delay_records.parquet")
+    found = history.delay_record_history(spark, scratch).select("financial_year_period", "incident_number", "copy", "valid_from", "valid_to")
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted([
+        ("p1", "steady", 1, at[0], None),
+        ("p1", "copies", 1, at[0], at[3]), ("p1", "copies", 2, at[1], at[3]), ("p1", "copies", 3, at[1], at[2]),
+        ("p1", "gap", 1, at[0], at[1]), ("p1", "gap", 2, at[0], at[1]), ("p1", "gap", 1, at[2], None),
+        ("p1", None, 1, at[3], None), ("p1", None, 2, at[3], None),
+        ("p2", "steady", 1, at[2], None),
+    ], key=repr)
+    records.limit(0).write.parquet(f"{scratch}/none/delay_records.parquet")
+    assert history.delay_record_history(spark, f"{scratch}/none").count() == 0

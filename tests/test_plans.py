@@ -6,7 +6,7 @@ import io
 import re
 from contextlib import redirect_stdout
 
-from galeforce.plans import analysis, rail, reports
+from galeforce.plans import analysis, history, rail, reports
 
 
 def plan_text(df) -> str:
@@ -54,6 +54,12 @@ def test_repeated_rows_group_only_candidate_rows(spark, sf01):
     assert "xxhash64" in text
 
 
+def test_record_history_shuffles_the_records_once_and_sorts_none(spark, sf01):
+    text = plan_text(history.delay_record_history(spark, sf01))
+    assert len(re.findall(r"^Arguments: hashpartitioning", text, re.M)) == 1
+    assert not re.search(r"^\(\d+\) (Sort|SortAggregate|Window)\b", text, re.M)
+
+
 # Jobs that run Spark actions while they are built (writes, model fitting, iterative rounds).
 ACTING = {
     "reuse_or_rebuild_clean_delays", "reuse_or_rebuild_call_series", "write_and_reload_clean_delays",
